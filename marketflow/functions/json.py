@@ -32,28 +32,45 @@ STRICT_JSON_OPTIONS = {
 _OBJECT_START = r"^[\t\n\r ]*\{"
 
 
+def _as_array_text(value: Column) -> Column:
+    """The value wrapped in brackets.
+
+    JSON parsers stop after the first complete value and ignore what follows,
+    so ``{"a":1}","b":2}`` would pass as an object.  Inside brackets the
+    trailing text must be a comma and further values (counted below) or a
+    syntax error, so "one valid JSON object" becomes a strict test.
+    """
+    return F.concat(F.lit("["), value, F.lit("]"))
+
+
 def decode_order(value: Column) -> Column:
     """Struct ``productId, quantity, timestamp`` from an order value.
 
-    Null, empty or invalid values (including arrays and scalars) give a struct
-    of nulls; field names match case-sensitively.
+    Null, empty or invalid values (including arrays, scalars and text after
+    the object) give a struct of nulls; field names match case-sensitively.
     """
-    parsed = F.from_json(value, ORDER_SCHEMA, STRICT_JSON_OPTIONS)
+    parsed = F.from_json(_as_array_text(value), f"array<struct<{ORDER_SCHEMA}>>",
+                         STRICT_JSON_OPTIONS)
+    one = F.when(F.size(parsed) == 1, F.element_at(parsed, 1))
     return F.struct(
-        parsed["productId"].alias("productId"),
-        parsed["quantity"].alias("quantity"),
-        parsed["timestamp"].alias("timestamp"),
+        one["productId"].alias("productId"),
+        one["quantity"].alias("quantity"),
+        one["timestamp"].alias("timestamp"),
     )
 
 
 def parse_object(value: Column) -> Column:
-    """The value as a VARIANT when it is one valid JSON object, else null."""
-    v = F.try_parse_json(value)
-    return F.when(value.rlike(_OBJECT_START), v)
+    """The value as a VARIANT when it is exactly one valid JSON object, else null."""
+    wrapped = F.try_parse_json(_as_array_text(value))
+    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(
+        value.rlike(_OBJECT_START) & wrapped.isNotNull() & single,
+        F.variant_get(wrapped, "$[0]", "variant"),
+    )
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text is one valid JSON object."""
+    """True when the text is exactly one valid JSON object."""
     return F.coalesce(parse_object(value).isNotNull(), F.lit(False))
 
 

@@ -113,3 +113,43 @@ def document_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level fields and JSON types per indexed topic."""
     return docs.infer_fields(document_index(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+
+CATALOG_INGEST_SQL = "SELECT line_no, CAST(NULL AS VARCHAR) AS \"key\", line AS value FROM catalog_lines"
+
+CATALOG_LINE_VALIDATION_SQL = """
+WITH body AS (
+  SELECT line_no, regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS b
+  FROM catalog_lines
+),
+obj AS (
+  SELECT line_no, b FROM body WHERE b <> '' AND json_valid(b) AND json_type(b) = 'OBJECT'
+),
+ids AS (
+  SELECT line_no, CASE WHEN json_type(b, '$.id') = 'VARCHAR' THEN json_extract_string(b, '$.id') END AS id FROM obj
+)
+SELECT body.line_no,
+  CASE WHEN body.b = '' THEN 'blank' WHEN obj.line_no IS NULL THEN 'invalid' WHEN ids.id IS NULL THEN 'no_id' ELSE 'ok' END AS status,
+  ids.id AS product_id
+FROM body LEFT JOIN obj USING (line_no) LEFT JOIN ids USING (line_no)
+"""
+
+RESENT_PRODUCTS_SQL = """
+WITH pos AS (SELECT DISTINCT "partition", "offset", value, "timestamp" FROM topic_records WHERE topic = 'products_raw'),
+obj AS (
+  SELECT "partition", "offset", value, "timestamp", json_extract_string(value, '$.id') AS id FROM pos
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.id') = 'VARCHAR'
+)
+SELECT id AS product_id, COUNT(*) AS records, COUNT(DISTINCT value) AS distinct_values,
+  MIN("timestamp") AS first_seen, MAX("timestamp") AS last_seen
+FROM obj GROUP BY id HAVING COUNT(*) >= 2
+"""
+
+DOCUMENT_INDEX_SQL = """
+SELECT DISTINCT topic AS "index", topic || '+' || CAST("partition" AS VARCHAR) || '+' || CAST("offset" AS VARCHAR) AS doc_id,
+  value AS source
+FROM topic_records WHERE topic IN ('products', 'orders') AND value IS NOT NULL
+"""

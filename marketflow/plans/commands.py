@@ -51,3 +51,48 @@ def view_event_recommendation_requests(spark: SparkSession, data_dir: str) -> Da
     user = F.concat(F.lit("user"), F.col("user_id").cast("string"))
     reqs = order_ops.recommendation_requests(events, user)
     return reqs.select(user.alias("user"), "value")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.  A quantity argument is an optional
+# sign and decimal digits, surrounding white space ignored, fitting 32 bits.
+
+COMMANDS_SQL = """
+cmds AS (SELECT DISTINCT ON (command_id) command_id, issued_at, host, argv FROM client_commands),
+cmd_args AS (
+  SELECT command_id, issued_at, argv, len(argv) AS n,
+    CASE WHEN len(argv) >= 1 THEN argv[1] END AS a0,
+    CASE WHEN len(argv) >= 2 THEN argv[2] END AS a1,
+    CASE WHEN len(argv) >= 3 THEN argv[3] END AS a2
+  FROM cmds
+),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(a2, '\\s*[+-]?[0-9]+\\s*')
+                  AND TRY_CAST(trim(a2, ' \t\n\r\x0b\x0c') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+                 THEN CAST(TRY_CAST(trim(a2, ' \t\n\r\x0b\x0c') AS HUGEINT) AS INTEGER) END AS qty
+  FROM cmd_args
+)
+"""
+
+COMMAND_VALIDATION_SQL = (
+    "WITH " + COMMANDS_SQL
+    + """SELECT command_id, a0 AS command,
+  CASE WHEN a0 IS NULL OR a0 NOT IN ('order', 'search', 'recommend') THEN 'unknown_command'
+       WHEN (a0 = 'order' AND n < 3) OR (a0 IN ('search', 'recommend') AND n < 2) THEN 'missing_argument'
+       WHEN a0 = 'order' AND qty IS NULL THEN 'bad_quantity'
+       ELSE 'ok' END AS status
+FROM parsed"""
+)
+
+CLIENT_ORDER_TOTALS_SQL = (
+    "WITH " + COMMANDS_SQL
+    + """SELECT a1 AS productId, CAST(SUM(qty) AS BIGINT) AS totalQuantity, COUNT(*) AS orders
+FROM parsed WHERE a0 = 'order' GROUP BY a1"""
+)
+
+VIEW_EVENT_RECOMMENDATION_REQUESTS_SQL = """
+SELECT 'user' || CAST(user_id AS VARCHAR) AS "user",
+  CASE WHEN user_id IS NULL THEN '{"action":"recommendation_request"}'
+       ELSE '{"user":"user' || CAST(user_id AS VARCHAR) || '","action":"recommendation_request"}' END AS value
+FROM events WHERE event_type = 'view'
+"""

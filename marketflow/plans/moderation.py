@@ -171,3 +171,91 @@ def part_catalog_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.createDataFrame([(x,) for x in PART_TERM_LINES], "line string")
     kept = mod.drop_banned(part_products(spark, data_dir), mod.load_terms(lines))
     return kept.select("id", "name")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.  Terms: lines stripped of U+0000..U+0020
+# at both ends, blanks dropped, lower-cased; the default version is the
+# highest readable one at or below the highest saved version.
+
+VERSION_TERMS_SQL = """
+version_terms AS (
+  SELECT DISTINCT version, lower(regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS term
+  FROM term_list_versions WHERE readable AND line IS NOT NULL
+),
+version_terms_clean AS (SELECT version, term FROM version_terms WHERE term <> ''),
+chosen AS (
+  SELECT MAX(version) AS version FROM term_list_versions
+  WHERE readable AND version <= (SELECT MAX(version) FROM term_list_versions)
+),
+terms AS (SELECT term FROM version_terms_clean WHERE version = (SELECT version FROM chosen)),
+raw AS (
+  SELECT DISTINCT "partition", "offset", "key", value, "timestamp" FROM topic_records WHERE topic = 'products_raw'
+)
+"""
+
+BANNED_TERMS_SQL = "WITH " + VERSION_TERMS_SQL + "SELECT version, term FROM version_terms_clean"
+
+CATALOG_MODERATION_SQL = (
+    "WITH " + VERSION_TERMS_SQL
+    + """SELECT "partition", "offset", "key", value, "timestamp" FROM raw r
+WHERE NOT EXISTS (SELECT 1 FROM terms t WHERE contains(lower(r.value), t.term))"""
+)
+
+TERM_HIT_COUNTS_SQL = (
+    "WITH " + VERSION_TERMS_SQL
+    + """, hits AS (
+  SELECT r."partition", r."offset", t.term FROM raw r JOIN terms t ON contains(lower(r.value), t.term)
+), per_record AS (
+  SELECT "partition", "offset", COUNT(*) AS n, MIN(term) AS term FROM hits GROUP BY 1, 2
+)
+SELECT t.term,
+  (SELECT COUNT(*) FROM hits h WHERE h.term = t.term) AS records,
+  (SELECT COUNT(*) FROM per_record p WHERE p.term = t.term AND p.n = 1) AS only_term
+FROM terms t"""
+)
+
+TERM_CHANGE_IMPACT_SQL = (
+    "WITH " + VERSION_TERMS_SQL
+    + """, readable AS (SELECT DISTINCT version FROM term_list_versions WHERE readable),
+pairs AS (
+  SELECT t.version AS to_version, MAX(f.version) AS from_version
+  FROM readable t JOIN readable f ON f.version < t.version GROUP BY t.version
+),
+dropped AS (
+  SELECT DISTINCT r."partition", r."offset", v.version
+  FROM raw r JOIN version_terms_clean v ON contains(lower(r.value), v.term)
+)
+SELECT p.from_version, p.to_version,
+  (SELECT COUNT(*) FROM dropped d WHERE d.version = p.to_version AND NOT EXISTS (
+     SELECT 1 FROM dropped e WHERE e.version = p.from_version AND e."partition" = d."partition" AND e."offset" = d."offset")) AS newly_dropped,
+  (SELECT COUNT(*) FROM dropped d WHERE d.version = p.from_version AND NOT EXISTS (
+     SELECT 1 FROM dropped e WHERE e.version = p.to_version AND e."partition" = d."partition" AND e."offset" = d."offset")) AS newly_kept,
+  (SELECT COUNT(*) FROM dropped d WHERE d.version = p.to_version) AS dropped
+FROM pairs p"""
+)
+
+PART_CATALOG_MODERATION_SQL = """
+SELECT 'p' || CAST(p_partkey AS VARCHAR) AS id, p_name AS name FROM part
+WHERE NOT (contains(lower(coalesce(p_name, '') || '|' || coalesce(p_type, '') || '|' || coalesce(p_brand, '')), 'promo')
+        OR contains(lower(coalesce(p_name, '') || '|' || coalesce(p_type, '') || '|' || coalesce(p_brand, '')), 'anvil'))
+"""
+
+# Each record judged by the list in force at its own timestamp: the latest
+# version saved at or before it, an unreadable save keeping the list before it.
+CATALOG_MODERATION_IN_FORCE_SQL = (
+    "WITH " + VERSION_TERMS_SQL
+    + """, saves AS (SELECT DISTINCT version, saved_at, readable FROM term_list_versions),
+spans AS (
+  SELECT version, saved_at AS valid_from, lead(saved_at) OVER (ORDER BY saved_at, version) AS valid_to,
+    (SELECT MAX(s2.version) FROM saves s2 WHERE s2.readable AND (s2.saved_at < s.saved_at
+       OR (s2.saved_at = s.saved_at AND s2.version <= s.version))) AS list_version
+  FROM saves s
+)
+SELECT "partition", "offset", "key", value, "timestamp" FROM raw r
+WHERE NOT EXISTS (
+  SELECT 1 FROM spans sp JOIN version_terms_clean vt ON vt.version = sp.list_version
+  WHERE r."timestamp" >= sp.valid_from AND (sp.valid_to IS NULL OR r."timestamp" < sp.valid_to)
+    AND contains(lower(r.value), vt.term)
+)"""
+)

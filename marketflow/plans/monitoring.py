@@ -162,3 +162,137 @@ def sample_episodes(samples: DataFrame, hold: int = 60, stale_after: int = 300)
 def event_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instance-down rule on stand-in health samples built from events."""
     return sample_episodes(event_health_samples(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests: ticks are epoch-aligned 15-second
+# intervals from the earliest to the latest attempt.
+
+TICKS_SQL = """
+bounds AS (
+  SELECT CAST(floor(MIN(epoch_us(ts)) / 15000000) AS BIGINT) AS first_idx,
+         CAST(floor(MAX(epoch_us(ts)) / 15000000) AS BIGINT) AS last_idx
+  FROM scrape_log
+),
+attempts AS (
+  SELECT l.instance, CAST(floor(epoch_us(l.ts) / 15000000) AS BIGINT) AS idx, l.ok
+  FROM scrape_log l JOIN scrape_targets t USING (instance)
+),
+grid AS (
+  SELECT t.job, t.instance, t.cluster, g.idx
+  FROM scrape_targets t, bounds b, range(b.first_idx, b.last_idx + 1) g(idx)
+),
+up AS (
+  SELECT g.job, g.instance, g.cluster, g.idx,
+    CASE WHEN EXISTS (SELECT 1 FROM attempts a WHERE a.instance = g.instance AND a.idx = g.idx AND a.ok) THEN 1 ELSE 0 END AS up
+  FROM grid g
+)
+"""
+
+TARGET_UP_SAMPLES_SQL = "WITH " + TICKS_SQL + "SELECT job, instance, to_timestamp(idx * 15) AS ts, up FROM up"
+
+TARGET_TICK_SUMMARY_SQL = (
+    "WITH " + TICKS_SQL
+    + """, per_tick AS (SELECT instance, idx, MAX(CAST(ok AS INTEGER)) AS ok FROM attempts GROUP BY 1, 2)
+SELECT t.instance, t.job, b.last_idx - b.first_idx + 1 AS ticks,
+  CAST(COALESCE(SUM(p.ok), 0) AS BIGINT) AS ok_ticks,
+  CAST(COUNT(p.idx) - COALESCE(SUM(p.ok), 0) AS BIGINT) AS failed_ticks,
+  CAST(b.last_idx - b.first_idx + 1 - COUNT(p.idx) AS BIGINT) AS missed_ticks,
+  COALESCE(SUM(p.ok), 0) / (b.last_idx - b.first_idx + 1) AS availability
+FROM scrape_targets t CROSS JOIN bounds b LEFT JOIN per_tick p USING (instance)
+GROUP BY t.instance, t.job, b.first_idx, b.last_idx"""
+)
+
+EPISODES_SQL = (
+    TICKS_SQL
+    + """, broker_up AS (SELECT * FROM up WHERE job = 'kafka_brokers'),
+runs AS (
+  SELECT instance, job, idx, up,
+    idx - row_number() OVER (PARTITION BY instance, up ORDER BY idx) AS grp
+  FROM broker_up
+),
+episodes AS (
+  SELECT r.instance, r.job, MIN(r.idx) AS s, MAX(r.idx) AS e
+  FROM runs r WHERE up = 0 GROUP BY r.instance, r.job, r.grp HAVING COUNT(*) >= 5
+)
+"""
+)
+
+INSTANCE_DOWN_EPISODES_SQL = (
+    "WITH " + EPISODES_SQL
+    + """SELECT 'KafkaBrokerDown' AS alertname, 'critical' AS severity, job, instance,
+  to_timestamp(s * 15) AS active_at, to_timestamp((s + 4) * 15) AS fired_at,
+  CASE WHEN e < (SELECT last_idx FROM bounds) THEN to_timestamp((e + 1) * 15) END AS resolved_at
+FROM episodes"""
+)
+
+JOB_OUTAGE_EPISODES_SQL = (
+    "WITH " + TICKS_SQL
+    + """, cluster_up AS (
+  SELECT cluster, idx, MAX(up) AS up FROM up WHERE job = 'kafka_brokers' GROUP BY cluster, idx
+), runs AS (
+  SELECT cluster, idx, up, idx - row_number() OVER (PARTITION BY cluster, up ORDER BY idx) AS grp FROM cluster_up
+), episodes AS (
+  SELECT cluster, MIN(idx) AS s, MAX(idx) AS e FROM runs WHERE up = 0 GROUP BY cluster, grp HAVING COUNT(*) >= 5
+)
+SELECT cluster, to_timestamp(s * 15) AS active_at, to_timestamp((s + 4) * 15) AS fired_at,
+  CASE WHEN e < (SELECT last_idx FROM bounds) THEN to_timestamp((e + 1) * 15) END AS resolved_at
+FROM episodes"""
+)
+
+EPISODE_SUMMARY_SQL = (
+    "WITH " + EPISODES_SQL
+    + """SELECT t.instance, t.cluster, COUNT(ep.s) AS episodes,
+  CAST(COALESCE(SUM(CASE WHEN ep.s IS NOT NULL AND ep.e >= (SELECT last_idx FROM bounds) THEN 1 ELSE 0 END), 0) AS BIGINT) AS open_episodes,
+  CAST(COALESCE(SUM(CASE WHEN ep.s IS NULL THEN 0
+        WHEN ep.e >= (SELECT last_idx FROM bounds) THEN ((SELECT last_idx FROM bounds) + 1) * 15 - (ep.s + 4) * 15
+        ELSE (ep.e + 1) * 15 - (ep.s + 4) * 15 END), 0) AS BIGINT) AS firing_seconds
+FROM scrape_targets t LEFT JOIN episodes ep USING (instance)
+WHERE t.job = 'kafka_brokers'
+GROUP BY t.instance, t.cluster"""
+)
+
+JMX_RELABEL_SQL = """
+WITH m AS (
+  SELECT DISTINCT bean, instance, ts, value,
+    regexp_extract(bean, '^kafka.server<type=(.+), name=(.+)>(\\[(.+)\\])?Value$', 1) AS g1,
+    regexp_extract(bean, '^kafka.server<type=(.+), name=(.+)>(\\[(.+)\\])?Value$', 2) AS g2,
+    regexp_extract(bean, '^kafka.server<type=(.+), name=(.+)>(\\[(.+)\\])?Value$', 4) AS g4
+  FROM jmx_readings
+  WHERE regexp_full_match(bean, 'kafka.server<type=(.+), name=(.+)>(\\[(.+)\\])?Value')
+    AND value IS NOT NULL AND NOT suffix(bean, '[]Value') AND NOT suffix(bean, 'Count') AND NOT suffix(bean, 'used')
+)
+SELECT regexp_replace('kafka_server_' || g1 || '_' || g2, '[^a-zA-Z0-9_:]+', '_', 'g') AS metric,
+  instance, NULLIF(g4, '') AS clientId, ts, value
+FROM m
+"""
+
+EVENT_HEALTH_ALERTS_SQL = """
+WITH s0 AS (
+  SELECT CAST(event_id % 3 AS INTEGER) AS instance, (event_id // 3) * 15 AS t,
+    CASE WHEN event_type = 'error' OR ((event_id // 3) % 400) BETWEEN 100 + 20 * (event_id % 3) AND 270 + 10 * (event_id % 3)
+         THEN 0 ELSE 1 END AS up
+  FROM events
+),
+s AS (SELECT instance, t, MIN(up) AS up FROM s0 GROUP BY 1, 2),
+w AS (
+  SELECT *, lag(t) OVER (PARTITION BY instance ORDER BY t) AS pt, lag(up) OVER (PARTITION BY instance ORDER BY t) AS pu,
+    lead(t) OVER (PARTITION BY instance ORDER BY t) AS nt, lead(up) OVER (PARTITION BY instance ORDER BY t) AS nu
+  FROM s
+),
+d AS (
+  SELECT *, SUM(CASE WHEN pt IS NULL OR pu = 1 OR t - pt > 300 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY instance ORDER BY t ROWS UNBOUNDED PRECEDING) AS run
+  FROM w WHERE up = 0
+),
+r AS (
+  SELECT instance, run, MIN(t) AS active, MAX(t) AS last_down, arg_max(nt, t) AS nt, arg_max(nu, t) AS nu FROM d GROUP BY 1, 2
+),
+f AS (
+  SELECT r.*, (SELECT MIN(d.t) FROM d WHERE d.instance = r.instance AND d.run = r.run AND d.t - r.active >= 60) AS fired FROM r
+)
+SELECT instance, to_timestamp(active) AS active_at, to_timestamp(fired) AS fired_at,
+  CASE WHEN nt IS NULL THEN NULL WHEN nt - last_down > 300 THEN to_timestamp(last_down + 300)
+       WHEN nu = 1 THEN to_timestamp(nt) END AS resolved_at
+FROM f WHERE fired IS NOT NULL
+"""

@@ -110,3 +110,114 @@ def orders_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
         known, per_product["productId"] == known["id"], "left_anti"
     )
     return unknown.select("productId", "orders", F.col("totalQuantity").alias("units"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) used by
+# the tests to check the jobs above.  Order values are decoded the same way:
+# a JSON object's productId as text, quantity a 32-bit JSON integer, timestamp
+# a 64-bit JSON integer; anything else null.
+
+ORDER_RECORDS_SQL = """
+orders_pos AS (
+  SELECT DISTINCT "partition", "offset", value, "timestamp" AS arrival
+  FROM topic_records WHERE topic = 'orders'
+),
+orders_obj AS (
+  SELECT "partition", "offset", value FROM orders_pos
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+),
+orders_fields AS (
+  SELECT "partition", "offset",
+    CASE WHEN json_type(value, '$.productId') NOT IN ('NULL') THEN json_extract_string(value, '$.productId') END AS productId,
+    CASE WHEN json_type(value, '$.quantity') IN ('BIGINT', 'UBIGINT')
+          AND TRY_CAST(json_extract_string(value, '$.quantity') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(json_extract_string(value, '$.quantity') AS INTEGER) END AS quantity,
+    CASE WHEN json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+          AND TRY_CAST(json_extract_string(value, '$.timestamp') AS HUGEINT) BETWEEN -9223372036854775808 AND 9223372036854775807
+         THEN CAST(json_extract_string(value, '$.timestamp') AS BIGINT) END AS ts
+  FROM orders_obj
+),
+orders_decoded AS (
+  SELECT p."partition", p."offset", p.value, p.arrival, f.productId, f.quantity, f.ts
+  FROM orders_pos p LEFT JOIN orders_fields f USING ("partition", "offset")
+)
+"""
+
+ORDER_DECODE_SQL = (
+    "WITH " + ORDER_RECORDS_SQL
+    + 'SELECT "partition", "offset", productId, quantity, ts AS "timestamp" FROM orders_decoded'
+)
+
+UNITS_PER_PRODUCT_SQL = (
+    "WITH " + ORDER_RECORDS_SQL
+    + "SELECT productId, CAST(SUM(quantity) AS BIGINT) AS totalQuantity FROM orders_decoded GROUP BY productId"
+)
+
+TOP_PRODUCTS_SQL = (
+    "WITH " + ORDER_RECORDS_SQL
+    + """, totals AS (
+  SELECT productId, CAST(SUM(quantity) AS BIGINT) AS totalQuantity FROM orders_decoded
+  WHERE productId IS NOT NULL GROUP BY productId HAVING SUM(quantity) IS NOT NULL
+)
+SELECT CAST(rank AS INTEGER) AS rank, productId, totalQuantity FROM (
+  SELECT row_number() OVER (ORDER BY totalQuantity DESC, productId ASC) AS rank, productId, totalQuantity FROM totals
+) WHERE rank <= 10"""
+)
+
+LATE_ORDERS_SQL = (
+    "WITH " + ORDER_RECORDS_SQL
+    + """SELECT "partition", "offset", productId, ts AS event_seconds, arrival,
+       CAST(floor(epoch_us(arrival) / 1000000) AS BIGINT) - ts AS lag_seconds
+FROM orders_decoded
+WHERE ts IS NOT NULL AND CAST(floor(epoch_us(arrival) / 1000000) AS BIGINT) - ts > 3600"""
+)
+
+HOURLY_ORDER_UNITS_SQL = (
+    "WITH " + ORDER_RECORDS_SQL
+    + """SELECT productId, to_timestamp(ts - ts % 3600) AS hour_start,
+       CAST(SUM(quantity) AS BIGINT) AS units, COUNT(*) AS orders
+FROM orders_decoded
+WHERE productId IS NOT NULL AND quantity IS NOT NULL AND ts >= 946684800 AND ts < 4102444800
+GROUP BY 1, 2"""
+)
+
+ORDER_QUARANTINE_SQL = (
+    "WITH " + ORDER_RECORDS_SQL
+    + """, flagged AS (
+  SELECT d."partition", d."offset", d.value,
+    CASE WHEN d.value IS NULL THEN 'null_value'
+         WHEN o."offset" IS NULL THEN 'not_json'
+         WHEN d.productId IS NULL THEN 'no_product'
+         WHEN d.quantity IS NULL THEN 'bad_quantity'
+         WHEN d.ts IS NULL THEN 'bad_timestamp' END AS reason
+  FROM orders_decoded d LEFT JOIN orders_obj o USING ("partition", "offset")
+)
+SELECT "partition", "offset", reason, value FROM flagged WHERE reason IS NOT NULL"""
+)
+
+ORDERS_UNKNOWN_PRODUCTS_SQL = (
+    "WITH " + ORDER_RECORDS_SQL
+    + """, catalog_obj AS (
+  SELECT value FROM topic_records
+  WHERE topic IN ('products_raw', 'products') AND json_valid(value) AND json_type(value) = 'OBJECT'
+), catalog_ids AS (
+  SELECT DISTINCT json_extract_string(value, '$.id') AS id FROM catalog_obj WHERE json_type(value, '$.id') = 'VARCHAR'
+)
+SELECT productId, COUNT(*) AS orders, CAST(SUM(quantity) AS BIGINT) AS units
+FROM orders_decoded
+WHERE productId IS NOT NULL AND productId NOT IN (SELECT id FROM catalog_ids)
+GROUP BY productId"""
+)
+
+LINEITEM_UNITS_PER_PRODUCT_SQL = """
+SELECT 'p' || CAST(l_partkey AS VARCHAR) AS productId,
+       CAST(SUM(CAST(trunc(l_quantity) AS INTEGER)) AS BIGINT) AS totalQuantity
+FROM lineitem GROUP BY 1
+"""
+
+UNITS_AND_ORDERS_PER_PRODUCT_SQL = (
+    "WITH " + ORDER_RECORDS_SQL
+    + "SELECT productId, CAST(SUM(quantity) AS BIGINT) AS totalQuantity, COUNT(*) AS orders "
+    "FROM orders_decoded GROUP BY productId"
+)

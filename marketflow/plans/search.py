@@ -201,3 +201,57 @@ def part_fuzzy_search(spark: SparkSession, data_dir: str, word: str = "bold", ma
     """Part rows with a name word within ``max_edits`` edits of ``word``."""
     dist = s.fuzzy_distance(F.col("words"), word.lower(), max_edits)
     return _part_words(spark, data_dir).where(dist.isNotNull()).select("p_partkey")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests, with words as maximal runs of letters
+# and digits, lower-cased.
+
+PART_WORDS_SQL = """
+part_words AS (
+  SELECT p_partkey, regexp_extract_all(lower(p_name), '[\\p{L}\\p{N}]+') AS words FROM part
+)
+"""
+
+PART_NAME_SEARCH_SQL = "WITH " + PART_WORDS_SQL + "SELECT p_partkey FROM part_words WHERE list_contains(words, 'widget')"
+
+PART_WILDCARD_SEARCH_SQL = (
+    "WITH " + PART_WORDS_SQL
+    + "SELECT p_partkey FROM part_words WHERE len(list_filter(words, lambda w: regexp_full_match(w, 'g.*'))) > 0"
+)
+
+PART_BOOLEAN_SEARCH_SQL = (
+    "WITH " + PART_WORDS_SQL
+    + "SELECT p_partkey FROM part_words WHERE list_contains(words, 'red') AND NOT list_contains(words, 'widget')"
+)
+
+PART_PHRASE_SEARCH_SQL = (
+    "WITH " + PART_WORDS_SQL
+    + "SELECT p_partkey FROM part_words WHERE contains(' ' || array_to_string(words, ' ') || ' ', ' red widget ')"
+)
+
+PART_FUZZY_SEARCH_SQL = (
+    "WITH " + PART_WORDS_SQL
+    + "SELECT p_partkey FROM part_words WHERE len(list_filter(words, lambda w: levenshtein(w, 'bold') <= 1)) > 0"
+)
+
+DOCUMENTS_BM25_TOP10_SQL = """
+WITH words AS (
+  SELECT doc_id, regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+') AS w FROM documents
+),
+lens AS (SELECT doc_id, len(w) AS dl FROM words WHERE len(w) > 0),
+stats AS (SELECT COUNT(*) AS n, AVG(dl) AS avgdl FROM lens),
+tf AS (
+  SELECT doc_id, len(list_filter(w, lambda x: x = 'que')) AS tf FROM words
+),
+hits AS (SELECT tf.doc_id, tf.tf, lens.dl FROM tf JOIN lens USING (doc_id) WHERE tf.tf > 0),
+df AS (SELECT COUNT(*) AS df FROM hits),
+scored AS (
+  SELECT doc_id, ln(1 + (stats.n - df.df + 0.5) / (df.df + 0.5)) * tf * 2.2
+         / (tf + 1.2 * (0.25 + 0.75 * dl / stats.avgdl)) AS score
+  FROM hits, stats, df
+)
+SELECT 0 AS query_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM (
+  SELECT doc_id, score, row_number() OVER (ORDER BY round(score, 6) DESC, doc_id) AS rank FROM scored
+) WHERE rank <= 10
+"""

@@ -55,3 +55,51 @@ def recommendation_requests_per_user(spark: SparkSession, data_dir: str) -> Data
             F.max("timestamp").alias("last_at"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+
+TOPIC_MIRROR_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "key", value, "timestamp"
+FROM topic_records WHERE topic IN ('products', 'orders')
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH pos AS (SELECT DISTINCT topic, "partition", "offset", value FROM topic_records),
+flag AS (
+  SELECT topic, CASE WHEN value IS NOT NULL AND value = lag(value) OVER (
+      PARTITION BY topic, "partition" ORDER BY "offset") THEN 1 ELSE 0 END AS resent
+  FROM pos
+),
+rows_per AS (SELECT topic, COUNT(*) AS n FROM topic_records GROUP BY topic),
+pos_per AS (SELECT topic, COUNT(*) AS positions, CAST(SUM(resent) AS BIGINT) AS resent FROM flag GROUP BY topic)
+SELECT r.topic, r.n AS "rows", p.positions, r.n - p.positions AS redeliveries, p.resent
+FROM rows_per r JOIN pos_per p USING (topic)
+"""
+
+TOPIC_END_OFFSETS_SQL = """
+SELECT topic, "partition", MIN("offset") AS first_offset, MAX("offset") AS last_offset,
+  COUNT(DISTINCT "offset") AS records,
+  MAX("offset") - MIN("offset") + 1 - COUNT(DISTINCT "offset") AS gaps,
+  MAX("timestamp") AS last_timestamp
+FROM topic_records GROUP BY 1, 2
+"""
+
+TOPIC_HOURLY_VOLUME_SQL = """
+WITH pos AS (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM topic_records)
+SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_start, COUNT(*) AS records,
+  CAST(SUM(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_values,
+  CAST(COALESCE(SUM(octet_length(encode(value))), 0) AS BIGINT) AS bytes
+FROM pos GROUP BY 1, 2
+"""
+
+RECOMMENDATION_REQUESTS_PER_USER_SQL = """
+WITH pos AS (SELECT DISTINCT "partition", "offset", value, "timestamp" FROM topic_records WHERE topic = 'recommendations'),
+obj AS (
+  SELECT "partition", "offset", json_extract_string(value, '$.user') AS u FROM pos
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.user') = 'VARCHAR'
+)
+SELECT o.u AS "user", COUNT(*) AS requests, MIN(p."timestamp") AS first_at, MAX(p."timestamp") AS last_at
+FROM pos p LEFT JOIN obj o USING ("partition", "offset") GROUP BY 1
+"""
