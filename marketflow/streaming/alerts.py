@@ -46,7 +46,7 @@ def episode_updates(window_start: int, hold_ticks: int = mon.HOLD_TICKS):
             last_up, pending, open_fired, close_idx = window_start - 1, set(), None, None
         if not state.hasTimedOut:
             for pdf in batches:
-                ups = pdf.loc[pdf["ok"].fillna(False).astype(bool), "idx"]
+                ups = pdf.loc[pdf["ok"].eq(True), "idx"]
                 pending.update(int(i) for i in ups if int(i) > last_up)
                 closes = pdf["close_idx"].dropna()
                 if len(closes):
