@@ -14,7 +14,7 @@ Two decoders are used on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fixed schema of an order event: product id, units, event time in epoch seconds.
@@ -43,35 +43,44 @@ def _as_array_text(value: Column) -> Column:
     return F.concat(F.lit("["), value, F.lit("]"))
 
 
-def decode_order(value: Column) -> Column:
-    """Struct ``productId, quantity, timestamp`` from an order value.
+def with_order_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Adds ``productId``, ``quantity`` and ``timestamp`` decoded from an order value.
 
     Null, empty or invalid values (including arrays, scalars and text after
-    the object) give a struct of nulls; field names match case-sensitively.
+    the object) give nulls; field names match case-sensitively.  The value is
+    parsed once, in its own projection, and the fields are read from that
+    result: referencing the parser expression from several conditional
+    branches would parse the text once per branch.
     """
-    parsed = F.from_json(_as_array_text(value), f"array<struct<{ORDER_SCHEMA}>>",
-                         STRICT_JSON_OPTIONS)
-    one = F.when(F.size(parsed) == 1, F.element_at(parsed, 1))
-    return F.struct(
+    parsed = F.from_json(_as_array_text(F.col(value_col)), f"array<struct<{ORDER_SCHEMA}>>", STRICT_JSON_OPTIONS)
+    step = df.withColumn("_order_array", parsed)
+    one = F.when(F.size("_order_array") == 1, F.element_at("_order_array", 1))
+    return step.select(
+        *[c for c in df.columns],
         one["productId"].alias("productId"),
         one["quantity"].alias("quantity"),
         one["timestamp"].alias("timestamp"),
     )
 
 
-def parse_object(value: Column) -> Column:
-    """The value as a VARIANT when it is exactly one valid JSON object, else null."""
-    wrapped = F.try_parse_json(_as_array_text(value))
-    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(
-        value.rlike(_OBJECT_START) & wrapped.isNotNull() & single,
-        F.variant_get(wrapped, "$[0]", "variant"),
+def with_object(df: DataFrame, value_col: str = "value", out: str = "_obj") -> DataFrame:
+    """Adds ``out``: the value as a VARIANT when it is exactly one valid JSON
+    object, else null.  The text is parsed once; read fields from ``out`` with
+    :func:`string_field` and :func:`number_field`."""
+    step = df.withColumn("_wrapped", F.try_parse_json(_as_array_text(F.col(value_col))))
+    single = F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+    obj = F.when(
+        F.col(value_col).rlike(_OBJECT_START) & F.col("_wrapped").isNotNull() & single,
+        F.variant_get(F.col("_wrapped"), "$[0]", "variant"),
     )
+    return step.withColumn(out, obj).drop("_wrapped")
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the text is exactly one valid JSON object."""
-    return F.coalesce(parse_object(value).isNotNull(), F.lit(False))
+def with_string_fields(df: DataFrame, fields: dict[str, str], value_col: str = "value") -> DataFrame:
+    """Adds one column per ``{output name: JSON field}``: the field of the value's
+    JSON object when it is a string, else null."""
+    parsed = with_object(df, value_col, "_obj")
+    return parsed.select(*df.columns, *[string_field(F.col("_obj"), f).alias(name) for name, f in fields.items()])
 
 
 def variant_type(v: Column, field: str) -> Column:

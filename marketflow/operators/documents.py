@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketflow.functions.json import json_type_name, number_field, parse_object, string_field
+from marketflow.functions.json import json_type_name, number_field, string_field, with_object
 from marketflow.sources.topics import doc_id
 
 # Topics routed to an index of the same name.
@@ -33,8 +33,8 @@ def index_documents(envelope: DataFrame, topics: Iterable[str] = INDEXED_TOPICS)
 def infer_fields(documents: DataFrame) -> DataFrame:
     """``(index, field, type, docs)``: top-level fields and JSON types found in
     the documents of each index, counting documents that are JSON objects."""
-    obj = parse_object(F.col("source"))
-    fields = documents.select(
+    obj = F.col("_obj")
+    fields = with_object(documents, "source").select(
         "index", F.explode(F.try_variant_get(obj, "$", "map<string,variant>")).alias("field", "v")
     )
     typed = fields.select("index", "field", json_type_name(F.schema_of_variant("v")).alias("type"))
@@ -44,8 +44,8 @@ def infer_fields(documents: DataFrame) -> DataFrame:
 def product_fields(records: DataFrame) -> DataFrame:
     """Adds ``id``, ``name``, ``category``, ``description`` (JSON strings only)
     and ``price`` (JSON numbers only, as decimal(20,6)) parsed from ``value``."""
-    v = parse_object(F.col("value"))
-    return records.select(
+    v = F.col("_obj")
+    return with_object(records).select(
         "*",
         string_field(v, "id").alias("id"),
         string_field(v, "name").alias("name"),

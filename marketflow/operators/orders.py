@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketflow.functions.json import decode_order, is_json_object
+from marketflow.functions.json import with_object, with_order_fields
 
 
 def order_events(df: DataFrame, product: Column, quantity: Column, ts: Column | None = None) -> DataFrame:
@@ -41,9 +41,8 @@ def decode_orders(records: DataFrame, keep: list[str] | None = None) -> DataFram
     """Decode the ``value`` text of order records into productId, quantity and
     timestamp, keeping ``keep`` columns.  No row is dropped."""
     keep = keep or []
-    d = decode_order(F.col("value"))
-    return records.select(*keep, d["productId"].alias("productId"),
-                          d["quantity"].alias("quantity"), d["timestamp"].alias("timestamp"))
+    d = with_order_fields(records.select(*keep, "value"))
+    return d.select(*keep, "productId", "quantity", "timestamp")
 
 
 def order_totals(orders: DataFrame, with_count: bool = False) -> DataFrame:
@@ -68,17 +67,18 @@ def encode_stats(totals: DataFrame) -> DataFrame:
 
 
 def quarantine_reasons(records: DataFrame) -> DataFrame:
-    """First failing reason of each order record, null when it decodes
-    cleanly: null_value, not_json, no_product, bad_quantity, bad_timestamp."""
-    d = decode_order(F.col("value"))
+    """Adds ``reason``, the first check an order record fails, null when it
+    decodes cleanly: null_value, not_json, no_product, bad_quantity,
+    bad_timestamp.  ``records`` holds ``value`` and position columns."""
+    checked = with_object(with_order_fields(records))
     reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(~is_json_object(F.col("value")), "not_json")
-        .when(d["productId"].isNull(), "no_product")
-        .when(d["quantity"].isNull(), "bad_quantity")
-        .when(d["timestamp"].isNull(), "bad_timestamp")
+        .when(F.col("_obj").isNull(), "not_json")
+        .when(F.col("productId").isNull(), "no_product")
+        .when(F.col("quantity").isNull(), "bad_quantity")
+        .when(F.col("timestamp").isNull(), "bad_timestamp")
     )
-    return records.withColumn("reason", reason)
+    return checked.select(*records.columns, reason.alias("reason"))
 
 
 def top_products(totals: DataFrame, k: int = 10) -> DataFrame:

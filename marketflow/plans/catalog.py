@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketflow.functions.json import is_json_object, parse_object, string_field
+from marketflow.functions.json import number_field, string_field, with_object, with_string_fields
 from marketflow.functions.text import trim_control
 from marketflow.operators import documents as docs
 from marketflow.sources.tables import read_table
@@ -20,25 +20,24 @@ def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_no", F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
 
 
-def line_status(line: F.Column) -> tuple[F.Column, F.Column]:
-    """(status, product_id) of a catalog line: blank, invalid, no_id or ok."""
-    body = trim_control(F.regexp_replace(line, "^﻿", ""))
-    obj = parse_object(body)
-    pid = string_field(obj, "id")
+def catalog_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every catalog line before loading: blank, invalid, no_id or ok.
+
+    A byte order mark and characters U+0000..U+0020 at both ends are ignored
+    for the check only.
+    """
+    lines = read_table(spark, data_dir, "catalog_lines")
+    body = lines.select("line_no", trim_control(F.regexp_replace("line", "^\ufeff", "")).alias("body"))
+    parsed = with_object(body, "body")
+    pid = string_field(F.col("_obj"), "id")
     status = (
-        F.when(body == "", "blank")
-        .when(obj.isNull(), "invalid")
+        F.when(F.col("body") == "", "blank")
+        .when(F.col("_obj").isNull(), "invalid")
         .when(pid.isNull(), "no_id")
         .otherwise("ok")
     )
-    return status, F.when(status == "ok", pid)
-
-
-def catalog_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status of every catalog line before loading."""
-    lines = read_table(spark, data_dir, "catalog_lines")
-    status, pid = line_status(F.col("line"))
-    return lines.select("line_no", status.alias("status"), pid.alias("product_id"))
+    checked = parsed.select("line_no", status.alias("status"), pid.alias("_pid"))
+    return checked.select("line_no", "status", F.when(F.col("status") == "ok", F.col("_pid")).alias("product_id"))
 
 
 def product_records(spark: SparkSession, data_dir: str, topics) -> DataFrame:
@@ -50,10 +49,9 @@ def product_records(spark: SparkSession, data_dir: str, topics) -> DataFrame:
 def resent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products loaded more than once onto products_raw."""
     rows = topic_rows(spark, data_dir, ["products_raw"], ["partition", "offset", "value", "timestamp"])
-    with_id = distinct_positions(
-        rows.select("partition", "offset", "value", "timestamp",
-                    string_field(parse_object(F.col("value")), "id").alias("product_id"))
-    ).where(F.col("product_id").isNotNull())
+    with_id = distinct_positions(with_string_fields(rows, {"product_id": "id"})).where(
+        F.col("product_id").isNotNull()
+    )
     g = with_id.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct(F.sha2(F.col("value"), 256)).alias("distinct_values"),
@@ -81,11 +79,9 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price changes across catalog loads on the bus."""
     rows = topic_rows(spark, data_dir, ["products_raw", "products"],
                       ["topic", "partition", "offset", "value", "timestamp"])
-    v = parse_object(F.col("value"))
-    from marketflow.functions.json import number_field
-
+    v = F.col("_obj")
     priced = distinct_positions(
-        rows.select(
+        with_object(rows).select(
             "topic", "partition", "offset", "timestamp",
             string_field(v, "id").alias("product_id"),
             number_field(v, "price", "decimal(38,18)").alias("price"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.json import parse_object, string_field
+from marketflow.functions.json import with_string_fields
 from marketflow.operators import sketches as sk
 from marketflow.operators.topics import utc_day
 from marketflow.plans.orders import decoded_orders
@@ -33,6 +33,6 @@ def approx_recommendation_users(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimated distinct users asking for recommendations per UTC day."""
     rows = topic_rows(spark, data_dir, ["recommendations"], ["partition", "offset", "value", "timestamp"])
     users = distinct_positions(
-        rows.select("partition", "offset", "timestamp", string_field(parse_object(F.col("value")), "user").alias("user"))
+        with_string_fields(rows, {"user": "user"}).select("partition", "offset", "timestamp", "user")
     ).where(F.col("user").isNotNull())
     return users.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(sk.approx_distinct(F.col("user")).alias("users"))

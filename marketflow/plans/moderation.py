@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.json import parse_object, string_field
+from marketflow.functions.json import with_string_fields
 from marketflow.operators import moderation as mod
 from marketflow.operators import orders as order_ops
 from marketflow.sources.tables import read_table
@@ -44,11 +44,8 @@ def banned_products_report(spark: SparkSession, data_dir: str, version: int | No
     grouped = matches.groupBy("partition", "offset", "value").agg(
         F.array_sort(F.collect_set("term")).alias("matched_terms")
     )
-    return grouped.select(
-        "partition",
-        "offset",
-        string_field(parse_object(F.col("value")), "id").alias("product_id"),
-        "matched_terms",
+    return with_string_fields(grouped, {"product_id": "id"}).select(
+        "partition", "offset", "product_id", "matched_terms"
     )
 
 
@@ -130,9 +127,7 @@ def orders_for_banned_products(spark: SparkSession, data_dir: str, version: int
     """Units ordered for products whose every products_raw load is dropped."""
     terms = mod.terms_of_version(read_table(spark, data_dir, "term_list_versions"), version)
     records = raw_catalog_records(spark, data_dir, ["partition", "offset", "value"])
-    with_id = records.select(
-        "partition", "offset", "value", string_field(parse_object(F.col("value")), "id").alias("id")
-    ).where(F.col("id").isNotNull())
+    with_id = with_string_fields(records, {"id": "id"}).where(F.col("id").isNotNull())
     kept_ids = mod.drop_banned(with_id, terms).select("id").distinct()
     banned_ids = with_id.select("id").distinct().join(kept_ids, "id", "left_anti")
     from marketflow.plans.orders import decoded_orders

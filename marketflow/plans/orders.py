@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.json import string_field, parse_object
+from marketflow.functions.json import with_string_fields
 from marketflow.operators import orders as ops
 from marketflow.sources.tables import read_table
 from marketflow.sources.topics import distinct_positions, topic_rows
@@ -97,7 +97,7 @@ def lineitem_units_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct string ids of every catalog record on the bus."""
     rows = topic_rows(spark, data_dir, ["products_raw", "products"], ["value"])
-    ids = rows.select(string_field(parse_object(F.col("value")), "id").alias("id"))
+    ids = with_string_fields(rows, {"id": "id"}).select("id")
     return ids.where(F.col("id").isNotNull()).distinct()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.json import parse_object, string_field
+from marketflow.functions.json import with_string_fields
 from marketflow.operators import commands as cmd
 from marketflow.operators import orders as order_ops
 from marketflow.operators import recommend as rec
@@ -24,7 +24,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, k: int = rec.ANS
     popular = rec.popularity(order_ops.order_totals(decoded_orders(spark, data_dir, keep=())))
     rows = topic_rows(spark, data_dir, ["recommendations"], ["partition", "offset", "value"])
     requests = distinct_positions(
-        rows.select("partition", "offset", string_field(parse_object(F.col("value")), "user").alias("user"))
+        with_string_fields(rows, {"user": "user"}).select("partition", "offset", "user")
     ).where(F.col("user").isNotNull())
     answers = rec.recommend(requests, affinity, hosts, popular, k)
     return requests.join(answers, "user").select("partition", "offset", "user", "rank", "productId", "score")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.json import number_field, parse_object, string_field
+from marketflow.functions.json import number_field, string_field, with_object
 from marketflow.functions.text import SIMPLE_WORD_PATTERN, WORD_PATTERN, tokens
 from marketflow.operators import commands as cmd
 from marketflow.operators import moderation as mod
@@ -23,8 +23,8 @@ def name_documents(spark: SparkSession, data_dir: str, topic: str = "products",
     rows = records if records is not None else distinct_positions(
         topic_rows(spark, data_dir, [topic], ["partition", "offset", "value"])
     )
-    v = parse_object(F.col("value"))
-    docs = rows.select(
+    v = F.col("_obj")
+    docs = with_object(rows).select(
         doc_id(topic).alias("doc_id"),
         string_field(v, "name").alias("name"),
         F.col("value").alias("source"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.json import parse_object, string_field
+from marketflow.functions.json import with_string_fields
 from marketflow.operators import topics as ops
 from marketflow.sources.tables import read_table
 from marketflow.sources.topics import distinct_positions, topic_rows
@@ -42,10 +42,7 @@ def topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_requests_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per user on the recommendations topic, the null user one group."""
     rows = topic_rows(spark, data_dir, ["recommendations"], ["partition", "offset", "value", "timestamp"])
-    users = rows.select(
-        "partition", "offset", "timestamp",
-        string_field(parse_object(F.col("value")), "user").alias("user"),
-    )
+    users = with_string_fields(rows, {"user": "user"}).select("partition", "offset", "timestamp", "user")
     return (
         distinct_positions(users)
         .groupBy("user")
