@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from marketflow.operators.sequences import with_neighbors
 
 TICK_SECONDS = 15
 HOLD_TICKS = 5  # a minute of down ticks, the fifth fires
+TICKS_PER_BUCKET = 5760  # one day of ticks per sequence bucket
 BROKER_JOB = "kafka_brokers"
 ALERT_NAME = "KafkaBrokerDown"
 SEVERITY = "critical"
@@ -53,7 +55,8 @@ def relabel_metrics(raw: DataFrame) -> DataFrame:
         "value",
         "bean",
     )
-    return out.dropDuplicates(["bean", "instance", "ts"]).drop("bean")
+    # Readings repeating (bean, instance, ts) are identical rows.
+    return out.distinct().drop("bean")
 
 
 def latest_values(samples: DataFrame) -> DataFrame:
@@ -110,10 +113,12 @@ def down_runs(series: DataFrame, ups: DataFrame, key: str, first: int, last: int
     ticks.  Runs are the gaps between consecutive up ticks, plus the stretch
     before the first and after the last one.
     """
-    w = Window.partitionBy(key).orderBy("idx")
-    gaps = ups.select(
+    # Previous up tick of each up tick, found within day-sized buckets of
+    # ticks so one series never has to fit in one task.
+    prev = with_neighbors(ups, [key], ["idx"], F.floor(F.col("idx") / TICKS_PER_BUCKET), ["idx"], nxt=False)
+    gaps = prev.select(
         key,
-        (F.coalesce(F.lag("idx").over(w), F.lit(first - 1)) + 1).alias("start"),
+        (F.coalesce(F.col("prev_idx"), F.lit(first - 1)) + 1).alias("start"),
         (F.col("idx") - 1).alias("end"),
     )
     last_up = series.join(ups.groupBy(key).agg(F.max("idx").alias("_m")), key, "left")
@@ -167,23 +172,26 @@ def group_changes(episodes: DataFrame) -> DataFrame:
 
     Change times are every fired_at and resolved_at.  Each change is matched
     to the episodes firing at it through an equi-join on an hourly time
-    bucket plus the interval test, so no change meets episodes of other hours.
+    bucket plus the interval test, so no change meets episodes of other hours
+    and no change x episode product is formed.  The episode table is small
+    next to the samples it came from; it is checkpointed once so the steps
+    below do not recompute it.
     """
-    eps = episodes.select("alertname", "instance", "fired_at", "resolved_at")
+    eps = episodes.select("alertname", "instance", "fired_at", "resolved_at").checkpoint()
     changes = (
         eps.select("alertname", F.col("fired_at").alias("ts"))
         .unionByName(eps.where(F.col("resolved_at").isNotNull()).select("alertname", F.col("resolved_at").alias("ts")))
         .distinct()
     )
-    horizon = F.coalesce(F.col("resolved_at"), F.col("fired_at"))
-    # An open episode covers every later change; bound its buckets by the last change.
-    last_change = changes.groupBy("alertname").agg(F.max("ts").alias("_end"))
-    spans = eps.join(last_change, "alertname").select(
+    # An open episode covers every later change; its buckets end at the last change.
+    last_change = changes.agg(F.max("ts")).first()[0]
+    horizon = F.coalesce(F.col("resolved_at"), F.lit(last_change).cast("timestamp"))
+    spans = eps.select(
         "alertname", "instance", "fired_at", "resolved_at",
         F.explode(
             F.sequence(
                 F.floor(F.unix_seconds("fired_at") / BUCKET_SECONDS),
-                F.floor(F.unix_seconds(F.coalesce(F.col("resolved_at"), F.col("_end"))) / BUCKET_SECONDS),
+                F.greatest(F.floor(F.unix_seconds(horizon) / BUCKET_SECONDS), F.floor(F.unix_seconds("fired_at") / BUCKET_SECONDS)),
             )
         ).alias("bucket"),
     )
@@ -208,8 +216,9 @@ def group_changes(episodes: DataFrame) -> DataFrame:
 def notifications(changes: DataFrame, until_seconds: int, repeat_seconds: int = 1800) -> DataFrame:
     """Rows to send: one per change, then repeats every ``repeat_seconds`` while
     firing, strictly before the next change and no later than ``until``."""
-    w = Window.partitionBy("alertname").orderBy("ts")
-    seg = changes.select("*", F.lead("ts").over(w).alias("_next"))
+    changes = changes.checkpoint()
+    hour = F.floor(F.unix_seconds("ts") / BUCKET_SECONDS)
+    seg = with_neighbors(changes, ["alertname"], ["ts"], hour, ["ts"], prev=False).withColumnRenamed("next_ts", "_next")
     firing = F.size("firing") > 0
     base = seg.select(
         "ts",

@@ -6,7 +6,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from marketflow.operators.sequences import with_neighbors
+
+# Offsets per sequence bucket when walking a topic partition in order.
+OFFSETS_PER_BUCKET = 100_000
 
 # Topics the mirror copies, matched against the whole name.
 MIRRORED_TOPICS = ("products", "orders")
@@ -34,13 +38,13 @@ def duplicate_deliveries(envelope: DataFrame) -> DataFrame:
     the same partition."""
     rows = envelope.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
     positions = envelope.select("topic", "partition", "offset", "value").distinct()
-    # Each (topic, partition) is one ordered sequence; the window is
-    # partitioned by it, so the work spreads over all partitions of all topics.
-    w = Window.partitionBy("topic", "partition").orderBy("offset")
-    prev = F.lag("value").over(w)
-    flagged = positions.select(
+    # Each (topic, partition) is one ordered sequence of offsets; neighbours
+    # are found in offset buckets so a large partition spreads over tasks.
+    bucket = F.floor(F.col("offset") / OFFSETS_PER_BUCKET)
+    prev = with_neighbors(positions, ["topic", "partition"], ["offset"], bucket, ["value"], nxt=False)
+    flagged = prev.select(
         "topic",
-        F.when(F.col("value").isNotNull() & (F.col("value") == prev), 1).otherwise(0).alias("resent"),
+        F.when(F.col("value").isNotNull() & (F.col("value") == F.col("prev_value")), 1).otherwise(0).alias("resent"),
     )
     per_topic = flagged.groupBy("topic").agg(
         F.count(F.lit(1)).alias("positions"), F.sum("resent").cast("long").alias("resent")

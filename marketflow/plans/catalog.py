@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from marketflow.functions.json import number_field, string_field, with_object, with_string_fields
 from marketflow.functions.text import trim_control
 from marketflow.operators import documents as docs
+from marketflow.operators.sequences import with_neighbors
 from marketflow.sources.tables import read_table
 from marketflow.sources.files import ingest_lines
 from marketflow.sources.topics import distinct_positions, topic_rows
@@ -87,9 +87,12 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
             number_field(v, "price", "decimal(38,18)").alias("price"),
         )
     ).where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
-    w = Window.partitionBy("product_id").orderBy("timestamp", "topic", "partition", "offset")
-    prev = F.lag("price").over(w)
-    changed = priced.select("*", prev.alias("previous_price")).where(
+    # Each product's records in time order; neighbours are found in hourly
+    # buckets so a product loaded very often does not fill one task.
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
+    prev = with_neighbors(priced, ["product_id"], ["timestamp", "topic", "partition", "offset"], hour, ["price"],
+                          nxt=False).withColumnRenamed("prev_price", "previous_price")
+    changed = prev.where(
         F.col("previous_price").isNull() | (F.col("price") != F.col("previous_price"))
     )
     return changed.select(
@@ -149,3 +152,24 @@ SELECT DISTINCT topic AS "index", topic || '+' || CAST("partition" AS VARCHAR) |
   value AS source
 FROM topic_records WHERE topic IN ('products', 'orders') AND value IS NOT NULL
 """
+
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH pos AS (
+  SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM topic_records WHERE topic IN ('products_raw', 'products')
+),
+obj AS (
+  SELECT topic, "partition", "offset", "timestamp", json_extract_string(value, '$.id') AS product_id,
+    CAST(json_extract(value, '$.price') AS VARCHAR) AS price_text
+  FROM pos
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.id') = 'VARCHAR'
+    AND json_type(value, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+),
+priced AS (SELECT *, CAST(price_text AS DECIMAL(38, 10)) AS price FROM obj),
+seq AS (
+  SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY "timestamp", topic, "partition", "offset") AS previous_price
+  FROM priced
+)
+SELECT product_id, topic, "partition", "offset", "timestamp" AS changed_at,
+  CAST(price AS DECIMAL(20, 6)) AS price, CAST(previous_price AS DECIMAL(20, 6)) AS previous_price
+FROM seq WHERE previous_price IS NULL OR price <> previous_price
+"""

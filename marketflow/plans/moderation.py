@@ -50,76 +50,55 @@ def banned_products_report(spark: SparkSession, data_dir: str, version: int | No
 
 
 def term_hit_counts(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
-    """Per term of a version: records it would drop, and records only it drops."""
+    """Per term of a version: records it would drop, and records only it drops.
+
+    Matches are grouped per record once (the shuffle moves matches only), and
+    each record's term list is then counted per term.
+    """
     terms, matches = _matches(spark, data_dir, version)
-    per_record = matches.groupBy("partition", "offset").agg(
-        F.count(F.lit(1)).alias("n_terms"), F.min("term").alias("term")
+    per_record = matches.groupBy("partition", "offset").agg(F.collect_set("term").alias("terms"))
+    exploded = per_record.select(
+        F.explode("terms").alias("term"), (F.size("terms") == 1).cast("long").alias("only")
     )
-    only = per_record.where(F.col("n_terms") == 1).groupBy("term").agg(F.count(F.lit(1)).alias("only_term"))
-    hits = matches.groupBy("term").agg(F.count(F.lit(1)).alias("records"))
-    return (
-        terms.join(hits, "term", "left")
-        .join(only, "term", "left")
-        .select(
-            "term",
-            F.coalesce("records", F.lit(0)).alias("records"),
-            F.coalesce("only_term", F.lit(0)).alias("only_term"),
-        )
+    counts = exploded.groupBy("term").agg(F.count(F.lit(1)).alias("records"), F.sum("only").alias("only_term"))
+    return terms.join(counts, "term", "left").select(
+        "term",
+        F.coalesce("records", F.lit(0)).alias("records"),
+        F.coalesce("only_term", F.lit(0)).cast("long").alias("only_term"),
     )
 
 
 def term_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each readable version after the first: records newly dropped and
-    newly admitted against the previous readable list, and records dropped."""
+    newly admitted against the previous readable list, and records dropped.
+
+    Each record's set of dropping versions is gathered once; every edit
+    (a pair of consecutive readable versions, as many as saved versions) is
+    then scored on that set in one grouped pass.
+    """
     versions = read_table(spark, data_dir, "term_list_versions")
     vt = mod.version_terms(versions)
-    readable = versions.where(F.col("readable")).select("version").distinct()
-    pairs = (
-        readable.alias("t")
-        .join(readable.alias("f"), F.col("f.version") < F.col("t.version"))
-        .groupBy(F.col("t.version").alias("to_version"))
-        .agg(F.max("f.version").alias("from_version"))
-    )
+    readable = sorted(r.version for r in versions.where(F.col("readable")).select("version").distinct().collect())
+    pairs = list(zip(readable, readable[1:]))
+    schema = "from_version int, to_version int, newly_dropped long, newly_kept long, dropped long"
+    if not pairs:
+        return spark.createDataFrame([], schema)
     records = raw_catalog_records(spark, data_dir, ["partition", "offset", "value"])
-    dropped = mod.term_matches(records, vt).select("partition", "offset", "version").distinct()
-    by_to = dropped.join(F.broadcast(pairs), dropped["version"] == pairs["to_version"])
-    by_from = dropped.join(F.broadcast(pairs), dropped["version"] == pairs["from_version"])
-    newly_dropped = (
-        by_to.alias("a")
-        .join(
-            dropped.alias("d"),
-            (F.col("a.partition") == F.col("d.partition"))
-            & (F.col("a.offset") == F.col("d.offset"))
-            & (F.col("d.version") == F.col("a.from_version")),
-            "left_anti",
-        )
-        .groupBy("to_version")
-        .agg(F.count(F.lit(1)).alias("newly_dropped"))
-    )
-    newly_kept = (
-        by_from.alias("a")
-        .join(
-            dropped.alias("d"),
-            (F.col("a.partition") == F.col("d.partition"))
-            & (F.col("a.offset") == F.col("d.offset"))
-            & (F.col("d.version") == F.col("a.to_version")),
-            "left_anti",
-        )
-        .groupBy("to_version")
-        .agg(F.count(F.lit(1)).alias("newly_kept"))
+    dropped = mod.term_matches(records, vt).groupBy("partition", "offset").agg(F.collect_set("version").alias("vs"))
+    edits = F.array(*[F.struct(F.lit(a).alias("f"), F.lit(b).alias("t")) for a, b in pairs])
+    per_edit = dropped.select("vs", F.explode(edits).alias("e"))
+    in_to = F.array_contains("vs", F.col("e.t"))
+    in_from = F.array_contains("vs", F.col("e.f"))
+    counted = per_edit.groupBy(F.col("e.t").alias("to_version")).agg(
+        F.sum((in_to & ~in_from).cast("long")).alias("newly_dropped"),
+        F.sum((in_from & ~in_to).cast("long")).alias("newly_kept"),
+        F.sum(in_to.cast("long")).alias("dropped"),
     )
-    n_dropped = by_to.groupBy("to_version").agg(F.count(F.lit(1)).alias("dropped"))
-    return (
-        pairs.join(newly_dropped, "to_version", "left")
-        .join(newly_kept, "to_version", "left")
-        .join(n_dropped, "to_version", "left")
-        .select(
-            "from_version",
-            "to_version",
-            F.coalesce("newly_dropped", F.lit(0)).alias("newly_dropped"),
-            F.coalesce("newly_kept", F.lit(0)).alias("newly_kept"),
-            F.coalesce("dropped", F.lit(0)).alias("dropped"),
-        )
+    all_pairs = spark.createDataFrame(pairs, "from_version int, to_version int")
+    return all_pairs.join(counted, "to_version", "left").select(
+        "from_version",
+        "to_version",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("newly_dropped", "newly_kept", "dropped")],
     )
 
 

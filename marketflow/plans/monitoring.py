@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
 from marketflow.operators import monitoring as mon
+from marketflow.operators.sequences import with_neighbors, with_running_max
 from marketflow.sources.tables import read_table
+from marketflow.workspace import work_root
 
 
 def _inputs(spark: SparkSession, data_dir: str):
+    work_root(spark)  # checkpoint folder for the small intermediate tables
     log = read_table(spark, data_dir, "scrape_log").select("instance", "ts", "ok")
     targets = read_table(spark, data_dir, "scrape_targets")
     first, last = mon.tick_range(log)
@@ -119,7 +120,8 @@ def event_health_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.groupBy("instance", "t").agg(F.min("up").alias("up"))
 
 
-def sample_episodes(samples: DataFrame, hold: int = 60, stale_after: int = 300) -> DataFrame:
+def sample_episodes(samples: DataFrame, hold: int = 60, stale_after: int = 300,
+                    bucket_seconds: int = 86400) -> DataFrame:
     """Alert episodes over irregular samples ``(instance, t, up)`` (t in seconds).
 
     A run is a maximal stretch of consecutive down samples with no gap over
@@ -127,20 +129,20 @@ def sample_episodes(samples: DataFrame, hold: int = 60, stale_after: int = 300)
     after its start.  It resolves at the next sample when that is up and
     within ``stale_after``, at the last down time + ``stale_after`` when the
     series goes silent longer, and stays open when no sample follows.
+
+    Neighbours and run starts are found in time buckets per instance
+    (``operators.sequences``), so a series with most of the samples is still
+    spread over many tasks; runs are then plain grouped aggregates.
     """
-    w = Window.partitionBy("instance").orderBy("t")
-    s = samples.select(
-        "instance", "t", "up",
-        F.lag("t").over(w).alias("prev_t"), F.lag("up").over(w).alias("prev_up"),
-        F.lead("t").over(w).alias("next_t"), F.lead("up").over(w).alias("next_up"),
-    )
-    down = s.where(F.col("up") == 0)
+    bucket = F.floor(F.col("t") / bucket_seconds)
+    n = with_neighbors(samples, ["instance"], ["t"], bucket, ["t", "up"])
+    down = n.where(F.col("up") == 0)
     starts = F.col("prev_t").isNull() | (F.col("prev_up") == 1) | (F.col("t") - F.col("prev_t") > stale_after)
-    wd = Window.partitionBy("instance").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    runs = down.withColumn("run", F.sum(starts.cast("int")).over(wd))
-    runs = runs.withColumn("active", F.min("t").over(Window.partitionBy("instance", "run")))
-    g = runs.groupBy("instance", "run").agg(
-        F.min("t").alias("active"),
+    down = down.withColumn("_start_t", F.when(starts, F.col("t")))
+    # Down samples are contiguous within a run, so a sample's run began at
+    # the latest run start up to it among the down samples.
+    runs = with_running_max(down, ["instance"], ["t"], bucket, "_start_t", "active")
+    g = runs.groupBy("instance", "active").agg(
         F.min(F.when(F.col("t") - F.col("active") >= hold, F.col("t"))).alias("fired"),
         F.max("t").alias("last_down"),
         F.max_by("next_t", "t").alias("next_t"),

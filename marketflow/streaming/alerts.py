@@ -86,7 +86,7 @@ def start_episode_stream(spark: SparkSession, data_dir: str, control_dir: str, t
         "instance", "ts", "ok", F.lit(None).cast("bigint").alias("close_idx")
     )
     control = spark.readStream.schema(CONTROL_SCHEMA).parquet(control_dir)
-    rows = log.unionByName(control).join(F.broadcast(brokers), "instance", "left_semi")
+    rows = log.unionByName(control).join(brokers, "instance", "left_semi")
     rows = rows.withWatermark("ts", lateness).select(
         "instance", "ts", "ok", "close_idx", mon.tick_index(F.col("ts")).alias("idx")
     )

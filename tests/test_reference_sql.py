@@ -12,6 +12,7 @@ CASES = [
     (catalog.catalog_line_validation, catalog.CATALOG_LINE_VALIDATION_SQL),
     (catalog.resent_products, catalog.RESENT_PRODUCTS_SQL),
     (catalog.document_index, catalog.DOCUMENT_INDEX_SQL),
+    (catalog.product_price_history, catalog.PRODUCT_PRICE_HISTORY_SQL),
     (moderation.catalog_moderation, moderation.CATALOG_MODERATION_SQL),
     (moderation.banned_terms, moderation.BANNED_TERMS_SQL),
     (moderation.term_hit_counts, moderation.TERM_HIT_COUNTS_SQL),
