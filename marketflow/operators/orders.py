@@ -69,8 +69,14 @@ def encode_stats(totals: DataFrame) -> DataFrame:
 def quarantine_reasons(records: DataFrame) -> DataFrame:
     """Adds ``reason``, the first check an order record fails, null when it
     decodes cleanly: null_value, not_json, no_product, bad_quantity,
-    bad_timestamp.  ``records`` holds ``value`` and position columns."""
-    checked = with_object(with_order_fields(records))
+    bad_timestamp.  ``records`` holds ``value`` and any envelope columns,
+    which are returned unchanged."""
+    decoded_names = ("productId", "quantity", "timestamp")
+    kept = records
+    for c in decoded_names:
+        if c in records.columns:
+            kept = kept.withColumnRenamed(c, f"_record_{c}")
+    checked = with_object(with_order_fields(kept))
     reason = (
         F.when(F.col("value").isNull(), "null_value")
         .when(F.col("_obj").isNull(), "not_json")
@@ -78,7 +84,8 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
         .when(F.col("quantity").isNull(), "bad_quantity")
         .when(F.col("timestamp").isNull(), "bad_timestamp")
     )
-    return checked.select(*records.columns, reason.alias("reason"))
+    original = [F.col(f"_record_{c}").alias(c) if c in decoded_names else F.col(c) for c in records.columns]
+    return checked.select(*original, reason.alias("reason"))
 
 
 def top_products(totals: DataFrame, k: int = 10) -> DataFrame:

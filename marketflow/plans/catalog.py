@@ -61,17 +61,26 @@ def resent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.where(F.col("records") >= 2)
 
 
-def current_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current catalog keyed by product id: the latest products record wins."""
-    recs = product_records(spark, data_dir, ["products"]).where(F.col("id").isNotNull())
+def current_catalog_rows(records: DataFrame) -> DataFrame:
+    """Candidate catalog rows of products records: id, fields, price rounded
+    half away from zero to decimal(12,2) (null when not a number or too
+    large), updated_at and the record position."""
+    recs = docs.product_fields(records).where(F.col("id").isNotNull())
     price = F.when(
         F.abs(F.col("_price")) < F.lit(10**10), F.round(F.col("_price"), 2).cast("decimal(12,2)")
     )
-    slim = recs.select(
+    return recs.select(
         "id", "name", "category", "description", price.alias("price"),
         F.col("timestamp").alias("updated_at"), "partition", "offset",
     )
-    latest = docs.latest_by_key(slim, "id", [F.col("updated_at"), F.col("partition"), F.col("offset")])
+
+
+def current_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current catalog keyed by product id: the latest products record wins."""
+    rows = distinct_positions(topic_rows(spark, data_dir, ["products"]))
+    latest = docs.latest_by_key(
+        current_catalog_rows(rows), "id", [F.col("updated_at"), F.col("partition"), F.col("offset")]
+    )
     return latest.select("id", "name", "category", "price", "description", "updated_at")
 
 

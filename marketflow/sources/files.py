@@ -18,7 +18,9 @@ def ingest_lines(spark: SparkSession, path: str) -> DataFrame:
     numbers follow file order without sending the file through one task: each
     input split counts its lines, a prefix sum over the (few) split counts
     gives each split's first number, and rows add their index within the split.
-    A missing or unreadable file fails the job.
+    A missing or unreadable file fails the job.  The text reader drops a
+    byte order mark at the start of a file; it is put back on line 1 so the
+    record holds the line exactly as stored.
     """
     raw = spark.read.option("lineSep", "\n").option("wholetext", "false").text(path)
     ids = raw.select("value", F.monotonically_increasing_id().alias("_id"))
@@ -30,8 +32,27 @@ def ingest_lines(spark: SparkSession, path: str) -> DataFrame:
     counts = ids.groupBy("_split").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_split", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
+    line_no = (F.col("_start") + F.col("_row") + 1).cast("long")
+    value = F.col("value")
+    if _starts_with_bom(spark, path):
+        value = F.when(line_no == 1, F.concat(F.lit("\ufeff"), value)).otherwise(value)
     return ids.join(F.broadcast(starts), "_split").select(
-        (F.col("_start") + F.col("_row") + 1).cast("long").alias("line_no"),
+        line_no.alias("line_no"),
         F.lit(None).cast("string").alias("key"),
-        "value",
+        value.alias("value"),
     )
+
+
+def _starts_with_bom(spark: SparkSession, path: str) -> bool:
+    """Whether a single file begins with the UTF-8 byte order mark (reads 3 bytes)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p) or not fs.getFileStatus(p).isFile():
+        return False
+    stream = fs.open(p)
+    try:
+        head = [stream.read() for _ in range(3)]
+    finally:
+        stream.close()
+    return head == [0xEF, 0xBB, 0xBF]
