@@ -62,37 +62,31 @@ def postings(docs: DataFrame, id_col: str, text_col: str, pattern: str = WORD_PA
     )
 
 
-def term_frequencies(docs: DataFrame, id_col: str, text_col: str, pattern: str) -> DataFrame:
-    """``(doc_id, term, tf)`` for long texts: words are exploded and counted
-    with a partial (map-side) count, hashed on (doc_id, term)."""
-    w = with_words(docs, text_col, pattern).select(F.col(id_col).alias("doc_id"), F.explode("words").alias("term"))
-    return w.groupBy("doc_id", "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
-
-
-def corpus_stats(doc_lengths: DataFrame) -> tuple[int, float]:
+def corpus_stats(doc_words: DataFrame) -> tuple[int, float]:
     """(N, avgdl) over documents with at least one word; one aggregate row."""
-    row = doc_lengths.where(F.col("doc_len") > 0).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("doc_len").alias("avgdl")
-    ).first()
+    n = F.size("words")
+    row = doc_words.where(n > 0).agg(F.count(F.lit(1)).alias("n"), F.avg(n).alias("avgdl")).first()
     return int(row["n"]), float(row["avgdl"] or 0.0)
 
 
-def bm25_scores(query_words: DataFrame, tf: DataFrame, doc_len: DataFrame, n_docs: int, avgdl: float) -> DataFrame:
+def bm25_scores(query_words: DataFrame, doc_words: DataFrame, n_docs: int, avgdl: float) -> DataFrame:
     """``(query_id, doc_id, score)`` for documents holding at least one query word.
 
-    ``query_words`` is ``(query_id, term)`` with distinct words per query,
-    ``tf`` is ``(doc_id, term, tf)`` and ``doc_len`` is ``(doc_id, doc_len)``.
+    ``query_words`` is ``(query_id, term)`` with distinct words per query and
+    ``doc_words`` is ``(doc_id, words)``.  Word occurrences are cut down to the
+    query vocabulary before they are counted, so only matching words are
+    shuffled; document frequencies are partial counts per word.
     """
     wanted = query_words.select("term").distinct()
-    hits = tf.join(wanted, "term", "left_semi")
+    occurrences = doc_words.select(
+        "doc_id", F.size("words").alias("doc_len"), F.explode("words").alias("term")
+    ).join(wanted, "term", "left_semi")
+    hits = occurrences.groupBy("doc_id", "term", "doc_len").agg(F.count(F.lit(1)).alias("tf"))
     df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + K1 * (1 - B + B * F.col("doc_len") / F.lit(avgdl))
-    scored = (
-        query_words.join(hits, "term")
-        .join(df, "term")
-        .join(doc_len, "doc_id")
-        .select("query_id", "doc_id", (idf * F.col("tf") * (K1 + 1) / norm).alias("s"))
+    scored = query_words.join(hits, "term").join(df, "term").select(
+        "query_id", "doc_id", (idf * F.col("tf") * (K1 + 1) / norm).alias("s")
     )
     return scored.groupBy("query_id", "doc_id").agg(F.sum("s").alias("score"))
 

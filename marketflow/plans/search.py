@@ -57,13 +57,10 @@ def _text_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def name_search_commands(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best product documents per search command by BM25 on names."""
-    docs = name_documents(spark, data_dir)
-    post = s.postings(docs, "doc_id", "name")
-    lengths = post.select("doc_id", "doc_len").distinct()
-    n, avgdl = s.corpus_stats(lengths)
+    doc_words = s.with_words(name_documents(spark, data_dir), "name").select("doc_id", "words")
+    n, avgdl = s.corpus_stats(doc_words)
     texts, words = _text_words(spark, data_dir)
-    scores = s.bm25_scores(words.withColumnRenamed("text", "query_id"), post.select("doc_id", "term", "tf"),
-                           lengths, n, avgdl)
+    scores = s.bm25_scores(words.withColumnRenamed("text", "query_id"), doc_words, n, avgdl)
     best = s.top_k(scores, k).withColumnRenamed("query_id", "text")
     return texts.join(best, "text").select("command_id", "rank", "doc_id", "score")
 
@@ -162,10 +159,9 @@ def documents_bm25_top10(spark: SparkSession, data_dir: str, queries: Sequence[s
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     q = spark.createDataFrame([(i, t) for i, t in enumerate(queries)], "query_id int, text string")
     qwords = s.query_word_table(q, "query_id", "text", SIMPLE_WORD_PATTERN)
-    lengths = docs.select("doc_id", F.size(tokens(F.col("text"), SIMPLE_WORD_PATTERN)).alias("doc_len"))
-    n, avgdl = s.corpus_stats(lengths)
-    tf = s.term_frequencies(docs, "doc_id", "text", SIMPLE_WORD_PATTERN)
-    scores = s.bm25_scores(qwords, tf, lengths, n, avgdl)
+    doc_words = s.with_words(docs, "text", SIMPLE_WORD_PATTERN).select("doc_id", "words")
+    n, avgdl = s.corpus_stats(doc_words)
+    scores = s.bm25_scores(qwords, doc_words, n, avgdl)
     return s.top_k(scores, k).select("query_id", "rank", "doc_id", "score")
 
 
