@@ -43,17 +43,26 @@ def _as_array_text(value: Column) -> Column:
     return F.concat(F.lit("["), value, F.lit("]"))
 
 
+def _computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Adds ``name`` = ``expr`` as the output of a one-row generator.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expression, so a filter on fields read from a parsed value would re-run
+    the parser once per reference.  Filters are never pushed below a
+    generator's output, so the parser runs exactly once per row.
+    """
+    return df.select("*", F.inline_outer(F.array(F.struct(expr.alias(name)))))
+
+
 def with_order_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``productId``, ``quantity`` and ``timestamp`` decoded from an order value.
 
     Null, empty or invalid values (including arrays, scalars and text after
     the object) give nulls; field names match case-sensitively.  The value is
-    parsed once, in its own projection, and the fields are read from that
-    result: referencing the parser expression from several conditional
-    branches would parse the text once per branch.
+    parsed once per row (see ``_computed_once``).
     """
     parsed = F.from_json(_as_array_text(F.col(value_col)), f"array<struct<{ORDER_SCHEMA}>>", STRICT_JSON_OPTIONS)
-    step = df.withColumn("_order_array", parsed)
+    step = _computed_once(df, parsed, "_order_array")
     one = F.when(F.size("_order_array") == 1, F.element_at("_order_array", 1))
     return step.select(
         *[c for c in df.columns],
@@ -65,15 +74,15 @@ def with_order_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
 
 def with_object(df: DataFrame, value_col: str = "value", out: str = "_obj") -> DataFrame:
     """Adds ``out``: the value as a VARIANT when it is exactly one valid JSON
-    object, else null.  The text is parsed once; read fields from ``out`` with
-    :func:`string_field` and :func:`number_field`."""
-    step = df.withColumn("_wrapped", F.try_parse_json(_as_array_text(F.col(value_col))))
+    object, else null.  The text is parsed once per row; read fields from
+    ``out`` with :func:`string_field` and :func:`number_field`."""
+    step = _computed_once(df, F.try_parse_json(_as_array_text(F.col(value_col))), "_wrapped")
     single = F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
     obj = F.when(
         F.col(value_col).rlike(_OBJECT_START) & F.col("_wrapped").isNotNull() & single,
         F.variant_get(F.col("_wrapped"), "$[0]", "variant"),
     )
-    return step.withColumn(out, obj).drop("_wrapped")
+    return _computed_once(step, obj, out).drop("_wrapped")
 
 
 def with_string_fields(df: DataFrame, fields: dict[str, str], value_col: str = "value") -> DataFrame:

@@ -62,25 +62,38 @@ def postings(docs: DataFrame, id_col: str, text_col: str, pattern: str = WORD_PA
     )
 
 
-def corpus_stats(doc_words: DataFrame) -> tuple[int, float]:
-    """(N, avgdl) over documents with at least one word; one aggregate row."""
-    n = F.size("words")
-    row = doc_words.where(n > 0).agg(F.count(F.lit(1)).alias("n"), F.avg(n).alias("avgdl")).first()
+def corpus_stats(doc_terms: DataFrame) -> tuple[int, float]:
+    """(N, avgdl) over documents with at least one word; one aggregate row.
+    ``doc_terms`` has ``doc_len``, the document's word count."""
+    n = F.col("doc_len")
+    row = doc_terms.where(n > 0).agg(F.count(F.lit(1)).alias("n"), F.avg(n).alias("avgdl")).first()
     return int(row["n"]), float(row["avgdl"] or 0.0)
 
 
-def bm25_scores(query_words: DataFrame, doc_words: DataFrame, n_docs: int, avgdl: float) -> DataFrame:
+def doc_terms(doc_words: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:
+    """``(doc_id, doc_len, words)`` from ``(doc_id, words)``.  With a (small,
+    parameter-sized) ``vocabulary`` only its words are kept in ``words``,
+    while ``doc_len`` still counts every word."""
+    words = F.col("words")
+    if vocabulary is not None:
+        vocab = F.array(*[F.lit(w) for w in sorted(set(vocabulary))]).cast("array<string>")
+        words = F.filter(words, lambda w: F.array_contains(vocab, w))
+    return doc_words.select("doc_id", F.size("words").alias("doc_len"), words.alias("words"))
+
+
+def bm25_scores(query_words: DataFrame, terms: DataFrame, n_docs: int, avgdl: float) -> DataFrame:
     """``(query_id, doc_id, score)`` for documents holding at least one query word.
 
     ``query_words`` is ``(query_id, term)`` with distinct words per query and
-    ``doc_words`` is ``(doc_id, words)``.  Word occurrences are cut down to the
-    query vocabulary before they are counted, so only matching words are
-    shuffled; document frequencies are partial counts per word.
+    ``terms`` is ``(doc_id, doc_len, words)`` (see ``doc_terms``).  Word
+    occurrences are cut down to the query vocabulary before they are counted,
+    so only matching words are shuffled; document frequencies are partial
+    counts per word.
     """
     wanted = query_words.select("term").distinct()
-    occurrences = doc_words.select(
-        "doc_id", F.size("words").alias("doc_len"), F.explode("words").alias("term")
-    ).join(wanted, "term", "left_semi")
+    occurrences = terms.select("doc_id", "doc_len", F.explode("words").alias("term")).join(
+        wanted, "term", "left_semi"
+    )
     hits = occurrences.groupBy("doc_id", "term", "doc_len").agg(F.count(F.lit(1)).alias("tf"))
     df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.json import with_string_fields
 from marketflow.operators import orders as ops
-from marketflow.sources.tables import read_table
+from marketflow.sources.tables import read_table, spread_for_cpu
 from marketflow.sources.topics import distinct_positions, topic_rows
 
 # Valid event-time range for hourly windows: [2000-01-01, 2100-01-01) UTC.
@@ -24,7 +24,7 @@ def decoded_orders(spark: SparkSession, data_dir: str, keep=("partition", "offse
     instead of the JSON text.
     """
     cols = sorted(set(keep) | {"partition", "offset", "value"})
-    rows = topic_rows(spark, data_dir, ["orders"], cols)
+    rows = spread_for_cpu(topic_rows(spark, data_dir, ["orders"], cols), "partition", "offset")
     if "timestamp" in keep:
         rows = rows.withColumnRenamed("timestamp", "arrival")
     kept = ["arrival" if c == "timestamp" else c for c in keep]

@@ -12,8 +12,9 @@ from marketflow.functions.text import SIMPLE_WORD_PATTERN, WORD_PATTERN, tokens
 from marketflow.operators import commands as cmd
 from marketflow.operators import moderation as mod
 from marketflow.operators import search as s
-from marketflow.sources.tables import read_table
+from marketflow.sources.tables import read_table, spread_for_cpu
 from marketflow.sources.topics import distinct_positions, doc_id, topic_rows
+from marketflow.workspace import work_root
 
 
 def name_documents(spark: SparkSession, data_dir: str, topic: str = "products",
@@ -57,10 +58,10 @@ def _text_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def name_search_commands(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best product documents per search command by BM25 on names."""
-    doc_words = s.with_words(name_documents(spark, data_dir), "name").select("doc_id", "words")
-    n, avgdl = s.corpus_stats(doc_words)
+    terms = s.doc_terms(s.with_words(name_documents(spark, data_dir), "name").select("doc_id", "words"))
+    n, avgdl = s.corpus_stats(terms)
     texts, words = _text_words(spark, data_dir)
-    scores = s.bm25_scores(words.withColumnRenamed("text", "query_id"), doc_words, n, avgdl)
+    scores = s.bm25_scores(words.withColumnRenamed("text", "query_id"), terms, n, avgdl)
     best = s.top_k(scores, k).withColumnRenamed("query_id", "text")
     return texts.join(best, "text").select("command_id", "rank", "doc_id", "score")
 
@@ -156,12 +157,17 @@ def _split_words(spark: SparkSession, text: str, pattern: str) -> list[str]:
 def documents_bm25_top10(spark: SparkSession, data_dir: str, queries: Sequence[str] = ("que",),
                          k: int = 10) -> DataFrame:
     """BM25 top-k over the shared document table for a list of word queries."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = spread_for_cpu(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     q = spark.createDataFrame([(i, t) for i, t in enumerate(queries)], "query_id int, text string")
     qwords = s.query_word_table(q, "query_id", "text", SIMPLE_WORD_PATTERN)
-    doc_words = s.with_words(docs, "text", SIMPLE_WORD_PATTERN).select("doc_id", "words")
-    n, avgdl = s.corpus_stats(doc_words)
-    scores = s.bm25_scores(qwords, doc_words, n, avgdl)
+    vocabulary = sorted({w for t in queries for w in _split_words(spark, t, SIMPLE_WORD_PATTERN)})
+    # One tokenizing pass: each document's length and its query-word
+    # occurrences are saved (small), then counted and scored from there.
+    work_root(spark)
+    words = s.with_words(docs, "text", SIMPLE_WORD_PATTERN).select("doc_id", "words")
+    terms = s.doc_terms(words, vocabulary).checkpoint()
+    n, avgdl = s.corpus_stats(terms)
+    scores = s.bm25_scores(qwords, terms, n, avgdl)
     return s.top_k(scores, k).select("query_id", "rank", "doc_id", "score")
 
 

@@ -35,3 +35,18 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(glob)
+
+
+def spread_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over every core before CPU-heavy row work (JSON parsing,
+    tokenizing) when the scan yields fewer input splits than cores.
+
+    A large input already arrives in many splits and is returned unchanged;
+    a few large files would otherwise parse on a few cores.  With ``keys`` the
+    rows are hashed on them, so a later aggregate on a superset of the keys
+    (such as deduplicating record positions) needs no further shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -112,9 +112,9 @@ def test_bm25_matches_the_formula(spark):
     df = spark.createDataFrame(data, "doc_id string, name string")
     q = spark.createDataFrame([(0, "red lamp"), (1, "ЁЛКА"), (2, "nothing")], "query_id int, text string")
     qw = s.query_word_table(q, "query_id", "text")
-    doc_words = s.with_words(df, "name").select("doc_id", "words")
-    n, avgdl = s.corpus_stats(doc_words)
-    got = {(r.query_id, r.doc_id): r.score for r in s.bm25_scores(qw, doc_words, n, avgdl).collect()}
+    terms = s.doc_terms(s.with_words(df, "name").select("doc_id", "words"))
+    n, avgdl = s.corpus_stats(terms)
+    got = {(r.query_id, r.doc_id): r.score for r in s.bm25_scores(qw, terms, n, avgdl).collect()}
     words = {d: py_words(t) for d, t in data if py_words(t)}
     N = len(words)
     avg = sum(len(w) for w in words.values()) / N
