@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.operators.sequences import with_neighbors
+from marketflow.operators.sequences import with_neighbors, with_running_max
 
 TICK_SECONDS = 15
 HOLD_TICKS = 5  # a minute of down ticks, the fifth fires
@@ -243,3 +243,82 @@ def notifications(changes: DataFrame, until_seconds: int, repeat_seconds: int =
         F.lit(True).alias("is_repeat"),
     )
     return base.unionByName(repeats)
+
+
+def sample_episodes(samples: DataFrame, hold: int = 60, stale_after: int = 300,
+                    bucket_seconds: int = 86400) -> DataFrame:
+    """Alert episodes over irregular samples ``(instance, t, up)`` (t in seconds).
+
+    A run is a maximal stretch of consecutive down samples with no gap over
+    ``stale_after``; it fires at its first sample at least ``hold`` seconds
+    after its start.  It resolves at the next sample when that is up and
+    within ``stale_after``, at the last down time + ``stale_after`` when the
+    series goes silent longer, and stays open when no sample follows.
+
+    Neighbours and run starts are found in time buckets per instance
+    (``operators.sequences``), so a series with most of the samples is still
+    spread over many tasks; runs are then plain grouped aggregates.
+    """
+    bucket = F.floor(F.col("t") / bucket_seconds)
+    n = with_neighbors(samples, ["instance"], ["t"], bucket, ["t", "up"])
+    down = n.where(F.col("up") == 0)
+    starts = F.col("prev_t").isNull() | (F.col("prev_up") == 1) | (F.col("t") - F.col("prev_t") > stale_after)
+    down = down.withColumn("_start_t", F.when(starts, F.col("t")))
+    # Down samples are contiguous within a run, so a sample's run began at
+    # the latest run start up to it among the down samples.
+    runs = with_running_max(down, ["instance"], ["t"], bucket, "_start_t", "active")
+    g = runs.groupBy("instance", "active").agg(
+        F.min(F.when(F.col("t") - F.col("active") >= hold, F.col("t"))).alias("fired"),
+        F.max("t").alias("last_down"),
+        F.max_by("next_t", "t").alias("next_t"),
+        F.max_by("next_up", "t").alias("next_up"),
+    )
+    resolved = (
+        F.when(F.col("next_t").isNull(), F.lit(None))
+        .when(F.col("next_t") - F.col("last_down") > stale_after, F.col("last_down") + stale_after)
+        .when(F.col("next_up") == 1, F.col("next_t"))
+    )
+    return g.where(F.col("fired").isNotNull()).select(
+        "instance",
+        F.timestamp_seconds("active").alias("active_at"),
+        F.timestamp_seconds("fired").alias("fired_at"),
+        F.timestamp_seconds(resolved).alias("resolved_at"),
+    )
+
+
+def alert_episodes(samples: DataFrame, metric: str, match: dict[str, str], firing_value: float,
+                   name: str, labels: dict[str, str], annotations: dict[str, str],
+                   hold: int = 60, stale_after: int = 300) -> DataFrame:
+    """Alert episodes of a threshold rule over labelled metric samples.
+
+    ``samples`` is ``(metric, labels map<string,string>, ts, value)``.  The
+    rule selects samples of ``metric`` whose labels include every ``match``
+    pair, and a sample is failing when ``value == firing_value``.  Each label
+    set is its own series; an episode fires once failing samples have held
+    for ``hold`` seconds, resolves on the first passing sample, or at the last
+    failing sample + ``stale_after`` when the series goes silent.  Output:
+    ``(alertname, labels, annotations, active_at, fired_at, resolved_at)``,
+    with the rule's labels added to the series labels.
+    """
+    chosen = samples.where(F.col("metric") == metric)
+    for k, v in match.items():
+        chosen = chosen.where(F.try_element_at(F.col("labels"), F.lit(k)) == F.lit(v))
+    # Maps cannot be grouped on; the sorted entries identify a series.
+    series = F.to_json(F.array_sort(F.map_entries("labels")))
+    s = chosen.select(
+        series.alias("instance"),
+        F.unix_seconds("ts").alias("t"),
+        F.when(F.col("value") == F.lit(firing_value), 0).otherwise(1).alias("up"),
+    ).groupBy("instance", "t").agg(F.min("up").alias("up"))
+    eps = sample_episodes(s, hold=hold, stale_after=stale_after)
+    keys = chosen.select(series.alias("instance"), "labels").dropDuplicates(["instance"])
+    rule_labels = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv]) if labels else F.create_map().cast("map<string,string>")
+    notes = F.create_map(*[F.lit(x) for kv in annotations.items() for x in kv]) if annotations else F.create_map().cast("map<string,string>")
+    return eps.join(keys, "instance").select(
+        F.lit(name).alias("alertname"),
+        F.map_concat("labels", rule_labels).alias("labels"),
+        notes.alias("annotations"),
+        "active_at",
+        "fired_at",
+        "resolved_at",
+    )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from marketflow.operators import monitoring as mon
-from marketflow.operators.sequences import with_neighbors, with_running_max
 from marketflow.sources.tables import read_table
 from marketflow.workspace import work_root
 
@@ -120,50 +120,9 @@ def event_health_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.groupBy("instance", "t").agg(F.min("up").alias("up"))
 
 
-def sample_episodes(samples: DataFrame, hold: int = 60, stale_after: int = 300,
-                    bucket_seconds: int = 86400) -> DataFrame:
-    """Alert episodes over irregular samples ``(instance, t, up)`` (t in seconds).
-
-    A run is a maximal stretch of consecutive down samples with no gap over
-    ``stale_after``; it fires at its first sample at least ``hold`` seconds
-    after its start.  It resolves at the next sample when that is up and
-    within ``stale_after``, at the last down time + ``stale_after`` when the
-    series goes silent longer, and stays open when no sample follows.
-
-    Neighbours and run starts are found in time buckets per instance
-    (``operators.sequences``), so a series with most of the samples is still
-    spread over many tasks; runs are then plain grouped aggregates.
-    """
-    bucket = F.floor(F.col("t") / bucket_seconds)
-    n = with_neighbors(samples, ["instance"], ["t"], bucket, ["t", "up"])
-    down = n.where(F.col("up") == 0)
-    starts = F.col("prev_t").isNull() | (F.col("prev_up") == 1) | (F.col("t") - F.col("prev_t") > stale_after)
-    down = down.withColumn("_start_t", F.when(starts, F.col("t")))
-    # Down samples are contiguous within a run, so a sample's run began at
-    # the latest run start up to it among the down samples.
-    runs = with_running_max(down, ["instance"], ["t"], bucket, "_start_t", "active")
-    g = runs.groupBy("instance", "active").agg(
-        F.min(F.when(F.col("t") - F.col("active") >= hold, F.col("t"))).alias("fired"),
-        F.max("t").alias("last_down"),
-        F.max_by("next_t", "t").alias("next_t"),
-        F.max_by("next_up", "t").alias("next_up"),
-    )
-    resolved = (
-        F.when(F.col("next_t").isNull(), F.lit(None))
-        .when(F.col("next_t") - F.col("last_down") > stale_after, F.col("last_down") + stale_after)
-        .when(F.col("next_up") == 1, F.col("next_t"))
-    )
-    return g.where(F.col("fired").isNotNull()).select(
-        "instance",
-        F.timestamp_seconds("active").alias("active_at"),
-        F.timestamp_seconds("fired").alias("fired_at"),
-        F.timestamp_seconds(resolved).alias("resolved_at"),
-    )
-
-
 def event_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instance-down rule on stand-in health samples built from events."""
-    return sample_episodes(event_health_samples(spark, data_dir))
+    return mon.sample_episodes(event_health_samples(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------

@@ -148,3 +148,17 @@ def test_tick_summary_adds_up(spark, test_data_dir):
     df = jobs.target_tick_summary(spark, f"{test_data_dir}/sf0.01")
     bad = df.where(F.col("ok_ticks") + F.col("failed_ticks") + F.col("missed_ticks") != F.col("ticks")).count()
     assert bad == 0
+
+
+def test_generic_rule_over_labelled_samples(spark):
+    rows = []
+    for t in range(0, 315, 15):
+        rows.append(("up", {"job": "kafka_brokers", "instance": "b1"}, at(t), 0.0 if 30 <= t <= 120 else 1.0))
+        rows.append(("up", {"job": "zookeeper", "instance": "z1"}, at(t), 0.0))
+        rows.append(("up", {"instance": "b2", "job": "kafka_brokers"}, at(t), 0.0 if t >= 240 else 1.0))
+    samples = spark.createDataFrame(rows, "metric string, labels map<string,string>, ts timestamp, value double")
+    eps = mon.alert_episodes(samples, "up", {"job": "kafka_brokers"}, 0.0, "KafkaBrokerDown",
+                             {"severity": "critical"}, {"summary": "broker down"})
+    got = sorted((r.labels["instance"], r.labels["severity"], r.annotations["summary"],
+                  secs(r.active_at), secs(r.fired_at), secs(r.resolved_at)) for r in eps.collect())
+    assert got == [("b1", "critical", "broker down", 30, 90, 135), ("b2", "critical", "broker down", 240, 300, None)]
