@@ -13,21 +13,31 @@ from marketflow.workspace import new_work_dir
 
 
 def start_mirror(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
-                 topics=MIRRORED_TOPICS, once: bool = False, interval: str = "10 seconds"):
-    """Copy the allowed topics to ``target``, one folder per topic name.
-
-    The file sink commits each batch in its own log, so a restart neither
-    loses nor repeats records; redelivered positions are dropped with
-    streaming deduplication.
+                 topics=MIRRORED_TOPICS, once: bool = False, interval: str = "10 seconds",
+                 fmt: str = "parquet", options: dict | None = None):
+    """Copy the allowed topics to ``target``, each record to the topic of the same name.
+
+    With the Parquet sink each topic is a ``topic=<name>`` folder and the sink
+    commits every batch in its own log, so a restart neither loses nor repeats
+    records.  With ``fmt="kafka"`` the ``topic`` column routes each record and
+    ``options`` configure the producer (delivery is then at least once, as
+    for any Kafka sink).  Redelivered positions are dropped with streaming
+    deduplication.
     """
     rows = stream_topic_rows(spark, data_dir, list(topics))
     rows = rows.dropDuplicates(["topic", "partition", "offset"])
+    trigger = trigger_options(once, interval)
+    if fmt == "kafka":
+        w = rows.select("topic", "key", "value").writeStream.format("kafka")
+        for k, v in (options or {}).items():
+            w = w.option(k, v)
+        return w.option("checkpointLocation", f"{checkpoint}/query").trigger(**trigger).start()
     return (
         rows.writeStream.format("parquet")
         .partitionBy("topic")
         .option("path", target)
         .option("checkpointLocation", f"{checkpoint}/query")
-        .trigger(**trigger_options(once, interval))
+        .trigger(**trigger)
         .start()
     )
 
