@@ -66,9 +66,8 @@ def current_catalog_rows(records: DataFrame) -> DataFrame:
     half away from zero to decimal(12,2) (null when not a number or too
     large), updated_at and the record position."""
     recs = docs.product_fields(records).where(F.col("id").isNotNull())
-    price = F.when(
-        F.abs(F.col("_price")) < F.lit(10**10), F.round(F.col("_price"), 2).cast("decimal(12,2)")
-    )
+    # Half away from zero; a value that does not fit 12 digits becomes null.
+    price = F.round(F.col("_price"), 2).try_cast("decimal(12,2)")
     return recs.select(
         "id", "name", "category", "description", price.alias("price"),
         F.col("timestamp").alias("updated_at"), "partition", "offset",
@@ -182,3 +181,41 @@ SELECT product_id, topic, "partition", "offset", "timestamp" AS changed_at,
   CAST(price AS DECIMAL(20, 6)) AS price, CAST(previous_price AS DECIMAL(20, 6)) AS previous_price
 FROM seq WHERE previous_price IS NULL OR price <> previous_price
 """
+
+CURRENT_CATALOG_MERGE_SQL = """
+WITH pos AS (SELECT DISTINCT "partition", "offset", value, "timestamp" FROM topic_records WHERE topic = 'products'),
+obj AS (
+  SELECT * FROM pos WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.id') = 'VARCHAR'
+),
+winner AS (
+  SELECT json_extract_string(value, '$.id') AS id,
+    arg_max(value, ("timestamp", "partition", "offset")) AS value, MAX("timestamp") AS updated_at
+  FROM obj GROUP BY 1
+)
+SELECT id,
+  CASE WHEN json_type(value, '$.name') = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name,
+  CASE WHEN json_type(value, '$.category') = 'VARCHAR' THEN json_extract_string(value, '$.category') END AS category,
+  CASE WHEN json_type(value, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN TRY_CAST(round(TRY_CAST(CAST(json_extract(value, '$.price') AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DECIMAL(12, 2)) END AS price,
+  CASE WHEN json_type(value, '$.description') = 'VARCHAR' THEN json_extract_string(value, '$.description') END AS description,
+  updated_at
+FROM winner
+"""
+
+FIELD_INVENTORY_SQL = """
+WITH pos AS (
+  SELECT DISTINCT topic, "partition", "offset", value FROM topic_records
+  WHERE topic IN ('products', 'orders') AND value IS NOT NULL
+),
+obj AS (SELECT topic, value FROM pos WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+fields AS (SELECT topic, value, unnest(json_keys(value)) AS field FROM obj),
+typed AS (
+  SELECT topic, field, json_type(value, '$."' || replace(field, '"', '\\"') || '"') AS t FROM fields
+)
+SELECT topic AS "index", field,
+  CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+         WHEN 'DOUBLE' THEN 'decimal' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' END AS type,
+  COUNT(*) AS docs
+FROM typed GROUP BY 1, 2, 3
+"""

@@ -9,6 +9,7 @@ from marketflow.functions.json import with_string_fields
 from marketflow.operators import moderation as mod
 from marketflow.operators import orders as order_ops
 from marketflow.sources.tables import read_table
+from marketflow.plans.orders import ORDER_RECORDS_SQL
 from marketflow.sources.topics import distinct_positions, topic_rows
 
 KEPT_COLUMNS = ["partition", "offset", "key", "value", "timestamp"]
@@ -233,3 +234,29 @@ WHERE NOT EXISTS (
     AND contains(lower(r.value), vt.term)
 )"""
 )
+
+BANNED_PRODUCTS_REPORT_SQL = (
+    "WITH " + VERSION_TERMS_SQL
+    + """, hits AS (
+  SELECT r."partition", r."offset", r.value, t.term FROM raw r JOIN terms t ON contains(lower(r.value), t.term)
+), grouped AS (
+  SELECT "partition", "offset", value, list_sort(list(DISTINCT term)) AS matched_terms FROM hits GROUP BY 1, 2, 3
+), ids AS (
+  SELECT "partition", "offset", json_extract_string(value, '$.id') AS product_id FROM grouped
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.id') = 'VARCHAR'
+)
+SELECT g."partition", g."offset", i.product_id, g.matched_terms
+FROM grouped g LEFT JOIN ids i USING ("partition", "offset")"""
+)
+
+ORDERS_FOR_BANNED_PRODUCTS_SQL = (
+    "WITH " + VERSION_TERMS_SQL + ", " + ORDER_RECORDS_SQL
+    + """, raw_ids AS (
+  SELECT "partition", "offset", value, json_extract_string(value, '$.id') AS id FROM raw
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.id') = 'VARCHAR'
+), judged AS (
+  SELECT id, EXISTS (SELECT 1 FROM terms t WHERE contains(lower(r.value), t.term)) AS dropped FROM raw_ids r
+), banned AS (SELECT id FROM judged GROUP BY id HAVING bool_and(dropped))
+SELECT productId, COUNT(*) AS orders, CAST(SUM(quantity) AS BIGINT) AS units
+FROM orders_decoded WHERE productId IN (SELECT id FROM banned) GROUP BY productId"""
+)

@@ -257,3 +257,10 @@ SELECT instance, to_timestamp(active) AS active_at, to_timestamp(fired) AS fired
        WHEN nu = 1 THEN to_timestamp(nt) END AS resolved_at
 FROM f WHERE fired IS NOT NULL
 """
+
+METRIC_LATEST_VALUES_SQL = (
+    "WITH s AS (" + JMX_RELABEL_SQL + """)
+SELECT metric, instance, clientId, arg_max(ts, (ts, value)) AS ts, arg_max(value, (ts, value)) AS value,
+  COUNT(DISTINCT ts) AS samples
+FROM s GROUP BY metric, instance, clientId"""
+)

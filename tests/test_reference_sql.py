@@ -13,6 +13,11 @@ CASES = [
     (catalog.resent_products, catalog.RESENT_PRODUCTS_SQL),
     (catalog.document_index, catalog.DOCUMENT_INDEX_SQL),
     (catalog.product_price_history, catalog.PRODUCT_PRICE_HISTORY_SQL),
+    (catalog.current_catalog_merge, catalog.CURRENT_CATALOG_MERGE_SQL),
+    (catalog.field_inventory, catalog.FIELD_INVENTORY_SQL),
+    (moderation.banned_products_report, moderation.BANNED_PRODUCTS_REPORT_SQL),
+    (moderation.orders_for_banned_products, moderation.ORDERS_FOR_BANNED_PRODUCTS_SQL),
+    (monitoring.metric_latest_values, monitoring.METRIC_LATEST_VALUES_SQL),
     (moderation.catalog_moderation, moderation.CATALOG_MODERATION_SQL),
     (moderation.banned_terms, moderation.BANNED_TERMS_SQL),
     (moderation.term_hit_counts, moderation.TERM_HIT_COUNTS_SQL),
