@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from marketflow.operators import monitoring as mon
@@ -162,3 +164,30 @@ def test_generic_rule_over_labelled_samples(spark):
     got = sorted((r.labels["instance"], r.labels["severity"], r.annotations["summary"],
                   secs(r.active_at), secs(r.fired_at), secs(r.resolved_at)) for r in eps.collect())
     assert got == [("b1", "critical", "broker down", 30, 90, 135), ("b2", "critical", "broker down", 240, 300, None)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_groups_and_notifications_follow_the_episodes(spark, test_data_dir, scale):
+    folder = f"{test_data_dir}/{scale}"
+    eps = [(r.instance, secs(r.fired_at), secs(r.resolved_at)) for r in jobs.instance_down_episodes(spark, folder).collect()]
+    changes = sorted({f for _, f, _ in eps} | {r for _, _, r in eps if r is not None})
+    want_groups = []
+    for t in changes:
+        firing = sorted({i for i, f, r in eps if f <= t and (r is None or r > t)})
+        resolved = sorted({i for i, _, r in eps if r == t})
+        want_groups.append((t, tuple(firing), tuple(resolved)))
+    got_groups = sorted((secs(r.ts), tuple(r.firing), tuple(r.resolved)) for r in jobs.alert_groups(spark, folder).collect())
+    assert got_groups == want_groups
+
+    last_tick = max(secs(r.ts) for r in jobs.target_up_samples(spark, folder).select("ts").distinct().collect())
+    want = []
+    for k, (t, firing, resolved) in enumerate(want_groups):
+        want.append((t, "firing" if firing else "resolved", firing, resolved, False))
+        nxt = want_groups[k + 1][0] if k + 1 < len(want_groups) else None
+        r = t + 1800
+        while firing and r <= last_tick and (nxt is None or r < nxt):
+            want.append((r, "firing", firing, (), True))
+            r += 1800
+    got = sorted((secs(r.ts), r.status, tuple(r.firing), tuple(r.resolved), r.is_repeat)
+                 for r in jobs.broker_down_notifications(spark, folder).collect())
+    assert got == sorted(want)

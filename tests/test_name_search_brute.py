@@ -98,3 +98,65 @@ def test_postings(spark, corpus):
             want.add((t, d, w.count(t), tuple(i for i, x in enumerate(w) if x == t), len(w)))
     got = {(r.term, r.doc_id, r.tf, tuple(r.positions), r.doc_len) for r in jobs.name_postings(spark, folder).collect()}
     assert got == want
+
+
+def lev(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_search_variants(spark, corpus):
+    folder, docs, _ = corpus
+    got = {r.doc_id for r in jobs.wildcard_search(spark, folder, "lam*").collect()}
+    assert got == {d for d, (w, _, _) in docs.items() if any(regex.fullmatch("lam.*", t) for t in w)}
+    got = {r.doc_id for r in jobs.wildcard_search(spark, folder, "?a*p").collect()}
+    assert got == {d for d, (w, _, _) in docs.items() if any(regex.fullmatch(".a.*p", t) for t in w)}
+
+    def priced(p):
+        return isinstance(p, (int, float)) and not isinstance(p, bool) and 10 <= p <= 100
+
+    got = {r.doc_id for r in jobs.boolean_search(spark, folder, ("red",), (), ("mini",), 0, 1000).collect()}
+    assert got == {d for d, (w, _, p) in docs.items()
+                   if "red" in w and "mini" not in w and isinstance(p, (int, float)) and not isinstance(p, bool)
+                   and 0 <= p <= 1000}
+    got = {r.doc_id for r in jobs.boolean_search(spark, folder).collect()}
+    assert got == {d for d, (w, _, p) in docs.items()
+                   if "red" in w and ({"lamp", "kettle"} & set(w)) and "mini" not in w and priced(p)}
+    for phrase in ("red lamp", "smart rug", "3.5mm"):
+        pw = words(phrase)
+        got = {r.doc_id for r in jobs.phrase_search(spark, folder, phrase).collect()}
+        assert got == {d for d, (w, _, _) in docs.items() if any(w[i:i + len(pw)] == pw for i in range(len(w)))}
+    got = {r.doc_id: r.distance for r in jobs.fuzzy_search(spark, folder).collect()}
+    want = {}
+    for d, (w, _, _) in docs.items():
+        ds = [lev(t, "kettel") for t in w]
+        ds = [x for x in ds if x <= 2]
+        if ds:
+            want[d] = min(ds)
+    assert got == want
+
+
+def test_moderated_search(spark, corpus):
+    folder, _, texts = corpus
+    terms = [r[0] for r in oracle.run_sql(
+        "WITH v AS (SELECT MAX(version) AS v FROM term_list_versions WHERE readable) "
+        "SELECT DISTINCT lower(regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) FROM term_list_versions "
+        "WHERE version = (SELECT v FROM v) AND line IS NOT NULL", folder) if r[0]]
+    rows = oracle.run_sql(
+        "SELECT DISTINCT \"partition\", \"offset\", value FROM topic_records WHERE topic = 'products_raw'", folder)
+    index = defaultdict(set)
+    for part, off, value in rows:
+        if value is not None and any(t in value.lower() for t in terms):
+            continue
+        obj = one_object(value)
+        if obj is not None and isinstance(obj.get("name"), str):
+            for t in words(obj["name"]):
+                index[t].add(f"products_raw+{part}+{off}")
+    want = {(cid, d) for cid, text in texts.items() for t in set(words(text)) for d in index.get(t, ())}
+    got = {(r.command_id, r.doc_id) for r in jobs.moderated_name_search(spark, folder).collect()}
+    assert got == want
