@@ -71,7 +71,8 @@ def test_job_matches_reference_sql(spark, scale, job, sql):
     oracle.compare(job(spark, folder), sql, folder)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
-def test_stream_matches_reference_sql(spark, job, sql):
-    folder = oracle.data_dir("sf0.01")
+def test_stream_matches_reference_sql(spark, scale, job, sql):
+    folder = oracle.data_dir(scale)
     oracle.compare(job(spark, folder), sql, folder)
