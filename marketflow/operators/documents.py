@@ -12,7 +12,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from marketflow.functions.json import json_type_name, number_field, string_field, with_object
 from marketflow.sources.topics import doc_id

@@ -10,7 +10,6 @@ from marketflow.functions.text import trim_control
 from marketflow.operators import documents as docs
 from marketflow.operators.sequences import with_neighbors
 from marketflow.sources.tables import read_table
-from marketflow.sources.files import ingest_lines
 from marketflow.sources.topics import distinct_positions, topic_rows
 
 
@@ -40,12 +39,6 @@ def catalog_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("line_no", "status", F.when(F.col("status") == "ok", F.col("_pid")).alias("product_id"))
 
 
-def product_records(spark: SparkSession, data_dir: str, topics) -> DataFrame:
-    """Catalog records of ``topics``, one per position, with parsed fields."""
-    rows = distinct_positions(topic_rows(spark, data_dir, topics))
-    return docs.product_fields(rows)
-
-
 def resent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products loaded more than once onto products_raw."""
     rows = topic_rows(spark, data_dir, ["products_raw"], ["partition", "offset", "value", "timestamp"])
