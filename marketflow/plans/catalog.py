@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from marketflow.functions.json import number_field, string_field, with_object, with_string_fields
 from marketflow.functions.text import trim_control
 from marketflow.operators import documents as docs
+from marketflow.operators import orders as order_ops
 from marketflow.operators.sequences import with_neighbors
 from marketflow.sources.tables import read_table
+from marketflow.plans.orders import ORDER_RECORDS_SQL, decoded_orders
 from marketflow.sources.topics import distinct_positions, topic_rows
+from marketflow.workspace import work_root
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,3 +215,42 @@ SELECT topic AS "index", field,
   COUNT(*) AS docs
 FROM typed GROUP BY 1, 2, 3
 """
+
+
+# Largest catalog broadcast to the order scan; beyond it the join shuffles.
+MAX_BROADCAST_PRODUCTS = 2_000_000
+
+
+def category_order_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered units per category of the current catalog.
+
+    Orders are summed per product first (partial aggregates, so a hot product
+    costs nothing extra), then the per-product totals meet the current
+    catalog.  The catalog side is broadcast only when its row count is under
+    ``MAX_BROADCAST_PRODUCTS``; a larger catalog is joined with a shuffle.
+    Ordered products missing from the catalog fall under a null category.
+    """
+    totals = order_ops.order_totals(decoded_orders(spark, data_dir, keep=()), with_count=True)
+    cat = current_catalog_merge(spark, data_dir).select(F.col("id").alias("productId"), "category")
+    work_root(spark)
+    cat = cat.checkpoint()
+    side = F.broadcast(cat) if cat.count() <= MAX_BROADCAST_PRODUCTS else cat
+    joined = totals.where(F.col("productId").isNotNull()).join(side, "productId", "left")
+    return joined.groupBy("category").agg(
+        F.sum("totalQuantity").alias("units"),
+        F.sum("orders").alias("orders"),
+        F.count(F.lit(1)).alias("products"),
+    )
+
+
+CATEGORY_ORDER_UNITS_SQL = (
+    "WITH " + ORDER_RECORDS_SQL
+    + ", catalog AS (" + CURRENT_CATALOG_MERGE_SQL + """),
+per_product AS (
+  SELECT productId, SUM(quantity) AS units, COUNT(*) AS orders FROM orders_decoded
+  WHERE productId IS NOT NULL GROUP BY productId
+)
+SELECT c.category, CAST(SUM(p.units) AS BIGINT) AS units, CAST(SUM(p.orders) AS BIGINT) AS orders, COUNT(*) AS products
+FROM per_product p LEFT JOIN catalog c ON c.id = p.productId
+GROUP BY c.category"""
+)

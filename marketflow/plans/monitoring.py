@@ -125,6 +125,35 @@ def event_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.sample_episodes(event_health_samples(spark, data_dir))
 
 
+
+TICKS_PER_HOUR = 3600 // mon.TICK_SECONDS
+
+
+def hourly_target_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target and UTC hour of the monitoring window: ticks in the hour,
+    ticks with a successful scrape, and their ratio.  Hours at the window's
+    edges count only the ticks inside the window."""
+    log, targets, first, last = _inputs(spark, data_dir)
+    ups = mon.up_ticks(log, targets).groupBy("instance", F.floor(F.col("idx") / TICKS_PER_HOUR).alias("hour")).agg(
+        F.count(F.lit(1)).alias("ok_ticks")
+    )
+    hours = targets.select(
+        "instance", "job",
+        F.explode(F.sequence(F.lit(first // TICKS_PER_HOUR), F.lit(last // TICKS_PER_HOUR))).alias("hour"),
+    )
+    lo = F.greatest(F.col("hour") * TICKS_PER_HOUR, F.lit(first))
+    hi = F.least(F.col("hour") * TICKS_PER_HOUR + TICKS_PER_HOUR - 1, F.lit(last))
+    ticks = (hi - lo + 1).cast("long")
+    ok = F.coalesce("ok_ticks", F.lit(0)).cast("long")
+    return hours.join(ups, ["instance", "hour"], "left").select(
+        "instance",
+        "job",
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        ticks.alias("ticks"),
+        ok.alias("ok_ticks"),
+        (ok / ticks).alias("availability"),
+    )
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the tests: ticks are epoch-aligned 15-second
 # intervals from the earliest to the latest attempt.
@@ -264,3 +293,10 @@ SELECT metric, instance, clientId, arg_max(ts, (ts, value)) AS ts, arg_max(value
   COUNT(DISTINCT ts) AS samples
 FROM s GROUP BY metric, instance, clientId"""
 )
+
+HOURLY_TARGET_AVAILABILITY_SQL = (
+    "WITH " + TICKS_SQL
+    + """SELECT instance, job, to_timestamp((idx // 240) * 3600) AS hour_start, COUNT(*) AS ticks,
+  CAST(SUM(up) AS BIGINT) AS ok_ticks, SUM(up) / COUNT(*) AS availability
+FROM up GROUP BY instance, job, idx // 240"""
+)

@@ -14,6 +14,8 @@ CASES = [
     (catalog.document_index, catalog.DOCUMENT_INDEX_SQL),
     (catalog.product_price_history, catalog.PRODUCT_PRICE_HISTORY_SQL),
     (catalog.current_catalog_merge, catalog.CURRENT_CATALOG_MERGE_SQL),
+    (catalog.category_order_units, catalog.CATEGORY_ORDER_UNITS_SQL),
+    (monitoring.hourly_target_availability, monitoring.HOURLY_TARGET_AVAILABILITY_SQL),
     (catalog.field_inventory, catalog.FIELD_INVENTORY_SQL),
     (moderation.banned_products_report, moderation.BANNED_PRODUCTS_REPORT_SQL),
     (moderation.orders_for_banned_products, moderation.ORDERS_FOR_BANNED_PRODUCTS_SQL),
