@@ -148,3 +148,23 @@ def test_alert_stream_agrees_with_batch_despite_disorder(spark, make_tables, tmp
     want = sorted(tuple(r) for r in monitoring_jobs.instance_down_episodes(spark, folder).collect())
     assert got == want and len(want) == 3
     assert sum(1 for r in got if r[-1] is None) == 1
+
+
+def test_hourly_stream_counts_late_orders_in_their_hour(spark, make_tables, tmp_path):
+    base = 1772323200  # 2026-03-01 00:00 UTC
+
+    def rec(pid, qty, event, offset, arrival):
+        value = '{"productId":"%s","quantity":%d,"timestamp":%d}' % (pid, qty, event)
+        return (None, value, "orders", 0, offset, T0 + dt.timedelta(seconds=arrival))
+
+    folder = make_tables(topic_records=[rec("a", 2, base + 10, 1, 10), rec("a", 3, base + 3700, 2, 3700)])
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    run_available(orders.start_hourly_units(spark, folder, out, cp, once=True))
+    # Two days later: a late order for the first hour, then a much later one
+    # that moves the watermark past both hours.
+    make_tables(topic_records=[rec("a", 4, base + 20, 3, 2 * 86400), rec("b", 1, base + 9 * 86400, 4, 9 * 86400)])
+    run_available(orders.start_hourly_units(spark, folder, out, cp, once=True))
+    run_available(orders.start_hourly_units(spark, folder, out, cp, once=True))
+    got = sorted((r.productId, int(r.hour_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.units, r.orders)
+                 for r in spark.read.parquet(out).collect())
+    assert got == [("a", base, 6, 2), ("a", base + 3600, 3, 1)]
