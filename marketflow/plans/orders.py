@@ -89,7 +89,7 @@ def lineitem_units_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     li = read_table(spark, data_dir, "lineitem")
     orders = li.select(
         F.concat(F.lit("p"), F.col("l_partkey").cast("string")).alias("productId"),
-        F.col("l_quantity").cast("int").alias("quantity"),
+        F.col("l_quantity").try_cast("int").alias("quantity"),
     )
     return ops.order_totals(orders)
 
