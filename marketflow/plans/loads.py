@@ -19,7 +19,7 @@ from marketflow.plans import commands as command_jobs
 from marketflow.sources.files import ingest_lines
 from marketflow.sources.tables import read_table
 from marketflow.sources.topics import distinct_positions, topic_rows, write_topic
-from marketflow.streaming.common import path_exists
+from marketflow.workspace import path_exists
 
 
 def load_catalog_file(spark: SparkSession, path: str, target: str) -> DataFrame:

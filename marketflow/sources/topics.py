@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.sources.tables import read_table, stream_table
+from marketflow.workspace import path_exists
 
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -42,6 +43,37 @@ def stream_topic_rows(
     return df.where(F.col("topic").isin(list(topics)))
 
 
+def read_topic(spark: SparkSession, data_dir: str, topics: Iterable[str], starting: str = "earliest",
+               state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to topics of the file-backed bus as a stream.
+
+    ``starting="earliest"`` reads every record.  ``starting="latest"`` skips
+    the records present at the first start: their highest offset per topic
+    partition is saved under ``state_dir`` (next to the job's checkpoint) and
+    reused by every later run, as a broker's committed start offsets would
+    be.  After the first run the checkpoint decides what is new either way.
+    """
+    topics = list(topics)
+    rows = stream_topic_rows(spark, data_dir, topics, max_files_per_trigger)
+    if starting == "earliest":
+        return rows
+    if starting != "latest" or state_dir is None:
+        raise ValueError("starting must be 'earliest', or 'latest' with a state_dir")
+    start_path = f"{state_dir}/start_offsets"
+    if not path_exists(spark, start_path):
+        ends = (
+            read_table(spark, data_dir, "topic_records")
+            .where(F.col("topic").isin(topics))
+            .groupBy("topic", "partition")
+            .agg(F.max("offset").alias("start_offset"))
+        )
+        ends.write.mode("overwrite").parquet(start_path)
+    # One row per topic partition: a small, fixed table next to the stream.
+    starts = spark.read.parquet(start_path)
+    kept = rows.join(F.broadcast(starts), ["topic", "partition"], "left")
+    return kept.where(F.col("start_offset").isNull() | (F.col("offset") > F.col("start_offset"))).drop("start_offset")
+
+
 def read_kafka(spark: SparkSession, topics: Iterable[str], starting: str, options: dict) -> DataFrame:
     """Subscribe to Kafka topics as a stream in the envelope shape.
 

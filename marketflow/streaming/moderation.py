@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from marketflow.operators import moderation as mod
 from marketflow.sources.tables import read_table
-from marketflow.sources.topics import stream_topic_rows
-from marketflow.streaming.common import path_exists, run_available, trigger_options
+from marketflow.sources.topics import read_topic
+from marketflow.streaming.common import run_available, trigger_options
+from marketflow.workspace import path_exists
 from marketflow.workspace import new_work_dir
 
 KEPT_COLUMNS = ["partition", "offset", "key", "value", "timestamp"]
@@ -25,7 +26,7 @@ KEPT_COLUMNS = ["partition", "offset", "key", "value", "timestamp"]
 
 def start_moderation(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
                      once: bool = False, interval: str = "10 seconds",
-                     read_versions=None):
+                     read_versions=None, starting: str = "earliest"):
     """Moderate products_raw continuously into ``target/products``.
 
     ``read_versions`` returns the current term-list versions; by default it
@@ -35,7 +36,7 @@ def start_moderation(spark: SparkSession, data_dir: str, target: str, checkpoint
     and the list versions applied to ``target/_batches/batch_id=N``.
     """
     read_versions = read_versions or (lambda: read_table(spark, data_dir, "term_list_versions"))
-    records = stream_topic_rows(spark, data_dir, ["products_raw"]).select(*KEPT_COLUMNS)
+    records = read_topic(spark, data_dir, ["products_raw"], starting, checkpoint).select(*KEPT_COLUMNS)
     records = records.dropDuplicates(["partition", "offset"])
     lists_root = f"{target}/_lists"
 

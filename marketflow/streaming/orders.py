@@ -13,34 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.operators import orders as ops
-from marketflow.sources.tables import read_table
-from marketflow.sources.topics import stream_topic_rows
-from marketflow.streaming.common import latest_batch, latest_per_key, path_exists, run_available, trigger_options
+from marketflow.sources.topics import read_topic
+from marketflow.streaming.common import latest_batch, latest_per_key, run_available, trigger_options
 from marketflow.workspace import new_work_dir
 
 
 def _order_stream(spark: SparkSession, data_dir: str, state_dir: str, starting: str) -> DataFrame:
-    """Orders read as a stream, decoded, one row per position.
-
-    ``starting="latest"`` skips the records present at the first start: their
-    highest offset per partition is saved next to the checkpoint and reused
-    by every later run, as a broker's committed start offsets would be.
-    """
-    rows = stream_topic_rows(spark, data_dir, ["orders"])
-    if starting == "latest":
-        start_path = f"{state_dir}/start_offsets"
-        if not path_exists(spark, start_path):
-            ends = (
-                read_table(spark, data_dir, "topic_records")
-                .where(F.col("topic") == "orders")
-                .groupBy("partition")
-                .agg(F.max("offset").alias("start_offset"))
-            )
-            ends.write.mode("overwrite").parquet(start_path)
-        starts = spark.read.parquet(start_path)
-        rows = rows.join(F.broadcast(starts), "partition", "left").where(
-            F.col("start_offset").isNull() | (F.col("offset") > F.col("start_offset"))
-        )
+    """Orders read as a stream from ``starting``, decoded, one row per position."""
+    rows = read_topic(spark, data_dir, ["orders"], starting, state_dir)
     decoded = ops.decode_orders(rows, ["partition", "offset"])
     return decoded.dropDuplicates(["partition", "offset"])
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from marketflow.operators.documents import INDEXED_TOPICS
 from marketflow.operators.topics import MIRRORED_TOPICS
-from marketflow.sources.topics import doc_id, stream_topic_rows
+from marketflow.sources.topics import doc_id, read_topic
 from marketflow.streaming.common import latest_per_key, run_available, trigger_options
 from marketflow.workspace import new_work_dir
 
 
 def start_mirror(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
                  topics=MIRRORED_TOPICS, once: bool = False, interval: str = "10 seconds",
-                 fmt: str = "parquet", options: dict | None = None):
+                 fmt: str = "parquet", options: dict | None = None, starting: str = "earliest"):
     """Copy the allowed topics to ``target``, each record to the topic of the same name.
 
     With the Parquet sink each topic is a ``topic=<name>`` folder and the sink
@@ -24,7 +24,7 @@ def start_mirror(spark: SparkSession, data_dir: str, target: str, checkpoint: st
     for any Kafka sink).  Redelivered positions are dropped with streaming
     deduplication.
     """
-    rows = stream_topic_rows(spark, data_dir, list(topics))
+    rows = read_topic(spark, data_dir, topics, starting, checkpoint)
     rows = rows.dropDuplicates(["topic", "partition", "offset"])
     trigger = trigger_options(once, interval)
     if fmt == "kafka":
@@ -50,14 +50,15 @@ def topic_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_indexing(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
-                   topics=INDEXED_TOPICS, once: bool = False, interval: str = "10 seconds"):
+                   topics=INDEXED_TOPICS, once: bool = False, interval: str = "10 seconds",
+                   starting: str = "earliest"):
     """Index the listed topics as documents partitioned by index name.
 
     Null values are skipped and keys ignored; the document id is the record
     position, so a replay writes the same ids again and the upsert view
     (``read_index``) keeps one document per id.
     """
-    rows = stream_topic_rows(spark, data_dir, list(topics)).where(F.col("value").isNotNull())
+    rows = read_topic(spark, data_dir, topics, starting, checkpoint).where(F.col("value").isNotNull())
     docs = rows.select(F.col("topic").alias("index"), doc_id().alias("doc_id"), F.col("value").alias("source"))
     docs = docs.dropDuplicates(["doc_id"])
 
