@@ -46,7 +46,11 @@ def spread_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
     rows are hashed on them, so a later aggregate on a superset of the keys
     (such as deduplicating record positions) needs no further shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, RuntimeError):
+        return df  # a remote session exposes no split count; keep the plan as it is
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
