@@ -89,3 +89,29 @@ def test_records_are_judged_by_the_list_in_force(spark, make_tables):
 
 def test_part_stand_in_moderation(spark, test_data_dir):
     assert jobs.part_catalog_moderation(spark, f"{test_data_dir}/sf0.01").count() == 1478
+
+
+def test_long_lists_use_one_scan_per_record_with_the_same_result(spark, test_data_dir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(mod, "AUTOMATON_MIN_TERMS", 16)
+    from marketflow.sources.topics import distinct_positions, topic_rows
+
+    folder = f"{test_data_dir}/sf0.01"
+    records = distinct_positions(topic_rows(spark, folder, ["products_raw"], ["partition", "offset", "value"]))
+    # A long list: every fourth name or description word of the products
+    # topic plus a few odd terms.
+    text = F.concat_ws(" ", F.get_json_object("value", "$.name"), F.get_json_object("value", "$.description"))
+    words = (
+        topic_rows(spark, folder, ["products"], ["value"])
+        .select(F.explode(F.split(F.lower(text), " ")).alias("line"))
+        .where(F.length("line") > 3).distinct().orderBy("line")
+        .collect()
+    )
+    lines = [r.line for i, r in enumerate(words) if i % 4 == 0] + ["НОЖ", "\\tpromo ", "p70009"]
+    terms = mod.load_terms(spark.createDataFrame([(x,) for x in lines], "line string"))
+    assert terms.count() >= mod.AUTOMATON_MIN_TERMS
+    fast = {(r.partition, r.offset) for r in mod.drop_banned(records, terms).collect()}
+    pairs = mod.term_matches(records, terms).select("partition", "offset").distinct()
+    slow = {(r.partition, r.offset) for r in records.join(pairs, ["partition", "offset"], "left_anti").collect()}
+    assert fast == slow and 0 < len(fast) < records.count()
