@@ -132,15 +132,15 @@ def read_episodes(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
 def alert_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker-down episodes kept by the stream over the whole scrape log.
 
-    The stream drains the log, then the window is closed at the log's last
-    tick and the same query resumes from its checkpoint to settle it.
+    The monitoring window is the log's own span: its close marker, at the
+    log's last tick, is on the control input from the start, so one drain of
+    the stream settles every episode.
     """
     log = read_table(spark, data_dir, "scrape_log")
     first, last = mon.tick_range(log)
     work = new_work_dir(spark, "alerts")
     control, out, cp = f"{work}/control", f"{work}/out", f"{work}/checkpoint"
     spark.createDataFrame([], CONTROL_SCHEMA).write.mode("overwrite").parquet(control)
-    run_available(start_episode_stream(spark, data_dir, control, out, cp, first, once=True))
     close_window(spark, data_dir, control, last)
     run_available(start_episode_stream(spark, data_dir, control, out, cp, first, once=True))
     return read_episodes(spark, data_dir, out)
