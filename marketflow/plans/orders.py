@@ -221,3 +221,15 @@ UNITS_AND_ORDERS_PER_PRODUCT_SQL = (
     + "SELECT productId, CAST(SUM(quantity) AS BIGINT) AS totalQuantity, COUNT(*) AS orders "
     "FROM orders_decoded GROUP BY productId"
 )
+
+ORDER_STATS_RECORDS_SQL = (
+    "WITH " + ORDER_RECORDS_SQL
+    + """, totals AS (
+  SELECT productId, CAST(SUM(quantity) AS BIGINT) AS total FROM orders_decoded GROUP BY productId
+)
+SELECT productId AS "key",
+  '{' || concat_ws(',',
+    CASE WHEN productId IS NOT NULL THEN '"productId":' || to_json(productId) END,
+    CASE WHEN total IS NOT NULL THEN '"totalQuantity":' || CAST(total AS VARCHAR) END) || '}' AS value
+FROM totals"""
+)

@@ -27,6 +27,7 @@ CASES = [
     (moderation.part_catalog_moderation, moderation.PART_CATALOG_MODERATION_SQL),
     (orders.order_decode, orders.ORDER_DECODE_SQL),
     (orders.units_per_product, orders.UNITS_PER_PRODUCT_SQL),
+    (orders.order_stats_records, orders.ORDER_STATS_RECORDS_SQL),
     (orders.top_products, orders.TOP_PRODUCTS_SQL),
     (orders.late_orders, orders.LATE_ORDERS_SQL),
     (orders.hourly_order_units, orders.HOURLY_ORDER_UNITS_SQL),
