@@ -96,3 +96,21 @@ SELECT 'user' || CAST(user_id AS VARCHAR) AS "user",
        ELSE '{"user":"user' || CAST(user_id AS VARCHAR) || '","action":"recommendation_request"}' END AS value
 FROM events WHERE event_type = 'view'
 """
+
+ORDER_COMMAND_EVENTS_SQL = (
+    "WITH " + COMMANDS_SQL
+    + """SELECT command_id, CAST(NULL AS VARCHAR) AS "key",
+  '{' || concat_ws(',',
+    CASE WHEN a1 IS NOT NULL THEN '"productId":' || to_json(a1) END,
+    CASE WHEN qty IS NOT NULL THEN '"quantity":' || CAST(qty AS VARCHAR) END,
+    '"timestamp":' || CAST(CAST(floor(epoch_us(issued_at) / 1000000) AS BIGINT) AS VARCHAR)) || '}' AS value
+FROM parsed WHERE a0 = 'order'"""
+)
+
+RECOMMENDATION_COMMAND_EVENTS_SQL = (
+    "WITH " + COMMANDS_SQL
+    + """SELECT command_id, CAST(NULL AS VARCHAR) AS "key",
+  '{' || concat_ws(',', CASE WHEN a1 IS NOT NULL THEN '"user":' || to_json(a1) END,
+    '"action":"recommendation_request"') || '}' AS value
+FROM parsed WHERE a0 = 'recommend'"""
+)

@@ -35,6 +35,8 @@ CASES = [
     (orders.orders_unknown_products, orders.ORDERS_UNKNOWN_PRODUCTS_SQL),
     (orders.lineitem_units_per_product, orders.LINEITEM_UNITS_PER_PRODUCT_SQL),
     (commands.command_validation, commands.COMMAND_VALIDATION_SQL),
+    (commands.order_command_events, commands.ORDER_COMMAND_EVENTS_SQL),
+    (commands.recommendation_command_events, commands.RECOMMENDATION_COMMAND_EVENTS_SQL),
     (commands.client_order_totals, commands.CLIENT_ORDER_TOTALS_SQL),
     (commands.view_event_recommendation_requests, commands.VIEW_EVENT_RECOMMENDATION_REQUESTS_SQL),
     (topics.topic_mirror, topics.TOPIC_MIRROR_SQL),
