@@ -5,9 +5,9 @@ partition, offset, timestamp`` with key and value as text.  A record's position
 is ``(topic, partition, offset)``; a redelivered record repeats its position
 with identical content, so deduplicating on the position is exact.
 
-The tested transport is a Parquet table with the envelope schema; for Kafka,
-pass ``fmt="kafka"`` and the connector options, and the value is cast to text
-the same way.
+The tested transport is a Parquet table with the envelope schema.  For Kafka,
+``read_kafka`` subscribes with the caller's connector options (key and value
+cast to text the same way) and ``write_topic(..., fmt="kafka")`` publishes.
 """
 
 from __future__ import annotations
