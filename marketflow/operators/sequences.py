@@ -55,8 +55,7 @@ def with_neighbors(df: DataFrame, series: Sequence[str], order: Sequence[str], b
     if nxt:
         edge_cols.append(F.lead("_bucket_first").over(ws).alias("_after"))
     edges = summary.select(*edge_cols)
-
-    joined = inner.join(edges, [*series, "_bucket"], "left")
+    joined = _edge_join(inner, edges, series)
     out = []
     for c in joined.columns:
         if c in ("_before", "_after", "_first_in_bucket", "_last_in_bucket", "_bucket"):
@@ -81,5 +80,15 @@ def with_running_max(df: DataFrame, series: Sequence[str], order: Sequence[str],
     summary = b.groupBy(*series, "_bucket").agg(F.max(col).alias("_bucket_max"))
     ws = Window.partitionBy(*series).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*series, "_bucket", F.max("_bucket_max").over(ws).alias("_carry"))
-    joined = inner.join(carried, [*series, "_bucket"], "left")
+    joined = _edge_join(inner, carried, series)
     return joined.withColumn(out, F.greatest("_within", "_carry")).drop("_within", "_carry", "_bucket")
+
+
+def _edge_join(rows: DataFrame, edges: DataFrame, series: list[str]) -> DataFrame:
+    """Left-join each row to its bucket's edge values; a null series key is
+    a series of its own, so keys are compared null-safely."""
+    keys = [*series, "_bucket"]
+    renamed = edges.select(*[F.col(k).alias(f"_edge_{k}") for k in keys],
+                           *[c for c in edges.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_edge_{k}")) for k in keys]
+    return rows.join(renamed, cond, "left").drop(*[f"_edge_{k}" for k in keys])

@@ -29,3 +29,9 @@ def test_bucketed_windows_equal_series_windows(spark, data, width):
     )
     cols = ["s", "o", "v", "m", "prev_v", "prev_o", "next_v", "next_o", "rm"]
     assert sorted(map(tuple, got.select(cols).collect()), key=repr) == sorted(map(tuple, want.select(cols).collect()), key=repr)
+
+
+def test_null_series_key_is_its_own_series(spark):
+    df = spark.createDataFrame([(None, 1, "a"), (None, 50, "b"), ("k", 2, "c")], "s string, o long, v string")
+    got = {(r.s, r.o): (r.prev_v, r.next_v) for r in with_neighbors(df, ["s"], ["o"], F.floor(F.col("o") / 10), ["v"]).collect()}
+    assert got == {(None, 1): (None, "b"), (None, 50): ("a", None), ("k", 2): (None, None)}
