@@ -136,3 +136,21 @@ def write_topic(records: DataFrame, target: str, topic: str, fmt: str = "parquet
         w.save()
     else:
         out.write.mode("append").partitionBy("topic").parquet(target)
+
+
+def write_topic_stream(records: DataFrame, target: str, topic: str, checkpoint: str, fmt: str = "parquet",
+                       options: dict | None = None, trigger: dict | None = None):
+    """Append a stream of records, key and value unchanged, to a topic.
+
+    Parquet targets get a ``topic=<name>`` folder whose sink log makes a
+    restart exactly-once; Kafka targets publish with the caller's producer
+    options (at least once).  Returns the started query.
+    """
+    out = records.select("key", "value").withColumn("topic", F.lit(topic))
+    if fmt == "kafka":
+        w = out.writeStream.format("kafka")
+        for k, v in (options or {}).items():
+            w = w.option(k, v)
+    else:
+        w = out.writeStream.format("parquet").partitionBy("topic").option("path", target)
+    return w.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()

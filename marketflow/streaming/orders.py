@@ -26,14 +26,22 @@ def _order_stream(spark: SparkSession, data_dir: str, state_dir: str, starting:
 
 
 def start_running_totals(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
-                         starting: str = "latest", once: bool = False, interval: str = "10 seconds"):
+                         starting: str = "latest", once: bool = False, interval: str = "10 seconds",
+                         fmt: str = "parquet", options: dict | None = None):
     """Keep per-product totals and publish the whole table after each batch.
 
     Each micro-batch's full snapshot is written to ``target/snapshots/batch_id=N``
     as order_stats records (key, value) next to the totals; a replayed batch
-    overwrites its own snapshot, so delivery is effectively once.
+    overwrites its own snapshot, so delivery is effectively once.  With
+    ``fmt="kafka"`` the snapshot records go to the ``order_stats`` topic in
+    complete mode, with the caller's producer ``options``.
     """
     totals = ops.order_totals(_order_stream(spark, data_dir, checkpoint, starting))
+    if fmt == "kafka":
+        w = ops.encode_stats(totals).writeStream.outputMode("complete").format("kafka").option("topic", "order_stats")
+        for k, v in (options or {}).items():
+            w = w.option(k, v)
+        return w.option("checkpointLocation", f"{checkpoint}/query").trigger(**trigger_options(once, interval)).start()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         snap = batch.select(

@@ -168,3 +168,14 @@ def test_hourly_stream_counts_late_orders_in_their_hour(spark, make_tables, tmp_
     got = sorted((r.productId, int(r.hour_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.units, r.orders)
                  for r in spark.read.parquet(out).collect())
     assert got == [("a", base, 6, 2), ("a", base + 3600, 3, 1)]
+
+
+def test_stream_topic_writer_appends_records(spark, make_tables, tmp_path):
+    from marketflow.sources.topics import read_topic, write_topic_stream
+
+    folder = make_tables(topic_records=[order("a", 2, 1), order("b", 1, 2)])
+    out = str(tmp_path / "topics")
+    q = write_topic_stream(read_topic(spark, folder, ["orders"]), out, "orders_copy", str(tmp_path / "cp"))
+    run_available(q)
+    got = sorted(r.value for r in spark.read.parquet(out).where(F.col("topic") == "orders_copy").collect())
+    assert got == sorted([order("a", 2, 1)[1], order("b", 1, 2)[1]])
