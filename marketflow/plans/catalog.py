@@ -91,10 +91,10 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
             number_field(v, "price", "decimal(38,18)").alias("price"),
         )
     ).where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
-    # Each product's records in time order; neighbours are found in hourly
-    # buckets so a product loaded very often does not fill one task.
-    hour = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
-    prev = with_neighbors(priced, ["product_id"], ["timestamp", "topic", "partition", "offset"], hour, ["price"],
+    # Each product's records in time order; neighbours are found in
+    # one-minute buckets so a product loaded very often does not fill one task.
+    minute = F.floor(F.unix_micros("timestamp") / F.lit(60_000_000))
+    prev = with_neighbors(priced, ["product_id"], ["timestamp", "topic", "partition", "offset"], minute, ["price"],
                           nxt=False).withColumnRenamed("prev_price", "previous_price")
     changed = prev.where(
         F.col("previous_price").isNull() | (F.col("price") != F.col("previous_price"))

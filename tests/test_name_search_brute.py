@@ -32,9 +32,9 @@ def one_object(value):
     return v if isinstance(v, dict) else None
 
 
-@pytest.fixture(scope="module")
-def corpus():
-    folder = oracle.data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def corpus(request):
+    folder = oracle.data_dir(request.param)
     rows = oracle.run_sql(
         "SELECT DISTINCT \"partition\", \"offset\", value FROM topic_records WHERE topic = 'products'", folder
     )
