@@ -1,5 +1,6 @@
 """Approximate statistics stay within their stated error bounds."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketflow.operators.topics import utc_day
@@ -7,8 +8,9 @@ from marketflow.plans import estimates
 from marketflow.plans.orders import decoded_orders
 
 
-def test_distinct_products_within_five_percent(spark, test_data_dir):
-    folder = f"{test_data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_products_within_five_percent(spark, test_data_dir, scale):
+    folder = f"{test_data_dir}/{scale}"
     est = {r.day: r.products for r in estimates.approx_distinct_products(spark, folder).collect()}
     d = decoded_orders(spark, folder, keep=("timestamp",))
     exact = {r.day: r.n for r in d.groupBy(utc_day(F.col("arrival")).alias("day")).agg(
@@ -18,8 +20,9 @@ def test_distinct_products_within_five_percent(spark, test_data_dir):
         assert abs(est[day] - n) <= 0.05 * n
 
 
-def test_quantiles_within_rank_error(spark, test_data_dir):
-    folder = f"{test_data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantiles_within_rank_error(spark, test_data_dir, scale):
+    folder = f"{test_data_dir}/{scale}"
     q = {r.productId: r for r in estimates.approx_quantity_quantiles(spark, folder).collect()}
     d = decoded_orders(spark, folder, keep=()).where(F.col("productId").isNotNull() & F.col("quantity").isNotNull())
     values = {}

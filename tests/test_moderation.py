@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from marketflow.operators import moderation as mod
 from marketflow.plans import moderation as jobs
@@ -115,3 +117,18 @@ def test_long_lists_use_one_scan_per_record_with_the_same_result(spark, test_dat
     pairs = mod.term_matches(records, terms).select("partition", "offset").distinct()
     slow = {(r.partition, r.offset) for r in records.join(pairs, ["partition", "offset"], "left_anti").collect()}
     assert fast == slow and 0 < len(fast) < records.count()
+
+
+
+WORDS = ["rum", "Gin", "НОЖ", "p70", "price", "a.c", "kid's"]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.sampled_from(WORDS), max_size=4), st.sampled_from(WORDS),
+       st.lists(st.lists(st.sampled_from(WORDS + ["x", "Drum", "нож", "P70001", "STRASSE"]), max_size=4), max_size=12))
+def test_moderation_laws(spark, terms, extra, value_words):
+    # Made-up product values assembled from the word list.
+    values = ['{"name":"%s"}' % " ".join(ws) for ws in value_words] + [None]
+    base = set(kept(spark, terms, values))
+    assert set(kept(spark, terms + [extra], values)) <= base
+    assert set(kept(spark, [t.upper() for t in terms], [v.upper() if v else v for v in values])) == base
