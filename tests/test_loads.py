@@ -74,3 +74,20 @@ def test_command_quarantine(spark, test_data_dir, tmp_path):
     loads.quarantine_commands(spark, folder, q)
     bad = commands.command_validation(spark, folder).where(F.col("status") != "ok").count()
     assert spark.read.parquet(q).count() == bad
+
+
+def test_line_numbers_follow_the_file_across_many_splits(spark, tmp_path):
+    from marketflow.sources.files import ingest_lines
+
+    lines = [f'{{"id":"p{i}","name":"item {i}"}}' for i in range(400)]
+    path = tmp_path / "many.json"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = ingest_lines(spark, str(path))
+        assert df.rdd.getNumPartitions() > 1
+        got = [(r.line_no, r.value) for r in df.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i + 1, v) for i, v in enumerate(lines)]
