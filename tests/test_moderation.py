@@ -132,3 +132,21 @@ def test_moderation_laws(spark, terms, extra, value_words):
     base = set(kept(spark, terms, values))
     assert set(kept(spark, terms + [extra], values)) <= base
     assert set(kept(spark, [t.upper() for t in terms], [v.upper() if v else v for v in values])) == base
+
+
+def test_long_timed_lists_agree_with_the_anti_join(spark, make_tables, monkeypatch):
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    vocab = ["rum", "gin", "нож", "p70", "lamp", "red", "kid's", "a.c"]
+    saves = [(1, t0, True, i + 1, w) for i, w in enumerate(vocab[:5])]
+    saves += [(2, t0 + dt.timedelta(days=1), False, None, None)]
+    saves += [(3, t0 + dt.timedelta(days=2), True, i + 1, w) for i, w in enumerate(vocab[3:])]
+    folder = make_tables(term_list_versions=saves)
+    vt = spark.read.parquet(f"{folder}/term_list_versions.parquet")
+    # Made-up product values at times before, between and after the saves.
+    rows = [(i, '{"name":"%s %s"}' % (vocab[i % 8], vocab[(i * 3) % 8].upper()), t0 + dt.timedelta(hours=11 * i - 20))
+            for i in range(16)] + [(99, None, t0 + dt.timedelta(days=3))]
+    recs = spark.createDataFrame(rows, "offset long, value string, timestamp timestamp")
+    slow = sorted(r.offset for r in mod.drop_banned_in_force(recs, vt).collect())
+    monkeypatch.setattr(mod, "AUTOMATON_MIN_TERMS", 2)
+    fast = sorted(r.offset for r in mod.drop_banned_in_force(recs, vt).collect())
+    assert fast == slow and 99 in fast and 0 in fast
