@@ -75,6 +75,7 @@ def tick_index(ts: Column) -> Column:
 
 
 def tick_start(idx: Column) -> Column:
+    """Start time of a tick number."""
     return F.timestamp_seconds(idx * TICK_SECONDS)
 
 

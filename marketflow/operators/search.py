@@ -125,6 +125,7 @@ def query_word_table(queries: DataFrame, id_col: str, text_col: str, pattern: st
 
 
 def has_word(words: Column, word: str) -> Column:
+    """The word list holds ``word``."""
     return F.array_contains(words, word)
 
 

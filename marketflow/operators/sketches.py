@@ -17,8 +17,10 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(c: Column) -> Column:
+    """HyperLogLog++ estimate of distinct values, as a double."""
     return F.approx_count_distinct(c, DISTINCT_RSD).cast("double")
 
 
 def approx_quantiles(c: Column, probabilities: list[float]) -> Column:
+    """Values at the given ranks from a mergeable quantile sketch."""
     return F.percentile_approx(c, probabilities, QUANTILE_ACCURACY)

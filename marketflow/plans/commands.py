@@ -11,6 +11,7 @@ from marketflow.sources.tables import read_table
 
 
 def client_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client command log, one row per command_id."""
     return cmd.distinct_commands(read_table(spark, data_dir, "client_commands"))
 
 

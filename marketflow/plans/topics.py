@@ -12,6 +12,7 @@ from marketflow.sources.topics import distinct_positions, topic_rows
 
 
 def envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the message-bus log."""
     return read_table(spark, data_dir, "topic_records")
 
 
