@@ -30,6 +30,8 @@ ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Each partition has a store of its own, most of them smaller than what is reserved ahead.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -125,7 +127,8 @@ def mark_copies(spark: SparkSession, docs: DataFrame, digest=sha256) -> DataFram
     folder, state = new_work_dir(spark, "digests"), new_work_dir(spark, "digest-state")
     digest_rows(docs, digest).write.parquet(folder)
     drain_digests(spark, folder, state)
-    groups = saved(spark, digest_groups(spark, state).filter("group_size > 1").drop("keep_file"))
+    with _settings(spark, ROCKSDB):
+        groups = saved(spark, digest_groups(spark, state).filter("group_size > 1").drop("keep_file"))
 
     bodies = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), content().alias("body"))
     bodies = bodies.withColumn("digest", digest(F.col("body")))
