@@ -7,19 +7,48 @@ of a folder.  Each stage works on all that the one before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketflow.llm import exact_dedup
+from marketflow.llm import exact_dedup, language, mixing, packing, simhash
 from marketflow.sources.tables import read_table
 from marketflow.workspace import new_work_dir
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents without any letter, which are in no language."""
+    found = language.identify(docs, language.learn(spark, docs, F.lit(True)), docs.columns)
+    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     return exact_dedup.mark_copies(spark, docs).filter("kept").select(docs.columns)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest identifier of each group of near-duplicates."""
+    groups = simhash.near_copies(spark, docs)
+    gone = groups.filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that each source has its share of words."""
+    mixed = mixing.mix(spark, docs)
+    return mixed.withColumn("moment", F.explode("moments")).select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Place every document's tokens in training sequences."""
+    return packing.pack(spark, docs)
+
+
 STAGES = [
+    ("language identification", keep_known_languages),
     ("exact deduplication", drop_exact_copies),
+    ("near-duplicate removal", drop_near_copies),
+    ("source mixing", mix_sources),
+    ("sequence packing", pack_sequences),
 ]
 
 

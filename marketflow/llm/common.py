@@ -10,10 +10,6 @@ from pyspark.sql.window import Window
 
 from marketflow.workspace import work_root
 
-#: Splits a group's running total into so many parts, each ordered by one task.
-BUCKETS = 4096
-
-
 def saved(spark: SparkSession, df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read from there."""
     work_root(spark)
@@ -25,36 +21,38 @@ def in_split(key: str, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def bucket_sums(df: DataFrame, value: Column, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def bucket_sums(df: DataFrame, value: Column, by: Sequence[str], order: Sequence[str], buckets: int) -> DataFrame:
     """Totals of ``value`` per group and hash bucket, and what comes before each bucket.
 
     Columns: ``by``, ``_bucket``, ``_sum`` and ``_before``, the group's total in
-    lower buckets.  The table has at most ``BUCKETS`` rows per group.
+    lower buckets.  The table has at most ``buckets`` rows per group.
     """
-    sums = df.groupBy(*by, _bucket(order)).agg(F.sum(value).alias("_sum"))
+    sums = df.groupBy(*by, _bucket(order, buckets).alias("_bucket")).agg(F.sum(value).alias("_sum"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     return sums.withColumn("_before", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
 
 
-def with_start(df: DataFrame, sums: DataFrame, value: Column, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Adds ``start``: the total of ``value`` over the rows of the group that come before.
+def with_total_before(
+    df: DataFrame, name: str, sums: DataFrame, value: Column, by: Sequence[str], order: Sequence[str], buckets: int
+) -> DataFrame:
+    """Adds column ``name``: the total of ``value`` over the group's rows that come before.
 
-    Rows run in order of their hash bucket, then of the hash and the ``order``
-    columns, so a group of any size is spread over many tasks.  ``sums`` is what
-    ``bucket_sums`` gave for the same arguments.
+    Rows run in order of their hash bucket, then of the ``order`` columns, so a
+    group of any size is spread over many tasks.  ``sums`` is what
+    ``bucket_sums`` gave for the same arguments; no ``by`` column may be null.
     """
     keys = [*by, "_bucket"]
-    inside = Window.partitionBy(*keys).orderBy("_hash", *order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        df.withColumns({"_hash": F.xxhash64(*order), "_bucket": _bucket(order)})
+        df.withColumn("_bucket", _bucket(order, buckets))
         .join(sums.select(*keys, "_before"), keys)
-        .withColumn("start", F.col("_before") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
-        .drop("_hash", "_bucket", "_before")
+        .withColumn(name, F.col("_before") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
+        .drop("_bucket", "_before")
     )
 
 
-def _bucket(order: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*order), F.lit(BUCKETS)).cast("int").alias("_bucket")
+def _bucket(order: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int")
 
 
 def one_of_repeats(keys: Sequence[str], among: Column, best: Column) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import exact_dedup
+from marketflow.llm import exact_dedup, language, mixing, packing, simhash
+from marketflow.llm.common import in_split
 from marketflow.sources.tables import read_table
 
 
@@ -13,3 +14,28 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of the documents equal to it stays."""
     marked = exact_dedup.mark_copies(spark, read_table(spark, data_dir, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    return simhash.near_copies(spark, read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a training mix takes of every document, and when."""
+    mixed = mixing.mix(spark, read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "moments")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return packing.pack(spark, read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out of learning."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_split("doc_id", 4, 2)
+    filters = language.learn(spark, docs, ~held_out)
+    found = language.identify(docs, filters, ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
