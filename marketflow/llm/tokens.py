@@ -20,8 +20,9 @@ def default_tokenizer() -> str:
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    The vocabulary must drop white space and never join what it separates, so
-    that a text's ids are those of its words in turn.
+    The vocabulary must be lower-case, drop white space, keep letters apart from
+    punctuation and close words with ``</w>``, so that a text's ids are those of
+    its words in turn.
     """
 
     def __init__(self, path: str):
@@ -30,6 +31,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, words: list[bytes]) -> bytes:
         """Little-endian unsigned 32-bit ids of the words."""
@@ -44,10 +48,45 @@ class WordEncoder:
             return b"".join([self.ids[w] for w in words])
 
     def learn(self, words: Iterable[bytes]) -> None:
-        words = list(words)
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        for word, encoding in zip(words, found):
-            self.ids[word] = np.array(encoding.ids, dtype="<u4").tobytes()
+        """Remember the ids of words, encoding only what is new about them."""
+        parts = {w: self._parts(w) for w in words}
+        new = {p for ps in parts.values() for p in ps if p not in self.ids}
+        # The vocabulary's own form of a plain word is the word itself.
+        plain = {p for p in new if p.isalpha() and p.islower()}
+        for word in plain:
+            self._put(word, [t.id for t in self.tokenizer.model.tokenize(word.decode())])
+        others = [p for p in new if p not in plain]
+        texts = [p.decode("utf-8", "replace") for p in others]
+        letters = [i for i, t in enumerate(texts) if t.isalpha()]
+        for at in range(0, len(letters), 1000):
+            some = letters[at : at + 1000]
+            line = np.array(self._encode([" ".join(texts[i] for i in some)])[0], dtype=np.int64)
+            stops = np.flatnonzero(self.closes[line]) + 1
+            if len(stops) == len(some):
+                for i, ids in zip(some, np.split(line, stops)):
+                    self._put(others[i], ids)
+        left = [i for i, p in enumerate(others) if p not in self.ids]
+        for i, ids in zip(left, self._encode([texts[i] for i in left])):
+            self._put(others[i], ids)
+        for word, ps in parts.items():
+            self.ids[word] = b"".join([self.ids[p] for p in ps])
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _put(self, word: bytes, ids) -> None:
+        self.ids[word] = np.array(ids, dtype="<u4").tobytes()
+
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, ...]:
+        """The word in lower case and the punctuation after it, which the vocabulary keeps apart."""
+        if b"<|" in word:  # special tokens are in lower case only
+            return (word,)
+        word = word.lower()
+        core = word.rstrip(b".,;:!?")
+        if core == word or not core[-4:].decode("utf-8", "ignore")[-1:].isalnum():
+            return (word,)
+        return core, word[len(core) :]
 
 
 @lru_cache(maxsize=2)

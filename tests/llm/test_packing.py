@@ -5,21 +5,26 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from marketflow.llm import packing, tokens
 
 TEXTS = [None, "", " \n\t", "Hello WORLD it's 2048", "naïve café ΑΣ ΟΔΟΣ", "<|endoftext|>x <|startoftext|>", "a b c\x1fd",
-         "'s 't ' s don't", "猫が好き", "word " * 2047, "word " * 2048, "word " * 9000, "same", "same"]
+         "'s 't ' s don't", "it's. (x). x).. é, É! İx, Ǆ; ”. 3.5, <|ENDOFTEXT|>. e\u0301. fiancée's?", "猫が好き", "word " * 2047, "word " * 2048, "word " * 9000, "same", "same"]
 
 
-def plain_ids(text):
-    from tokenizers import Tokenizer
+@cache
+def tokenizer():
+    return Tokenizer.from_file(tokens.default_tokenizer())
+
 
-    tokenizer = Tokenizer.from_file(tokens.default_tokenizer())
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+def plain_ids(text):
+    return [*tokenizer().encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def test_word_by_word_ids_are_the_texts_ids(monkeypatch):
@@ -29,6 +34,13 @@ def test_word_by_word_ids_are_the_texts_ids(monkeypatch):
         assert [*np.frombuffer(encoder.encode((text or "").encode().split()), "<u4"), 0] == plain_ids(text)
 
 
+def test_ids_of_real_texts(test_data_dir):
+    encoder = tokens.WordEncoder(tokens.default_tokenizer())
+    table = pq.read_table(os.path.join(test_data_dir, "odd", "documents.parquet"), columns=["text"])
+    for text in table["text"].to_pylist()[::3]:
+        assert [*np.frombuffer(encoder.encode((text or "").encode().split()), "<u4"), 0] == plain_ids(text)
+
+
 def test_round_trip(spark):
     rows = [(i, t) for i, t in enumerate(TEXTS)] + [(0, None), (None, "no id")]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, length int")
