@@ -16,7 +16,7 @@ import numpy as np
 #: Tokens of a context window, and how far the next one starts; each token is scored once.
 WINDOW = 64
 STEP = 48
-WIDTH = 32
+WIDTH = 16
 CLASSES = 128
 #: Windows that are computed together.
 BATCH = 256
