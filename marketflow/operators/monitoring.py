@@ -28,7 +28,7 @@ SEVERITY = "critical"
 
 # Export rule of the broker metrics agent: the whole bean must match;
 # group 1 is the type, group 2 the name, group 4 the optional client id.
-JMX_PATTERN = r"(?s)^kafka.server<type=(.+), name=(.+)>(\[(.+)\])?Value$"
+JMX_PATTERN = r"(?s)^kafka.server<type=(.+), name=(.+)>(\[(.+)\])?Value\z"
 # Characters allowed in a metric name; each run of others becomes one '_'.
 METRIC_NAME_INVALID = r"[^a-zA-Z0-9_:]+"
 
@@ -80,9 +80,9 @@ def tick_start(idx: Column) -> Column:
 
 
 def tick_range(log: DataFrame) -> tuple[int, int]:
-    """First and last tick number covered by the scrape log."""
+    """First and last tick number covered by the scrape log; (0, -1), no tick, if it is empty."""
     row = log.agg(F.min(tick_index(F.col("ts"))).alias("a"), F.max(tick_index(F.col("ts"))).alias("b")).first()
-    return int(row["a"]), int(row["b"])
+    return (0, -1) if row["a"] is None else (int(row["a"]), int(row["b"]))
 
 
 def known_attempts(log: DataFrame, targets: DataFrame) -> DataFrame:
@@ -99,7 +99,8 @@ def up_ticks(log: DataFrame, targets: DataFrame) -> DataFrame:
 
 def up_samples(log: DataFrame, targets: DataFrame, first: int, last: int) -> DataFrame:
     """``(job, instance, ts, up)`` for every target and tick in [first, last]."""
-    grid = targets.select("job", "instance", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("idx"))
+    ticks = F.sequence(F.lit(first), F.lit(last)) if first <= last else F.array().cast("array<int>")
+    grid = targets.select("job", "instance", F.explode(ticks).alias("idx"))
     ups = up_ticks(log, targets).withColumn("_up", F.lit(1))
     return grid.join(ups, ["instance", "idx"], "left").select(
         "job", "instance", tick_start(F.col("idx")).alias("ts"), F.coalesce("_up", F.lit(0)).alias("up")

@@ -2,7 +2,7 @@
 
 Orders carry no user, but the shop client logs the host every command comes
 from.  A user's requests tie the user to hosts, and the orders placed from a
-host show what is bought there.  A product's score for a user blends
+host show what is bought there.  A product's score for a user is the best of
 
 * host affinity: over the user's hosts, the share of the user's requests made
   from the host times the share of the host's ordered units going to the
@@ -10,9 +10,9 @@ host show what is bought there.  A product's score for a user blends
 * popularity: the product's share of all units on the orders topic, so users
   without history still get an answer.
 
-Every stage is bounded before it is joined: each host contributes only its
-top products and popularity only the overall top products, so a busy host or
-a hot product never multiplies into all user x product pairs.
+As the best source decides, a product among a user's k best is among the k
+best of a host or overall.  So k products of each are enough, and a busy host
+or a hot product never multiplies into all user x product pairs.
 """
 
 from __future__ import annotations
@@ -21,9 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Products kept per host, overall, and per answer.
-HOST_TOP = 20
-POPULAR_TOP = 20
+# Products per answer.
 ANSWER_TOP = 5
 # Weight of popularity next to host affinity.
 POPULARITY_WEIGHT = 0.2
@@ -35,7 +33,7 @@ def _top(df: DataFrame, part: str, score: str, k: int) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
-def host_affinity(order_commands: DataFrame) -> DataFrame:
+def host_affinity(order_commands: DataFrame, k: int = ANSWER_TOP) -> DataFrame:
     """``(host, productId, share)``: each host's top products by ordered units."""
     units = (
         order_commands.where(F.col("productId").isNotNull() & (F.col("quantity") > 0))
@@ -44,7 +42,7 @@ def host_affinity(order_commands: DataFrame) -> DataFrame:
     )
     total = F.sum("units").over(Window.partitionBy("host"))
     shares = units.select("host", "productId", (F.col("units") / total).alias("share"))
-    return _top(shares, "host", "share", HOST_TOP)
+    return _top(shares, "host", "share", k)
 
 
 def user_hosts(recommend_commands: DataFrame) -> DataFrame:
@@ -53,12 +51,12 @@ def user_hosts(recommend_commands: DataFrame) -> DataFrame:
     return n.select("user", "host", (F.col("n") / F.sum("n").over(Window.partitionBy("user"))).alias("weight"))
 
 
-def popularity(totals: DataFrame) -> DataFrame:
+def popularity(totals: DataFrame, k: int = ANSWER_TOP) -> DataFrame:
     """``(productId, share)``: overall top products by units."""
     t = totals.where(F.col("productId").isNotNull() & (F.col("totalQuantity") > 0))
     grand = t.agg(F.sum("totalQuantity").alias("_all")).first()["_all"] or 1
     # A global top-k: TakeOrderedAndProject keeps k rows per task before the merge.
-    top = t.orderBy(F.col("totalQuantity").desc(), F.col("productId").asc()).limit(POPULAR_TOP)
+    top = t.orderBy(F.col("totalQuantity").desc(), F.col("productId").asc()).limit(k)
     return top.select("productId", (F.col("totalQuantity") / F.lit(float(grand))).alias("share"))
 
 
@@ -70,9 +68,9 @@ def recommend(users: DataFrame, affinity: DataFrame, hosts: DataFrame, popular:
         .join(hosts, "user")
         .join(affinity, "host")
         .groupBy("user", "productId")
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
+        .agg(F.max(F.col("weight") * F.col("share")).alias("score"))
     )
-    # Popular products are a short list of at most POPULAR_TOP rows; it is
+    # Popular products are a short list of k rows; it is
     # attached to each user as a literal array, so every task scores it
     # locally without a join.
     top = [(r["productId"], float(r["share"]) * POPULARITY_WEIGHT) for r in popular.collect()]
@@ -82,7 +80,7 @@ def recommend(users: DataFrame, affinity: DataFrame, hosts: DataFrame, popular:
             "user", "e.productId", "e.score"
         )
         personal = personal.unionByName(general)
-    blended = personal.groupBy("user", "productId").agg(F.sum("score").alias("score"))
+    blended = personal.groupBy("user", "productId").agg(F.max("score").alias("score"))
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("productId").asc())
     ranked = blended.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k)

@@ -102,8 +102,8 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select(
         "product_id", "topic", "partition", "offset",
         F.col("timestamp").alias("changed_at"),
-        F.col("price").cast("decimal(20,6)").alias("price"),
-        F.col("previous_price").cast("decimal(20,6)").alias("previous_price"),
+        F.col("price").try_cast("decimal(20,6)").alias("price"),
+        F.col("previous_price").try_cast("decimal(20,6)").alias("previous_price"),
     )
 
 

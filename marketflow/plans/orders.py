@@ -63,11 +63,11 @@ def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_orders(spark: SparkSession, data_dir: str, max_lag_seconds: int = 3600) -> DataFrame:
     """Orders whose own event time is more than ``max_lag_seconds`` older than
-    their arrival on the bus."""
+    their arrival on the bus; ``lag_seconds`` is null where it exceeds a long."""
     d = decoded_orders(spark, data_dir, keep=("partition", "offset", "timestamp"))
     arrival_seconds = F.unix_seconds(F.col("arrival"))
-    lag = arrival_seconds - F.col("timestamp")
-    return d.where(F.col("timestamp").isNotNull() & (lag > max_lag_seconds)).select(
+    lag = F.try_subtract(arrival_seconds, F.col("timestamp"))
+    return d.where(F.col("timestamp") < arrival_seconds - max_lag_seconds).select(
         "partition",
         "offset",
         "productId",

@@ -18,9 +18,9 @@ def product_recommendations(spark: SparkSession, data_dir: str, k: int = rec.ANS
     """For every recommendation request on the bus: the k products the user
     is most likely to order, as ``(partition, offset, user, rank, productId, score)``."""
     commands = cmd.distinct_commands(read_table(spark, data_dir, "client_commands"))
-    affinity = rec.host_affinity(cmd.order_commands(commands))
+    affinity = rec.host_affinity(cmd.order_commands(commands), k)
     hosts = rec.user_hosts(cmd.recommend_commands(commands))
-    popular = rec.popularity(order_ops.order_totals(decoded_orders(spark, data_dir, keep=())))
+    popular = rec.popularity(order_ops.order_totals(decoded_orders(spark, data_dir, keep=())), k)
     rows = topic_rows(spark, data_dir, ["recommendations"], ["partition", "offset", "value"])
     requests = distinct_positions(
         with_string_fields(rows, {"user": "user"}).select("partition", "offset", "user")

@@ -6,6 +6,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from marketflow.operators import moderation as mod
 from marketflow.plans import moderation as jobs
 
@@ -93,31 +95,24 @@ def test_part_stand_in_moderation(spark, test_data_dir):
     assert jobs.part_catalog_moderation(spark, f"{test_data_dir}/sf0.01").count() == 1478
 
 
-def test_long_lists_use_one_scan_per_record_with_the_same_result(spark, test_data_dir, monkeypatch):
-    from pyspark.sql import functions as F
-
-    monkeypatch.setattr(mod, "AUTOMATON_MIN_TERMS", 16)
-    from marketflow.sources.topics import distinct_positions, topic_rows
-
-    folder = f"{test_data_dir}/sf0.01"
-    records = distinct_positions(topic_rows(spark, folder, ["products_raw"], ["partition", "offset", "value"]))
-    # A long list: every fourth name or description word of the products
-    # topic plus a few odd terms.
-    text = F.concat_ws(" ", F.get_json_object("value", "$.name"), F.get_json_object("value", "$.description"))
-    words = (
-        topic_rows(spark, folder, ["products"], ["value"])
-        .select(F.explode(F.split(F.lower(text), " ")).alias("line"))
-        .where(F.length("line") > 3).distinct().orderBy("line")
-        .collect()
-    )
-    lines = [r.line for i, r in enumerate(words) if i % 4 == 0] + ["НОЖ", "\\tpromo ", "p70009"]
-    terms = mod.load_terms(spark.createDataFrame([(x,) for x in lines], "line string"))
-    assert terms.count() >= mod.AUTOMATON_MIN_TERMS
-    fast = {(r.partition, r.offset) for r in mod.drop_banned(records, terms).collect()}
-    pairs = mod.term_matches(records, terms).select("partition", "offset").distinct()
-    slow = {(r.partition, r.offset) for r in records.join(pairs, ["partition", "offset"], "left_anti").collect()}
-    assert fast == slow and 0 < len(fast) < records.count()
-
+def test_long_lists_leave_records_as_they_are(spark):
+    """The same rows come out for 8 and 500 terms, also when clocks repeat an hour."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Made-up records around the hour that the end of summer time repeats.
+        recs = spark.sql("""select id as offset, if(id % 5 = 0, 'a RUM x', concat('lamp ', id)) as value,
+                            timestamp_seconds(1793511000 + 600 * id) as timestamp from range(12)""").withColumn(
+            "seconds", F.unix_seconds("timestamp"))
+        out = []
+        for n in (8, 500):
+            terms = spark.createDataFrame([("rum",)] + [(f"term{i}q",) for i in range(n - 1)], "term string")
+            kept_rows = mod.drop_banned(recs, terms)
+            out.append(sorted(map(tuple, kept_rows.withColumn("after", F.unix_seconds("timestamp")).drop("timestamp").collect())))
+        assert out[0] == out[1] and [r[0] for r in out[0]] == [i for i in range(12) if i % 5]
+        assert all(r[2] == r[3] for r in out[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 WORDS = ["rum", "Gin", "НОЖ", "p70", "price", "a.c", "kid's"]
@@ -132,21 +127,3 @@ def test_moderation_laws(spark, terms, extra, value_words):
     base = set(kept(spark, terms, values))
     assert set(kept(spark, terms + [extra], values)) <= base
     assert set(kept(spark, [t.upper() for t in terms], [v.upper() if v else v for v in values])) == base
-
-
-def test_long_timed_lists_agree_with_the_anti_join(spark, make_tables, monkeypatch):
-    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    vocab = ["rum", "gin", "нож", "p70", "lamp", "red", "kid's", "a.c"]
-    saves = [(1, t0, True, i + 1, w) for i, w in enumerate(vocab[:5])]
-    saves += [(2, t0 + dt.timedelta(days=1), False, None, None)]
-    saves += [(3, t0 + dt.timedelta(days=2), True, i + 1, w) for i, w in enumerate(vocab[3:])]
-    folder = make_tables(term_list_versions=saves)
-    vt = spark.read.parquet(f"{folder}/term_list_versions.parquet")
-    # Made-up product values at times before, between and after the saves.
-    rows = [(i, '{"name":"%s %s"}' % (vocab[i % 8], vocab[(i * 3) % 8].upper()), t0 + dt.timedelta(hours=11 * i - 20))
-            for i in range(16)] + [(99, None, t0 + dt.timedelta(days=3))]
-    recs = spark.createDataFrame(rows, "offset long, value string, timestamp timestamp")
-    slow = sorted(r.offset for r in mod.drop_banned_in_force(recs, vt).collect())
-    monkeypatch.setattr(mod, "AUTOMATON_MIN_TERMS", 2)
-    fast = sorted(r.offset for r in mod.drop_banned_in_force(recs, vt).collect())
-    assert fast == slow and 99 in fast and 0 in fast

@@ -6,6 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from marketflow.operators.monitoring import relabel_metrics, tick_range, up_samples
 from marketflow.operators import monitoring as mon
 from marketflow.plans import monitoring as jobs
 
@@ -191,3 +192,16 @@ def test_groups_and_notifications_follow_the_episodes(spark, test_data_dir, scal
     got = sorted((secs(r.ts), r.status, tuple(r.firing), tuple(r.resolved), r.is_repeat)
                  for r in jobs.broker_down_notifications(spark, folder).collect())
     assert got == sorted(want)
+
+
+def test_bean_with_a_line_end_after_it_is_not_exported(spark):
+    bean = "kafka.server<type=BrokerTopicMetrics, name=BytesIn>Value"
+    raw = spark.createDataFrame([(bean, "b1", None, 1.0), (bean + "\n", "b1", None, 2.0)],
+                                "bean string, instance string, ts timestamp, value double")
+    assert [r.value for r in relabel_metrics(raw).collect()] == [1.0]
+
+
+def test_no_samples_from_an_empty_scrape_log(spark):
+    log = spark.createDataFrame([], "instance string, job string, ts timestamp, ok boolean, duration_ms double")
+    targets = spark.createDataFrame([("i", "j", "c")], "instance string, job string, cluster string")
+    assert up_samples(log, targets, *tick_range(log)).count() == 0

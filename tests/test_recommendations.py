@@ -43,7 +43,7 @@ def test_scores_follow_host_affinity_and_popularity(spark, make_tables):
         scores = {p: rec.POPULARITY_WEIGHT * s for p, s in pop.items()}
         for h, w in user_hosts[user].items():
             for p, s in host_share[h].items():
-                scores[p] = scores.get(p, 0.0) + w * s
+                scores[p] = max(scores.get(p, 0.0), w * s)
         ranked = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[: rec.ANSWER_TOP]
         return [(user, p, s) for p, s in ranked]
 
@@ -52,3 +52,16 @@ def test_scores_follow_host_affinity_and_popularity(spark, make_tables):
         for (u, p, s), (eu, ep, es) in zip(rows, expected(user)):
             assert (u, p) == (eu, ep) and s == pytest.approx(es)
         assert (offset, len(expected(user)) + 1) not in got
+
+
+def test_no_candidate_is_cut_too_early(spark):
+    """Plain scoring of every product gives the same answers, many products or few."""
+    units = {(h, f"p{i:02d}"): 100 - i if h == "h1" else 50 + i for h in ("h1", "h2") for i in range(30)}
+    orders = spark.createDataFrame([(h, p, q) for (h, p), q in units.items()], "host string, productId string, quantity int")
+    hosts = spark.createDataFrame([("u", "h1", 0.5), ("u", "h2", 0.5)], "user string, host string, weight double")
+    totals = spark.createDataFrame([(f"p{i:02d}", 10 + i) for i in range(30)], "productId string, totalQuantity long")
+    users = spark.createDataFrame([("u",)], "user string")
+    got = rec.recommend(users, rec.host_affinity(orders), hosts, rec.popularity(totals)).orderBy("rank").collect()
+    sums = {h: sum(q for (x, _), q in units.items() if x == h) for h in ("h1", "h2")}
+    scores = {f"p{i:02d}": max([0.5 * units[h, f"p{i:02d}"] / sums[h] for h in sums] + [0.2 * (10 + i) / 735]) for i in range(30)}
+    assert [r.productId for r in got] == sorted(scores, key=lambda p: (-scores[p], p))[: rec.ANSWER_TOP]
