@@ -34,7 +34,7 @@ MIN_FUZZY = 5
 #: Words on either side that a match's context takes in.
 CONTEXT = 3
 #: Prior weight of a kind of match, in documents.
-PRIOR = 12.0
+PRIOR = 8.0
 #: Words a task remembers the matches of, or counts before it passes them on.
 REMEMBERED = 500_000
 
