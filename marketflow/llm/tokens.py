@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 def default_tokenizer() -> str:
