@@ -31,16 +31,24 @@ STRICT_JSON_OPTIONS = {
 # Leading JSON white space, then an opening brace.
 _OBJECT_START = r"^[\t\n\r ]*\{"
 
+# A productId field whose value is a JSON string.
+_STRING_PRODUCT = r'"productId"[\t\n\r ]*:[\t\n\r ]*"'
+
+
+# Field of the marker object that ends every wrapped value.
+_END = "_end"
+
 
 def _as_array_text(value: Column) -> Column:
-    """The value wrapped in brackets.
+    """The value in brackets, followed by a marker object.
 
     JSON parsers stop after the first complete value and ignore what follows,
-    so ``{"a":1}","b":2}`` would pass as an object.  Inside brackets the
-    trailing text must be a comma and further values (counted below) or a
-    syntax error, so "one valid JSON object" becomes a strict test.
+    so ``{"a":1} x`` would pass as an object.  Here the value must be the
+    first element and the marker the second and last one; text that closes the
+    bracket early loses the marker.  The marker holds the value's hash, so a
+    value cannot carry its own.
     """
-    return F.concat(F.lit("["), value, F.lit("]"))
+    return F.concat(F.lit("["), value, F.lit(f',{{"{_END}":'), F.xxhash64(value).cast("string"), F.lit("}]"))
 
 
 def _computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -54,34 +62,50 @@ def _computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(F.struct(expr.alias(name)))))
 
 
-def with_order_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
+def with_order_fields(df: DataFrame, value_col: str = "value", object_col: str | None = None) -> DataFrame:
     """Adds ``productId``, ``quantity`` and ``timestamp`` decoded from an order value.
 
     Null, empty or invalid values (including arrays, scalars and text after
-    the object) give nulls; field names match case-sensitively.  The value is
-    parsed once per row (see ``_computed_once``).
+    the object) give nulls; field names match case-sensitively.  A productId
+    that is a boolean, object or array is null.  The value is parsed once per
+    row (see ``_computed_once``).  ``object_col`` names a further column that
+    tells whether the value is one valid JSON object.
     """
-    parsed = F.from_json(_as_array_text(F.col(value_col)), f"array<struct<{ORDER_SCHEMA}>>", STRICT_JSON_OPTIONS)
+    value = F.col(value_col)
+    schema = f"array<struct<{ORDER_SCHEMA}, {_END} bigint>>"
+    parsed = F.from_json(_as_array_text(value), schema, STRICT_JSON_OPTIONS)
     step = _computed_once(df, parsed, "_order_array")
-    one = F.when(F.size("_order_array") == 1, F.element_at("_order_array", 1))
-    return step.select(
-        *[c for c in df.columns],
-        one["productId"].alias("productId"),
+    is_object = F.coalesce(
+        (F.size("_order_array") == 2)
+        & (F.try_element_at("_order_array", F.lit(2))[_END] == F.xxhash64(value))
+        & value.rlike(_OBJECT_START),
+        F.lit(False),
+    )
+    one = F.when(is_object, F.try_element_at("_order_array", F.lit(1)))
+    # A string field takes any JSON value as its text; these texts may also be
+    # genuine strings, which only the value itself tells apart.
+    product = one["productId"]
+    doubtful = product.rlike(r"^(true|false|[\[{].*)$") & ~value.rlike(_STRING_PRODUCT)
+    fields = [
+        F.when(~doubtful, product).alias("productId"),
         one["quantity"].alias("quantity"),
         one["timestamp"].alias("timestamp"),
-    )
+    ]
+    if object_col:
+        fields.append(is_object.alias(object_col))
+    return step.select(*df.columns, *fields)
 
 
 def with_object(df: DataFrame, value_col: str = "value", out: str = "_obj") -> DataFrame:
     """Adds ``out``: the value as a VARIANT when it is exactly one valid JSON
     object, else null.  The text is parsed once per row; read fields from
     ``out`` with :func:`string_field` and :func:`number_field`."""
-    step = _computed_once(df, F.try_parse_json(_as_array_text(F.col(value_col))), "_wrapped")
-    single = F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
-    obj = F.when(
-        F.col(value_col).rlike(_OBJECT_START) & F.col("_wrapped").isNotNull() & single,
-        F.variant_get(F.col("_wrapped"), "$[0]", "variant"),
-    )
+    value = F.col(value_col)
+    step = _computed_once(df, F.try_parse_json(_as_array_text(value)), "_wrapped")
+    whole = (F.try_variant_get(F.col("_wrapped"), f"$[1].{_END}", "bigint") == F.xxhash64(value)) & F.variant_get(
+        F.col("_wrapped"), "$[2]", "variant"
+    ).isNull()
+    obj = F.when(value.rlike(_OBJECT_START) & whole, F.variant_get(F.col("_wrapped"), "$[0]", "variant"))
     return _computed_once(step, obj, out).drop("_wrapped")
 
 
@@ -118,11 +142,13 @@ def number_field(v: Column, field: str, decimal_type: str) -> Column:
 
 def json_type_name(variant_type_name: Column) -> Column:
     """Map a VARIANT type name to the index's JSON type vocabulary:
-    string, integer, decimal, boolean, null, object, array."""
+    string, integer, decimal, boolean, null, object, array.
+
+    Whole numbers beyond 64 bits arrive as decimals of 19 and more digits."""
     t = variant_type_name
     return (
         F.when(t == "STRING", "string")
-        .when(t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$"), "integer")
+        .when(t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[23]\d),0\))$"), "integer")
         .when(t.rlike(r"^(DECIMAL|FLOAT|DOUBLE)"), "decimal")
         .when(t == "BOOLEAN", "boolean")
         .when(t == "VOID", "null")

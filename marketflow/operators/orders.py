@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketflow.functions.json import with_object, with_order_fields
+from marketflow.functions.json import with_order_fields
 
 
 def order_events(df: DataFrame, product: Column, quantity: Column, ts: Column | None = None) -> DataFrame:
@@ -76,10 +76,10 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
     for c in decoded_names:
         if c in records.columns:
             kept = kept.withColumnRenamed(c, f"_record_{c}")
-    checked = with_object(with_order_fields(kept))
+    checked = with_order_fields(kept, object_col="_is_object")
     reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(F.col("_obj").isNull(), "not_json")
+        .when(~F.col("_is_object"), "not_json")
         .when(F.col("productId").isNull(), "no_product")
         .when(F.col("quantity").isNull(), "bad_quantity")
         .when(F.col("timestamp").isNull(), "bad_timestamp")

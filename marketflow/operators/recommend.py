@@ -84,3 +84,51 @@ def recommend(users: DataFrame, affinity: DataFrame, hosts: DataFrame, popular:
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("productId").asc())
     ranked = blended.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k)
+
+
+# Products a user orders most, from which further ones are inferred.
+ANCHORS = 3
+# Users added to an anchor's count, so that few users prove little.
+CAUTION = 5
+# Weight of popularity next to what users with the same favourites order.
+FALLBACK_WEIGHT = 0.1
+
+
+def new_products(known: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """``(user, productId, score)``: the k best products per user among those
+    the user has not ordered yet; fewer only if fewer exist.
+
+    ``known`` holds ``(user, productId, orders)``, ``users`` the users to
+    answer.  A product scores the largest share of users who order it, among
+    those with the same favourite product, or a part of its share among all.
+    As the best list decides, the first k + n of each list are enough for a
+    user with n products, so the work is linear in the orders.
+    """
+    sizes = known.groupBy("user").agg(F.count(F.lit(1)).alias("products"))
+    favourites = Window.partitionBy("user").orderBy(F.col("orders").desc(), F.col("productId"))
+    anchors = (
+        known.withColumn("_r", F.row_number().over(favourites)).where(F.col("_r") <= ANCHORS)
+        .select("user", F.col("productId").alias("anchor"))
+    )
+    followers = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("users"))
+    together = (
+        anchors.join(known, "user").where(F.col("anchor") != F.col("productId"))
+        .groupBy("anchor", "productId").agg(F.count(F.lit(1)).alias("both"))
+    )
+    best_first = Window.partitionBy("anchor").orderBy(F.col("score").desc(), F.col("productId"))
+    lists = together.join(followers, "anchor").select(
+        "anchor", "productId", (F.col("both") / (F.col("users") + CAUTION)).alias("score")
+    ).withColumn("place", F.row_number().over(best_first))
+
+    asked = users.join(sizes, "user").select("user", F.explode(F.sequence(F.lit(1), F.col("products") + k)).alias("place"))
+    asked = asked.select("user", F.col("place").cast("int").alias("place"))
+    personal = asked.join(anchors, "user").join(lists, ["anchor", "place"]).select("user", "productId", "score")
+
+    most, everyone = sizes.agg(F.max("products"), F.count(F.lit(1))).first()
+    popular = known.groupBy("productId").agg((F.count(F.lit(1)) / F.lit(max(everyone, 1))).alias("share"))
+    order = [F.col("share").desc(), F.col("productId")]
+    popular = popular.orderBy(*order).limit((most or 0) + k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    general = asked.join(popular, "place").select("user", "productId", (F.col("share") * FALLBACK_WEIGHT).alias("score"))
+
+    new = personal.unionByName(general).join(known, ["user", "productId"], "left_anti")
+    return _top(new.groupBy("user", "productId").agg(F.max("score").alias("score")), "user", "score", k)

@@ -13,7 +13,6 @@ from marketflow.operators.sequences import with_neighbors
 from marketflow.sources.tables import read_table
 from marketflow.plans.orders import ORDER_RECORDS_SQL, decoded_orders
 from marketflow.sources.topics import distinct_positions, topic_rows
-from marketflow.workspace import work_root
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +71,8 @@ def current_catalog_rows(records: DataFrame) -> DataFrame:
 
 def current_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current catalog keyed by product id: the latest products record wins."""
-    rows = distinct_positions(topic_rows(spark, data_dir, ["products"]))
-    latest = docs.latest_by_key(
-        current_catalog_rows(rows), "id", [F.col("updated_at"), F.col("partition"), F.col("offset")]
+    latest = docs.latest_by_key(  # copies of a position do not change a maximum
+        current_catalog_rows(topic_rows(spark, data_dir, ["products"])), "id", [F.col("updated_at"), F.col("partition"), F.col("offset")]
     )
     return latest.select("id", "name", "category", "price", "description", "updated_at")
 
@@ -217,25 +215,17 @@ FROM typed GROUP BY 1, 2, 3
 """
 
 
-# Largest catalog broadcast to the order scan; beyond it the join shuffles.
-MAX_BROADCAST_PRODUCTS = 2_000_000
-
-
 def category_order_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered units per category of the current catalog.
 
     Orders are summed per product first (partial aggregates, so a hot product
     costs nothing extra), then the per-product totals meet the current
-    catalog.  The catalog side is broadcast only when its row count is under
-    ``MAX_BROADCAST_PRODUCTS``; a larger catalog is joined with a shuffle.
+    catalog.
     Ordered products missing from the catalog fall under a null category.
     """
     totals = order_ops.order_totals(decoded_orders(spark, data_dir, keep=()), with_count=True)
     cat = current_catalog_merge(spark, data_dir).select(F.col("id").alias("productId"), "category")
-    work_root(spark)
-    cat = cat.checkpoint()
-    side = F.broadcast(cat) if cat.count() <= MAX_BROADCAST_PRODUCTS else cat
-    joined = totals.where(F.col("productId").isNotNull()).join(side, "productId", "left")
+    joined = totals.where(F.col("productId").isNotNull()).join(cat, "productId", "left")
     return joined.groupBy("category").agg(
         F.sum("totalQuantity").alias("units"),
         F.sum("orders").alias("orders"),

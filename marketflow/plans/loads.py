@@ -1,8 +1,8 @@
 """Jobs that write: loading, quarantining, publishing and merging.
 
 Each reads its inputs, writes its outputs with Spark and returns nothing but
-the paths it wrote.  Topic targets are Parquet folders partitioned by
-``topic`` (see ``sources.topics.write_topic``); quarantine targets keep the
+the paths it wrote.  Topic targets are data folders, whose
+``topic_records`` table the next job reads (see ``sources.topics.write_topic``); quarantine targets keep the
 rejected rows with their reason, so nothing is silently dropped.
 """
 
@@ -16,6 +16,7 @@ from marketflow.operators import documents as docs
 from marketflow.operators import orders as order_ops
 from marketflow.plans import catalog as catalog_jobs
 from marketflow.plans import commands as command_jobs
+from marketflow.plans import orders as order_jobs
 from marketflow.sources.files import ingest_lines
 from marketflow.sources.tables import read_table
 from marketflow.sources.topics import distinct_positions, topic_rows, write_topic
@@ -29,7 +30,7 @@ def load_catalog_file(spark: SparkSession, path: str, target: str) -> DataFrame:
     Returns the records written, in line order by ``line_no``.
     """
     records = ingest_lines(spark, path)
-    write_topic(records, target, "products_raw")
+    write_topic(records, target, "products_raw", order_by="line_no")
     return records
 
 
@@ -40,8 +41,8 @@ def load_checked_catalog(spark: SparkSession, data_dir: str, target: str, quaran
     status = catalog_jobs.catalog_line_validation(spark, data_dir)
     checked = lines.join(status, "line_no")
     checked.where(F.col("status") != "ok").select("line_no", "status", "line").write.mode("append").parquet(quarantine)
-    ok = checked.where(F.col("status") == "ok").select(F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
-    write_topic(ok, target, "products_raw")
+    ok = checked.where(F.col("status") == "ok").select("line_no", F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
+    write_topic(ok, target, "products_raw", order_by="line_no")
 
 
 def quarantine_commands(spark: SparkSession, data_dir: str, quarantine: str) -> None:
@@ -71,8 +72,7 @@ def client_totals_via_topic(spark: SparkSession, data_dir: str, target: str) ->
     """Publish the client's order events, read them back from the topic and
     keep totals per product, as the live system does end to end."""
     write_topic(command_jobs.order_command_events(spark, data_dir), target, "orders")
-    published = spark.read.parquet(target).where(F.col("topic") == "orders")
-    return order_ops.order_totals(order_ops.decode_orders(published), with_count=True)
+    return order_ops.order_totals(order_jobs.decoded_orders(spark, target, keep=()), with_count=True)
 
 
 CATALOG_TABLE_COLUMNS = ["id", "name", "category", "price", "description", "updated_at"]

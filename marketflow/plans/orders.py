@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.json import with_string_fields
 from marketflow.operators import orders as ops
-from marketflow.sources.tables import read_table, spread_for_cpu
+from marketflow.sources.tables import read_table
 from marketflow.sources.topics import distinct_positions, topic_rows
 
 # Valid event-time range for hourly windows: [2000-01-01, 2100-01-01) UTC.
@@ -24,7 +24,7 @@ def decoded_orders(spark: SparkSession, data_dir: str, keep=("partition", "offse
     instead of the JSON text.
     """
     cols = sorted(set(keep) | {"partition", "offset", "value"})
-    rows = spread_for_cpu(topic_rows(spark, data_dir, ["orders"], cols), "partition", "offset")
+    rows = topic_rows(spark, data_dir, ["orders"], cols)
     if "timestamp" in keep:
         rows = rows.withColumnRenamed("timestamp", "arrival")
     kept = ["arrival" if c == "timestamp" else c for c in keep]
@@ -56,9 +56,9 @@ def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order positions that do not decode cleanly, with the first reason."""
-    rows = distinct_positions(topic_rows(spark, data_dir, ["orders"], ["partition", "offset", "value"]))
-    flagged = ops.quarantine_reasons(rows)
-    return flagged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
+    flagged = ops.quarantine_reasons(topic_rows(spark, data_dir, ["orders"], ["partition", "offset", "value"]))
+    bad = flagged.where(F.col("reason").isNotNull())
+    return distinct_positions(bad.select("partition", "offset", "reason", "value"))
 
 
 def late_orders(spark: SparkSession, data_dir: str, max_lag_seconds: int = 3600) -> DataFrame:

@@ -12,14 +12,14 @@ from marketflow.functions.text import SIMPLE_WORD_PATTERN, WORD_PATTERN, tokens
 from marketflow.operators import commands as cmd
 from marketflow.operators import moderation as mod
 from marketflow.operators import search as s
-from marketflow.sources.tables import read_table, spread_for_cpu
+from marketflow.sources.tables import read_table
 from marketflow.sources.topics import distinct_positions, doc_id, topic_rows
 from marketflow.workspace import work_root
 
 
 def name_documents(spark: SparkSession, data_dir: str, topic: str = "products",
                    records: DataFrame | None = None) -> DataFrame:
-    """Product documents ``(doc_id, name, source, price)``: one per position of
+    """Product documents ``(doc_id, name, product_id, source, price)``: one per position of
     ``topic`` whose value is a JSON object with a string name."""
     rows = records if records is not None else distinct_positions(
         topic_rows(spark, data_dir, [topic], ["partition", "offset", "value"])
@@ -28,15 +28,16 @@ def name_documents(spark: SparkSession, data_dir: str, topic: str = "products",
     docs = with_object(rows).select(
         doc_id(topic).alias("doc_id"),
         string_field(v, "name").alias("name"),
+        string_field(v, "id").alias("product_id"),
         F.col("value").alias("source"),
         number_field(v, "price", "decimal(38,18)").alias("price"),
     )
     return docs.where(F.col("name").isNotNull())
 
 
-def search_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(command_id, text)`` of every distinct search command."""
-    commands = cmd.distinct_commands(read_table(spark, data_dir, "client_commands"))
+def search_texts(spark: SparkSession, data_dir: str, log: str = "client_commands") -> DataFrame:
+    """``(command_id, text)`` of every distinct search command in the ``log`` table."""
+    commands = cmd.distinct_commands(read_table(spark, data_dir, log))
     return cmd.search_commands(commands)
 
 
@@ -45,22 +46,28 @@ def name_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.postings(name_documents(spark, data_dir), "doc_id", "name")
 
 
-def _text_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _text_words(spark: SparkSession, data_dir: str, log: str = "client_commands") -> tuple[DataFrame, DataFrame]:
     """Search commands and the distinct words of each distinct text.
 
     Many commands repeat a text; matching runs once per distinct text and is
     joined back to the commands afterwards.
     """
-    texts = search_texts(spark, data_dir).where(F.col("text").isNotNull())
+    texts = search_texts(spark, data_dir, log).where(F.col("text").isNotNull())
     words = s.query_word_table(texts.select("text").distinct(), "text", "text")
     return texts, words.withColumnRenamed("query_id", "text")
 
 
-def name_search_commands(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k best product documents per search command by BM25 on names."""
-    terms = s.doc_terms(s.with_words(name_documents(spark, data_dir), "name").select("doc_id", "words"))
+def name_search_commands(spark: SparkSession, data_dir: str, k: int = 10, log: str = "client_commands") -> DataFrame:
+    """The k best product documents per search command of ``log`` by BM25 on names."""
+    return search_names(spark, name_documents(spark, data_dir), data_dir, k, log)
+
+
+def search_names(spark: SparkSession, documents: DataFrame, data_dir: str, k: int = 10,
+                 log: str = "client_commands") -> DataFrame:
+    """The k best of ``documents`` (``doc_id``, ``name``) per search command."""
+    terms = s.doc_terms(s.with_words(documents, "name").select("doc_id", "words"))
     n, avgdl = s.corpus_stats(terms)
-    texts, words = _text_words(spark, data_dir)
+    texts, words = _text_words(spark, data_dir, log)
     scores = s.bm25_scores(words.withColumnRenamed("text", "query_id"), terms, n, avgdl)
     best = s.top_k(scores, k).withColumnRenamed("query_id", "text")
     return texts.join(best, "text").select("command_id", "rank", "doc_id", "score")
@@ -114,13 +121,16 @@ def moderated_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _doc_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return s.with_words(name_documents(spark, data_dir), "name")
+    """Words of every delivered product record; the searches below drop
+    repeated positions after matching, when little more than ids is left."""
+    rows = topic_rows(spark, data_dir, ["products"], ["partition", "offset", "value"])
+    return s.with_words(name_documents(spark, data_dir, records=rows), "name")
 
 
 def wildcard_search(spark: SparkSession, data_dir: str, pattern: str = "lam*") -> DataFrame:
     """Product documents with a name word matching a wildcard pattern."""
     d = _doc_words(spark, data_dir)
-    return d.where(s.wildcard_match(F.col("words"), pattern)).select("doc_id")
+    return d.where(s.wildcard_match(F.col("words"), pattern)).select("doc_id").distinct()
 
 
 def boolean_search(spark: SparkSession, data_dir: str, all_of: Sequence[str] = ("red",),
@@ -131,21 +141,21 @@ def boolean_search(spark: SparkSession, data_dir: str, all_of: Sequence[str] = (
     cond = s.boolean_match(F.col("words"), all_of, any_of, none_of) & F.col("price").between(
         F.lit(price_from), F.lit(price_to)
     )
-    return d.where(F.coalesce(cond, F.lit(False))).select("doc_id")
+    return d.where(F.coalesce(cond, F.lit(False))).select("doc_id").distinct()
 
 
 def phrase_search(spark: SparkSession, data_dir: str, phrase: str = "red lamp") -> DataFrame:
     """Product documents whose name holds the phrase's words in order."""
     d = _doc_words(spark, data_dir)
     words = _split_words(spark, phrase, WORD_PATTERN)
-    return d.where(s.phrase_match(F.col("words"), words)).select("doc_id")
+    return d.where(s.phrase_match(F.col("words"), words)).select("doc_id").distinct()
 
 
 def fuzzy_search(spark: SparkSession, data_dir: str, word: str = "kettel", max_edits: int = 2) -> DataFrame:
     """Product documents with a name word within ``max_edits`` edits of ``word``."""
     d = _doc_words(spark, data_dir)
     dist = s.fuzzy_distance(F.col("words"), word.lower(), max_edits)
-    return d.select("doc_id", dist.alias("distance")).where(F.col("distance").isNotNull())
+    return d.select("doc_id", dist.alias("distance")).where(F.col("distance").isNotNull()).distinct()
 
 
 def _split_words(spark: SparkSession, text: str, pattern: str) -> list[str]:
@@ -157,7 +167,7 @@ def _split_words(spark: SparkSession, text: str, pattern: str) -> list[str]:
 def documents_bm25_top10(spark: SparkSession, data_dir: str, queries: Sequence[str] = ("que",),
                          k: int = 10) -> DataFrame:
     """BM25 top-k over the shared document table for a list of word queries."""
-    docs = spread_for_cpu(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     q = spark.createDataFrame([(i, t) for i, t in enumerate(queries)], "query_id int, text string")
     qwords = s.query_word_table(q, "query_id", "text", SIMPLE_WORD_PATTERN)
     vocabulary = sorted({w for t in queries for w in _split_words(spark, t, SIMPLE_WORD_PATTERN)})

@@ -34,10 +34,18 @@ def topic_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and bytes per topic per arrival hour."""
-    rows = distinct_positions(
-        envelope(spark, data_dir).select("topic", "partition", "offset", "value", "timestamp")
+    sizes = envelope(spark, data_dir).select(
+        "topic", "partition", "offset", "timestamp", F.octet_length("value").alias("value_bytes")
+    )
+    return ops.hourly_volume(distinct_positions(sizes))
+
+
+def stream_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each job's committed offsets trail each partition of its topics."""
+    return ops.stream_lag(
+        read_table(spark, data_dir, "committed_offsets"),
+        envelope(spark, data_dir).select("topic", "partition", "offset", "timestamp"),
     )
-    return ops.hourly_volume(rows)
 
 
 def recommendation_requests_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +109,20 @@ obj AS (
 SELECT o.u AS "user", COUNT(*) AS requests, MIN(p."timestamp") AS first_at, MAX(p."timestamp") AS last_at
 FROM pos p LEFT JOIN obj o USING ("partition", "offset") GROUP BY 1
 """
+
+STREAM_LAG_REPORT_SQL = """
+WITH commits AS (
+  SELECT job, topic, "partition", arg_max(next_offset, committed_at) AS next_offset
+  FROM committed_offsets GROUP BY ALL
+), positions AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
+ends AS (SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset FROM positions GROUP BY ALL),
+expected AS (
+  SELECT j.job, e.*, c.next_offset, coalesce(c.next_offset, e.first_offset) AS start
+  FROM (SELECT DISTINCT job, topic FROM committed_offsets) j JOIN ends e USING (topic)
+  LEFT JOIN commits c ON c.job = j.job AND c.topic = e.topic AND c."partition" = e."partition"
+)
+SELECT x.job, x.topic, x."partition", x.next_offset, x.last_offset, greatest(x.last_offset + 1 - x.start, 0) AS lag,
+  count(p."offset") AS pending, min(p."timestamp") AS oldest_pending_at
+FROM expected x LEFT JOIN positions p ON p.topic = x.topic AND p."partition" = x."partition" AND p."offset" >= x.start
+GROUP BY ALL
+"""

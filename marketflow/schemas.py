@@ -14,6 +14,9 @@ SCHEMAS = {
         "version int, saved_at timestamp, readable boolean, line_no int, line string"
     ),
     "client_commands": "command_id bigint, issued_at timestamp, host string, argv array<string>",
+    "visit_commands": "command_id bigint, issued_at timestamp, host string, argv array<string>",
+    "order_users": "partition int, offset bigint, user string",
+    "committed_offsets": "job string, topic string, partition int, next_offset bigint, committed_at timestamp",
     "scrape_targets": "instance string, job string, cluster string",
     "scrape_log": "instance string, job string, ts timestamp, ok boolean, duration_ms double",
     "jmx_readings": "bean string, instance string, ts timestamp, value double",

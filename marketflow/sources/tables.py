@@ -28,30 +28,12 @@ def stream_table(
     """Streaming read of one input table with its declared schema.
 
     The file source needs a directory or a glob, so a single-file table is
-    addressed by a one-file glob on its own name.
+    addressed by a one-file glob on its own name.  Subfolders, such as those of
+    a job's micro-batches, only hold files and add no columns.
     """
     path = table_path(data_dir, name)
     glob = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(glob)
-
-
-def spread_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over every core before CPU-heavy row work (JSON parsing,
-    tokenizing) when the scan yields fewer input splits than cores.
-
-    A large input already arrives in many splits and is returned unchanged;
-    a few large files would otherwise parse on a few cores.  With ``keys`` the
-    rows are hashed on them, so a later aggregate on a superset of the keys
-    (such as deduplicating record positions) needs no further shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, RuntimeError):
-        return df  # a remote session exposes no split count; keep the plan as it is
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -17,11 +17,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.sources.tables import read_table, stream_table
+from marketflow.sources.tables import read_table, stream_table, table_path
 from marketflow.workspace import path_exists
 
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
+# Files a micro-batch takes at most, so that a first run over a long topic
+# is many batches of bounded size.
+FILES_PER_BATCH = 1000
+
 
 def topic_rows(
     spark: SparkSession, data_dir: str, topics: Iterable[str], columns: Iterable[str] | None = None
@@ -43,18 +47,25 @@ def stream_topic_rows(
     return df.where(F.col("topic").isin(list(topics)))
 
 
-def read_topic(spark: SparkSession, data_dir: str, topics: Iterable[str], starting: str = "earliest",
-               state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to topics of the file-backed bus as a stream.
+def read_topic(spark: SparkSession, source: str | DataFrame, topics: Iterable[str], starting: str = "earliest",
+               state_dir: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Subscribe to topics as a stream.
+
+    ``source`` is a folder holding a ``topic_records`` table, of which each
+    micro-batch takes at most ``max_files_per_trigger`` files, or a stream in
+    the envelope shape, such as ``read_kafka`` returns, which has its own
+    start and limits.
 
-    ``starting="earliest"`` reads every record.  ``starting="latest"`` skips
+    For a folder, ``starting="earliest"`` reads every record.  ``starting="latest"`` skips
     the records present at the first start: their highest offset per topic
     partition is saved under ``state_dir`` (next to the job's checkpoint) and
     reused by every later run, as a broker's committed start offsets would
     be.  After the first run the checkpoint decides what is new either way.
     """
     topics = list(topics)
-    rows = stream_topic_rows(spark, data_dir, topics, max_files_per_trigger)
+    if isinstance(source, DataFrame):
+        return source.where(F.col("topic").isin(topics))
+    rows = stream_topic_rows(spark, source, topics, max_files_per_trigger)
     if starting == "earliest":
         return rows
     if starting != "latest" or state_dir is None:
@@ -62,7 +73,7 @@ def read_topic(spark: SparkSession, data_dir: str, topics: Iterable[str], starti
     start_path = f"{state_dir}/start_offsets"
     if not path_exists(spark, start_path):
         ends = (
-            read_table(spark, data_dir, "topic_records")
+            read_table(spark, source, "topic_records")
             .where(F.col("topic").isin(topics))
             .groupBy("topic", "partition")
             .agg(F.max("offset").alias("start_offset"))
@@ -121,36 +132,56 @@ def doc_id(topic: str | None = None) -> F.Column:
     return F.concat_ws("+", t, F.col("partition").cast("string"), F.col("offset").cast("string"))
 
 
-def write_topic(records: DataFrame, target: str, topic: str, fmt: str = "parquet", options: dict | None = None) -> None:
+def write_topic(records: DataFrame, data_dir: str, topic: str, fmt: str = "parquet", options: dict | None = None,
+                order_by: str | None = None) -> None:
     """Append records, key and value unchanged, to a topic (batch).
 
-    For Parquet targets the topic is a ``topic=<name>`` partition of
-    ``target``; for Kafka ``target`` is ignored and ``options`` configure the
-    producer.
+    For files the records join the ``topic_records`` table of ``data_dir``,
+    where every job that takes a folder finds them.  Each gets a position and
+    the current time.  Offsets continue after the topic's last one; with
+    ``order_by``, a column of distinct whole numbers from 0, they follow that
+    column, so readers can restore the order.  One writer at a time may append.
+    For Kafka ``data_dir`` is ignored, ``options`` configure the producer and
+    the broker gives the positions.
     """
-    out = records.select("key", "value").withColumn("topic", F.lit(topic))
+    out = records.withColumn("topic", F.lit(topic))
     if fmt == "kafka":
-        w = out.write.format("kafka")
+        w = out.select("key", "value", "topic").write.format("kafka")
         for k, v in (options or {}).items():
             w = w.option(k, v)
         w.save()
-    else:
-        out.write.mode("append").partitionBy("topic").parquet(target)
+        return
+    spark = records.sparkSession
+    path = table_path(data_dir, "topic_records")
+    first = 0
+    if path_exists(spark, path):
+        last = topic_rows(spark, data_dir, [topic], ["offset"]).agg(F.max("offset")).first()[0]
+        first = 0 if last is None else last + 1
+    if order_by:
+        partition, place = F.lit(0), F.col(order_by)
+    else:  # each task writes its own partition, numbered from its first row
+        partition = F.spark_partition_id()
+        place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    out.select(
+        "key", "value", "topic", partition.cast("int").alias("partition"),
+        (place + F.lit(first)).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
+    ).write.mode("append").parquet(path)
 
 
 def write_topic_stream(records: DataFrame, target: str, topic: str, checkpoint: str, fmt: str = "parquet",
                        options: dict | None = None, trigger: dict | None = None):
-    """Append a stream of records, key and value unchanged, to a topic.
+    """Append a stream of topic records, key and value unchanged, to another topic.
 
-    Parquet targets get a ``topic=<name>`` folder whose sink log makes a
+    For files they keep their positions and times and form the
+    ``topic_records`` table of the folder ``target``, whose sink log makes a
     restart exactly-once; Kafka targets publish with the caller's producer
     options (at least once).  Returns the started query.
     """
-    out = records.select("key", "value").withColumn("topic", F.lit(topic))
+    out = records.withColumn("topic", F.lit(topic)).select(*ENVELOPE_COLUMNS)
     if fmt == "kafka":
-        w = out.writeStream.format("kafka")
+        w = out.select("key", "value", "topic").writeStream.format("kafka")
         for k, v in (options or {}).items():
             w = w.option(k, v)
     else:
-        w = out.writeStream.format("parquet").partitionBy("topic").option("path", target)
+        w = out.writeStream.format("parquet").option("path", table_path(target, "topic_records"))
     return w.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()

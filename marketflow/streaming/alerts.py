@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketflow.operators import monitoring as mon
 from marketflow.sources.tables import read_table, stream_table
+from marketflow.sources.topics import FILES_PER_BATCH
 from marketflow.streaming.common import run_available
 from marketflow.workspace import new_work_dir
 
@@ -79,10 +80,10 @@ def episode_updates(window_start: int, hold_ticks: int = mon.HOLD_TICKS):
 
 def start_episode_stream(spark: SparkSession, data_dir: str, control_dir: str, target: str, checkpoint: str,
                          window_start: int, lateness: str = LATENESS, once: bool = False,
-                         interval: str = "15 seconds"):
+                         interval: str = "15 seconds", files_per_batch: int = FILES_PER_BATCH):
     """Run the per-broker episode state machine over the scrape log stream."""
     brokers = read_table(spark, data_dir, "scrape_targets").where(F.col("job") == mon.BROKER_JOB).select("instance")
-    log = stream_table(spark, data_dir, "scrape_log").select(
+    log = stream_table(spark, data_dir, "scrape_log", files_per_batch).select(
         "instance", "ts", "ok", F.lit(None).cast("bigint").alias("close_idx")
     )
     control = spark.readStream.schema(CONTROL_SCHEMA).parquet(control_dir)
@@ -129,18 +130,22 @@ def read_episodes(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     )
 
 
-def alert_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_episodes_stream(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Broker-down episodes kept by the stream over the whole scrape log.
 
-    The monitoring window is the log's own span: its close marker, at the
-    log's last tick, is on the control input from the start, so one drain of
-    the stream settles every episode.
+    The monitoring window is the log's own span.  It is closed, at the log's
+    last tick, once the stream has read the whole log.  Files of a finished log
+    may come in any order, so no tick counts as complete before that.
     """
     log = read_table(spark, data_dir, "scrape_log")
     first, last = mon.tick_range(log)
+    span = (last - first + 1) * mon.TICK_SECONDS
     work = new_work_dir(spark, "alerts")
     control, out, cp = f"{work}/control", f"{work}/out", f"{work}/checkpoint"
     spark.createDataFrame([], CONTROL_SCHEMA).write.mode("overwrite").parquet(control)
-    close_window(spark, data_dir, control, last)
-    run_available(start_episode_stream(spark, data_dir, control, out, cp, first, once=True))
+    for done in (False, True):
+        if done:
+            close_window(spark, data_dir, control, last, span)
+        run_available(start_episode_stream(spark, data_dir, control, out, cp, first, once=True,
+                                           lateness=f"{span} seconds", files_per_batch=files_per_batch))
     return read_episodes(spark, data_dir, out)

@@ -15,35 +15,48 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketflow.operators import moderation as mod
-from marketflow.sources.tables import read_table
-from marketflow.sources.topics import read_topic
+from marketflow.sources.tables import read_table, table_path
+from marketflow.sources.topics import distinct_positions, read_topic, topic_rows
 from marketflow.streaming.common import run_available, trigger_options
-from marketflow.workspace import path_exists
 from marketflow.workspace import new_work_dir
 
 KEPT_COLUMNS = ["partition", "offset", "key", "value", "timestamp"]
 
 
-def start_moderation(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
+def start_moderation(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
                      once: bool = False, interval: str = "10 seconds",
-                     read_versions=None, starting: str = "earliest"):
+                     read_versions=None, starting: str = "earliest", term_file: str | None = None):
     """Moderate products_raw continuously into ``target/products``.
 
+    ``source`` is a data folder or a stream of records (see ``read_topic``).
     ``read_versions`` returns the current term-list versions; by default it
-    reads the ``term_list_versions`` table afresh.  Kept records go to
-    ``target/products/batch_id=N`` (a replayed batch overwrites its own
-    output), the term-list versions read to ``target/_lists/batch_id=N``
-    and the list versions applied to ``target/_batches/batch_id=N``.
+    reads the ``term_list_versions`` table of the ``source`` folder afresh.
+    With ``term_file``, a text file of one term per line, its current terms
+    judge every record instead.  Kept records form the products topic of the
+    data folder ``target``, at their own positions, so the next job can start
+    from it (a replayed batch overwrites its own output, and a redelivered
+    record repeats its position).  The lists read go to
+    ``target/_lists/batch_id=N`` and the list versions applied to
+    ``target/_batches/batch_id=N``.
     """
-    read_versions = read_versions or (lambda: read_table(spark, data_dir, "term_list_versions"))
-    records = read_topic(spark, data_dir, ["products_raw"], starting, checkpoint).select(*KEPT_COLUMNS)
-    records = records.dropDuplicates(["partition", "offset"])
+    if term_file:
+        def read_versions() -> DataFrame:
+            lines = spark.read.text(term_file)
+            return lines.select(
+                F.lit(1).alias("version"), F.timestamp_seconds(F.lit(0)).alias("saved_at"), F.lit(True).alias("readable"),
+                F.lit(0).alias("line_no"), F.col("value").alias("line"),
+            )
+    elif read_versions is None:
+        def read_versions() -> DataFrame:
+            return read_table(spark, source, "term_list_versions")
+    records = read_topic(spark, source, ["products_raw"], starting, checkpoint).select(*KEPT_COLUMNS)
     lists_root = f"{target}/_lists"
 
     def last_good() -> DataFrame | None:
-        if not path_exists(spark, lists_root):
+        try:
+            saved = spark.read.parquet(lists_root)
+        except AnalysisException:  # no list was ever readable
             return None
-        saved = spark.read.parquet(lists_root)
         top = saved.agg(F.max("batch_id")).first()[0]
         return saved.where(F.col("batch_id") == top).drop("batch_id") if top is not None else None
 
@@ -66,7 +79,8 @@ def start_moderation(spark: SparkSession, data_dir: str, target: str, checkpoint
                 (F.col("timestamp") >= F.col("valid_from"))
                 & (F.col("valid_to").isNull() | (F.col("timestamp") < F.col("valid_to"))),
             ).select("list_version").distinct()
-        kept.write.mode("overwrite").parquet(f"{target}/products/batch_id={batch_id}")
+        kept = kept.withColumn("topic", F.lit("products"))
+        kept.write.mode("overwrite").parquet(f"{table_path(target, 'topic_records')}/batch_id={batch_id}")
         used.write.mode("overwrite").parquet(f"{target}/_batches/batch_id={batch_id}")
 
     return (
@@ -79,7 +93,7 @@ def start_moderation(spark: SparkSession, data_dir: str, target: str, checkpoint
 
 def read_moderated(spark: SparkSession, target: str) -> DataFrame:
     """The products topic written by the job, one row per position."""
-    return spark.read.parquet(f"{target}/products").drop("batch_id").dropDuplicates(["partition", "offset"])
+    return distinct_positions(topic_rows(spark, target, ["products"], KEPT_COLUMNS))
 
 
 def catalog_moderation_stream(spark: SparkSession, data_dir: str) -> DataFrame:

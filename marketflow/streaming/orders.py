@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.operators import orders as ops
+from marketflow.plans.orders import EVENT_SECONDS_MAX, EVENT_SECONDS_MIN
 from marketflow.sources.topics import read_topic
 from marketflow.streaming.common import latest_batch, latest_per_key, run_available, trigger_options
 from marketflow.workspace import new_work_dir
 
 
-def _order_stream(spark: SparkSession, data_dir: str, state_dir: str, starting: str) -> DataFrame:
+def _order_stream(spark: SparkSession, source: str | DataFrame, state_dir: str, starting: str) -> DataFrame:
     """Orders read as a stream from ``starting``, decoded, one row per position."""
-    rows = read_topic(spark, data_dir, ["orders"], starting, state_dir)
+    rows = read_topic(spark, source, ["orders"], starting, state_dir)
     decoded = ops.decode_orders(rows, ["partition", "offset"])
     return decoded.dropDuplicates(["partition", "offset"])
 
 
-def start_running_totals(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
+def start_running_totals(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
                          starting: str = "latest", once: bool = False, interval: str = "10 seconds",
                          fmt: str = "parquet", options: dict | None = None):
     """Keep per-product totals and publish the whole table after each batch.
@@ -36,7 +37,7 @@ def start_running_totals(spark: SparkSession, data_dir: str, target: str, checkp
     ``fmt="kafka"`` the snapshot records go to the ``order_stats`` topic in
     complete mode, with the caller's producer ``options``.
     """
-    totals = ops.order_totals(_order_stream(spark, data_dir, checkpoint, starting))
+    totals = ops.order_totals(_order_stream(spark, source, checkpoint, starting))
     if fmt == "kafka":
         w = ops.encode_stats(totals).writeStream.outputMode("complete").format("kafka").option("topic", "order_stats")
         for k, v in (options or {}).items():
@@ -75,14 +76,14 @@ def order_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest_snapshot(spark, f"{work}/out").select("productId", "totalQuantity")
 
 
-def start_changed_totals(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
+def start_changed_totals(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
                          starting: str = "latest", once: bool = False, interval: str = "10 seconds"):
     """Keep per-product totals and emit only the products changed in each batch.
 
     Changed rows are appended to ``target/changes/batch_id=N``; the totals
     table is the upsert of that log by productId (see ``read_totals_table``).
     """
-    totals = ops.order_totals(_order_stream(spark, data_dir, checkpoint, starting), with_count=True)
+    totals = ops.order_totals(_order_stream(spark, source, checkpoint, starting), with_count=True)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/changes/batch_id={batch_id}")
@@ -109,33 +110,30 @@ def order_totals_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_totals_table(spark, f"{work}/out").select("productId", "totalQuantity", "orders")
 
 
-def start_hourly_units(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
-                       lateness: str = "7 days", once: bool = False, interval: str = "1 minute"):
+def start_hourly_units(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
+                       starting: str = "earliest", once: bool = False, interval: str = "1 minute"):
     """Units per product per event-time hour as a stream.
 
-    Records may arrive up to ``lateness`` after their event time; an hour is
-    written once the watermark passes its end.
+    Each micro-batch writes its own sums to ``target/batch_id=N`` and
+    ``read_hourly_units`` adds them up, so an order counts in its hour however
+    late it arrives and a wrong event time affects no other order.
     """
-    from marketflow.plans.orders import EVENT_SECONDS_MAX, EVENT_SECONDS_MIN
+    decoded = _order_stream(spark, source, checkpoint, starting)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = ops.hourly_units(batch, EVENT_SECONDS_MIN, EVENT_SECONDS_MAX)
+        sums.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    d = _order_stream(spark, data_dir, checkpoint, "earliest")
-    ok = (
-        F.col("productId").isNotNull()
-        & F.col("quantity").isNotNull()
-        & F.col("timestamp").between(EVENT_SECONDS_MIN, EVENT_SECONDS_MAX - 1)
-    )
-    timed = d.where(ok).withColumn("event_time", F.timestamp_seconds("timestamp"))
-    hourly = (
-        timed.withWatermark("event_time", lateness)
-        .groupBy("productId", F.window("event_time", "1 hour").alias("w"))
-        .agg(F.sum(F.col("quantity").cast("long")).alias("units"), F.count(F.lit(1)).alias("orders"))
-        .select("productId", F.col("w.start").alias("hour_start"), "units", "orders")
-    )
     return (
-        hourly.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", target)
+        decoded.writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{checkpoint}/query")
         .trigger(**trigger_options(once, interval))
         .start()
     )
+
+
+def read_hourly_units(spark: SparkSession, target: str) -> DataFrame:
+    """Units and orders per product and hour over all micro-batches."""
+    return spark.read.parquet(target).groupBy("productId", "hour_start").agg(
+        F.sum("units").alias("units"), F.sum("orders").alias("orders")
+    )

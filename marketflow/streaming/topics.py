@@ -7,25 +7,27 @@ from pyspark.sql import functions as F
 
 from marketflow.operators.documents import INDEXED_TOPICS
 from marketflow.operators.topics import MIRRORED_TOPICS
-from marketflow.sources.topics import doc_id, read_topic
+from marketflow.sources.tables import table_path
+from marketflow.sources.topics import distinct_positions, doc_id, read_topic, topic_rows
 from marketflow.streaming.common import latest_per_key, run_available, trigger_options
 from marketflow.workspace import new_work_dir
 
 
-def start_mirror(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
+def start_mirror(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
                  topics=MIRRORED_TOPICS, once: bool = False, interval: str = "10 seconds",
                  fmt: str = "parquet", options: dict | None = None, starting: str = "earliest"):
     """Copy the allowed topics to ``target``, each record to the topic of the same name.
 
-    With the Parquet sink each topic is a ``topic=<name>`` folder and the sink
-    commits every batch in its own log, so a restart neither loses nor repeats
-    records.  With ``fmt="kafka"`` the ``topic`` column routes each record and
-    ``options`` configure the producer (delivery is then at least once, as
-    for any Kafka sink).  Redelivered positions are dropped with streaming
-    deduplication.
+    ``source`` is a data folder or a stream of records (see ``read_topic``).
+    With the Parquet sink ``target`` becomes a data folder that other jobs can
+    start from; the sink commits every batch in its own log, so a restart
+    neither loses nor repeats records.  With ``fmt="kafka"`` the ``topic``
+    column routes each record and ``options`` configure the producer (delivery
+    is then at least once, as for any Kafka sink).  A redelivered record is
+    copied at its own position, by which readers drop it; so the job keeps no
+    state.
     """
-    rows = read_topic(spark, data_dir, topics, starting, checkpoint)
-    rows = rows.dropDuplicates(["topic", "partition", "offset"])
+    rows = read_topic(spark, source, topics, starting, checkpoint)
     trigger = trigger_options(once, interval)
     if fmt == "kafka":
         w = rows.select("topic", "key", "value").writeStream.format("kafka")
@@ -34,8 +36,7 @@ def start_mirror(spark: SparkSession, data_dir: str, target: str, checkpoint: st
         return w.option("checkpointLocation", f"{checkpoint}/query").trigger(**trigger).start()
     return (
         rows.writeStream.format("parquet")
-        .partitionBy("topic")
-        .option("path", target)
+        .option("path", table_path(target, "topic_records"))
         .option("checkpointLocation", f"{checkpoint}/query")
         .trigger(**trigger)
         .start()
@@ -46,10 +47,11 @@ def topic_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and orders topics as copied by the mirror stream."""
     work = new_work_dir(spark, "mirror")
     run_available(start_mirror(spark, data_dir, f"{work}/out", f"{work}/checkpoint", once=True))
-    return spark.read.parquet(f"{work}/out").select("topic", "partition", "offset", "key", "value", "timestamp")
+    columns = ["topic", "partition", "offset", "key", "value", "timestamp"]
+    return distinct_positions(topic_rows(spark, f"{work}/out", MIRRORED_TOPICS, columns))
 
 
-def start_indexing(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
+def start_indexing(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
                    topics=INDEXED_TOPICS, once: bool = False, interval: str = "10 seconds",
                    starting: str = "earliest"):
     """Index the listed topics as documents partitioned by index name.
@@ -58,9 +60,8 @@ def start_indexing(spark: SparkSession, data_dir: str, target: str, checkpoint:
     position, so a replay writes the same ids again and the upsert view
     (``read_index``) keeps one document per id.
     """
-    rows = read_topic(spark, data_dir, topics, starting, checkpoint).where(F.col("value").isNotNull())
+    rows = read_topic(spark, source, topics, starting, checkpoint).where(F.col("value").isNotNull())
     docs = rows.select(F.col("topic").alias("index"), doc_id().alias("doc_id"), F.col("value").alias("source"))
-    docs = docs.dropDuplicates(["doc_id"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("index").parquet(f"{target}/batch_id={batch_id}")

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "topic_records", "catalog_lines", "term_list_versions", "client_commands", "scrape_targets",
     "scrape_log", "jmx_readings", "part", "lineitem", "events", "documents",
+    "visit_commands", "order_users", "committed_offsets",
 ]
 
 

@@ -16,8 +16,8 @@ def test_catalog_file_lines_are_kept_exactly(spark, tmp_path):
     recs = loads.load_catalog_file(spark, str(path), out)
     got = [(r.line_no, r.key, r.value) for r in recs.orderBy("line_no").collect()]
     assert got == [(i + 1, None, v) for i, v in enumerate(lines)]
-    written = spark.read.parquet(out).where(F.col("topic") == "products_raw")
-    assert sorted(r.value for r in written.collect()) == sorted(lines)
+    written = topic_rows(spark, out, ["products_raw"])
+    assert [r.value for r in written.orderBy("offset").collect()] == lines
 
 
 def test_missing_catalog_file_fails(spark, tmp_path):
@@ -31,7 +31,7 @@ def test_checked_catalog_load_splits_lines(spark, test_data_dir, tmp_path):
     loads.load_checked_catalog(spark, folder, target, quarantine)
     status = catalog.catalog_line_validation(spark, folder)
     ok = status.where(F.col("status") == "ok").count()
-    assert spark.read.parquet(target).count() == ok
+    assert topic_rows(spark, target, ["products_raw"]).count() == ok
     assert spark.read.parquet(quarantine).count() == status.count() - ok
 
 
@@ -40,7 +40,7 @@ def test_order_quarantine_split_is_whole(spark, test_data_dir, tmp_path):
     q, passed = str(tmp_path / "q"), str(tmp_path / "passed")
     loads.quarantine_orders(spark, folder, q, passed)
     positions = distinct_positions(topic_rows(spark, folder, ["orders"], ["partition", "offset"])).count()
-    assert spark.read.parquet(q).count() + spark.read.parquet(passed).count() == positions
+    assert spark.read.parquet(q).count() + topic_rows(spark, passed, ["orders"]).count() == positions
     assert spark.read.parquet(q).count() == orders.order_quarantine(spark, folder).count()
 
 

@@ -4,7 +4,7 @@ the small copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from marketflow import streaming
-from marketflow.plans import catalog, commands, moderation, monitoring, orders, search, topics
+from marketflow.plans import catalog, commands, moderation, monitoring, orders, sales, search, topics
 from tests import oracle
 
 CASES = [
@@ -57,6 +57,8 @@ CASES = [
     (search.part_phrase_search, search.PART_PHRASE_SEARCH_SQL),
     (search.part_fuzzy_search, search.PART_FUZZY_SEARCH_SQL),
     (search.documents_bm25_top10, search.DOCUMENTS_BM25_TOP10_SQL),
+    (sales.daily_product_revenue, sales.DAILY_PRODUCT_REVENUE_SQL),
+    (topics.stream_lag_report, topics.STREAM_LAG_REPORT_SQL),
 ]
 
 STREAM_CASES = [

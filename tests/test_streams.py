@@ -6,7 +6,9 @@ import random
 from pyspark.sql import functions as F
 
 from marketflow.plans import monitoring as monitoring_jobs
+from marketflow.sources.topics import distinct_positions, read_topic, topic_rows, write_topic
 from marketflow.streaming import alerts, moderation, orders, topics
+from marketflow.streaming.catalog_search import catalog_file_to_search
 from marketflow.streaming.common import run_available
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -100,7 +102,7 @@ def test_mirror_restart_neither_loses_nor_repeats(spark, make_tables, tmp_path):
     run_available(topics.start_mirror(spark, folder, out, cp, once=True))
     make_tables(topic_records=[(None, "v9", "orders", 0, 9, T0), rows[1]])
     run_available(topics.start_mirror(spark, folder, out, cp, once=True))
-    got = sorted((r.topic, r.offset) for r in spark.read.parquet(out).collect())
+    got = sorted((r.topic, r.offset) for r in distinct_positions(topic_rows(spark, out, ["products", "orders", "products_raw"])).collect())
     assert got == [("orders", 1), ("orders", 9), ("products", 0)]
 
 
@@ -160,22 +162,60 @@ def test_hourly_stream_counts_late_orders_in_their_hour(spark, make_tables, tmp_
     folder = make_tables(topic_records=[rec("a", 2, base + 10, 1, 10), rec("a", 3, base + 3700, 2, 3700)])
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     run_available(orders.start_hourly_units(spark, folder, out, cp, once=True))
-    # Two days later: a late order for the first hour, then a much later one
-    # that moves the watermark past both hours.
-    make_tables(topic_records=[rec("a", 4, base + 20, 3, 2 * 86400), rec("b", 1, base + 9 * 86400, 4, 9 * 86400)])
-    run_available(orders.start_hourly_units(spark, folder, out, cp, once=True))
+    # Two days later: a late order for the first hour, one dated 2096, and another late one.
+    make_tables(topic_records=[rec("a", 4, base + 20, 3, 2 * 86400), rec("b", 1, 3976214400, 4, 9 * 86400)])
+    make_tables(topic_records=[rec("a", 5, base + 30, 5, 10 * 86400)])
     run_available(orders.start_hourly_units(spark, folder, out, cp, once=True))
     got = sorted((r.productId, int(r.hour_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.units, r.orders)
-                 for r in spark.read.parquet(out).collect())
-    assert got == [("a", base, 6, 2), ("a", base + 3600, 3, 1)]
+                 for r in orders.read_hourly_units(spark, out).collect())
+    assert got == [("a", base, 11, 3), ("a", base + 3600, 3, 1), ("b", 3976214400, 1, 1)]
 
 
 def test_stream_topic_writer_appends_records(spark, make_tables, tmp_path):
-    from marketflow.sources.topics import read_topic, write_topic_stream
+    from marketflow.sources.topics import write_topic_stream
 
     folder = make_tables(topic_records=[order("a", 2, 1), order("b", 1, 2)])
     out = str(tmp_path / "topics")
     q = write_topic_stream(read_topic(spark, folder, ["orders"]), out, "orders_copy", str(tmp_path / "cp"))
     run_available(q)
-    got = sorted(r.value for r in spark.read.parquet(out).where(F.col("topic") == "orders_copy").collect())
+    got = sorted(r.value for r in topic_rows(spark, out, ["orders_copy"]).collect())
     assert got == sorted([order("a", 2, 1)[1], order("b", 1, 2)[1]])
+
+
+def test_catalog_file_is_searchable_in_any_batch_size(spark, make_tables):
+    lines = ['﻿{"id":"p1","name":"Red Lamp"}', "not json", '{"id":"p2","name":"Lamp rum"}', '{"id":"p3","name":"Lamp"}']
+    folder = make_tables(
+        catalog_lines=list(enumerate(lines, start=1)),
+        term_list_versions=[(1, T0, True, 1, "lamp"), (2, T0, True, 1, " RUM\t"), (3, T0, False, 1, None)],
+        client_commands=[(7, T0, "h", ["search", "lamp"]), (8, T0, "h", ["search", "rum"])],
+    )
+    for files in (1, 1000):
+        got = catalog_file_to_search(spark, folder, files_per_batch=files).orderBy("rank").collect()
+        assert [(r.command_id, r.rank, r.line_no, r.source) for r in got] == [(7, 1, 4, lines[3]), (7, 2, 1, lines[0])]
+
+
+def test_published_order_changes_the_running_total(spark, make_tables, tmp_path):
+    folder = make_tables(topic_records=[order("a", 2, 1)])
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    run_available(orders.start_running_totals(spark, folder, out, cp, starting="earliest", once=True))
+    write_topic(spark.createDataFrame([order("a", 3, 0)[:2]], "key string, value string"), folder, "orders")
+    run_available(orders.start_running_totals(spark, read_topic(spark, folder, ["orders"]), out, cp, once=True))
+    assert snapshot(spark, out) == {"a": 5}
+
+
+def test_unreadable_first_list_lets_records_pass(spark, make_tables, tmp_path):
+    folder = make_tables(topic_records=[product(1, "rum cake", T0)])
+    out = str(tmp_path / "out")
+    missing = str(tmp_path / "no-such-term-file")
+    run_available(moderation.start_moderation(spark, folder, out, str(tmp_path / "cp"), once=True, term_file=missing))
+    assert [r.offset for r in moderation.read_moderated(spark, out).collect()] == [1]
+
+
+def test_alert_stream_reads_the_log_in_many_batches(spark, test_data_dir, tmp_path):
+    folder = f"{test_data_dir}/sf0.001"
+    log = spark.read.parquet(f"{folder}/scrape_log.parquet")
+    log.repartitionByRange(4, "ts").write.parquet(str(tmp_path / "scrape_log.parquet"))
+    spark.read.parquet(f"{folder}/scrape_targets.parquet").write.parquet(str(tmp_path / "scrape_targets.parquet"))
+    got = sorted(tuple(r) for r in alerts.alert_episodes_stream(spark, str(tmp_path), files_per_batch=1).collect())
+    want = sorted(tuple(r) for r in monitoring_jobs.instance_down_episodes(spark, folder).collect())
+    assert got == want
