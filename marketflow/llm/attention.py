@@ -66,6 +66,22 @@ class Model:
         a /= a.sum(axis=2, keepdims=True)
         return x, q, a, a @ x
 
+    def seen(self, ids: np.ndarray, since: int) -> np.ndarray:
+        """Embeddings and what attention gathers, for the places of windows from ``since`` on."""
+        w = self.weights
+        x = w["token"].take(ids, axis=0)
+        own = x[:, since:]
+        q = own.reshape(-1, WIDTH) @ w["match"]
+        a = q.reshape(own.shape) @ x.transpose(0, 2, 1)
+        a += (w["place"] + PAST)[since:]
+        with np.errstate(over="ignore"):
+            total = np.exp(a, out=a).reshape(-1, WINDOW) @ np.ones(WINDOW, dtype=np.float32)
+        if (np.isfinite(total) & (total > 0)).all():
+            h = a @ x / total.reshape(*own.shape[:2], 1)
+        else:  # numbers too large for a plain sum
+            h = self.attend(ids)[3][:, since:]
+        return np.concatenate([own, h], axis=2)
+
     def log_classes(self, ids: np.ndarray, z: np.ndarray) -> np.ndarray:
         """Class logits after each id, with the log of their sum taken off."""
         logits = z @ self.weights["out"]
@@ -77,7 +93,7 @@ class Model:
     def log_of(self, ids: np.ndarray, z: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Log of the probability of one class after each id."""
         logits = z @ self.weights["out"]
-        logits += self.log_class[ids]
+        logits += self.log_class.take(ids, axis=0)
         chosen = logits[np.arange(len(ids)), classes]
         with np.errstate(over="ignore"):
             total = np.exp(logits, out=logits) @ np.ones(CLASSES, dtype=np.float32)
@@ -134,17 +150,15 @@ class Model:
         turn = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
         first = (stops - sizes)[text] + turn * STEP
         total = np.zeros(len(texts))
-        for at in range(0, len(text), BATCH):
-            some = slice(at, at + BATCH)
-            place = first[some, None] + np.arange(WINDOW)
-            scored = place < stops[text[some], None]
-            # The start of a later window only gives context: the one before has scored it.
-            scored[turn[some] > 0, : WINDOW - STEP] = False
-            place = np.minimum(place, len(ids) - 1)
-            x, _, _, h = self.attend(ids[place])
-            z = np.concatenate([x[scored], h[scored]], axis=1)
-            now, then = ids[place[scored]], after[place[scored]]
-            found = self.log_of(now, z, self.class_of[then]) + self.log_next[now, then]
-            rows = np.repeat(np.arange(scored.shape[0]), scored.sum(axis=1))
-            total += np.bincount(text[some][rows], found, minlength=len(texts))
+        # The start of a later window only gives context: the one before has scored it.
+        for since, group in ((0, np.flatnonzero(turn == 0)), (WINDOW - STEP, np.flatnonzero(turn > 0))):
+            for at in range(0, len(group), BATCH):
+                some = group[at : at + BATCH]
+                place = first[some, None] + np.arange(WINDOW)
+                scored = place[:, since:] < stops[text[some], None]
+                z = self.seen(ids.take(place, mode="clip"), since)[scored]
+                place = place[:, since:][scored]
+                now, then = ids[place], after[place]
+                found = self.log_of(now, z, self.class_of[then]) + self.log_next[now, then]
+                total += np.bincount(np.repeat(text[some], scored.sum(axis=1)), found, minlength=len(texts))
         return total

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.llm.common import saved
 from marketflow.llm.tokens import default_tokenizer, word_encoder
 
 SEQUENCE = 2048
@@ -59,30 +60,33 @@ def write_shards(
 ) -> DataFrame:
     """Write the shards into ``folder`` and return where every document's tokens lie.
 
-    ``docs`` must come straight from files: their splits, read twice in the same
-    way, fix the order of the documents.  ``folder`` is a path or URI that all
-    executors can write to.  The result has a row per document and sequence:
+    The texts are encoded once and their ids saved; the order in which they are
+    read is that of the tokens.  ``folder`` is a path or URI that all executors
+    can write to.  The result has a row per document and sequence:
     ``doc_id, start`` (the document's tokens before), ``length, slot, offset``
     (place in the sequence) and ``shard``.  A null text is one end token.  The
     last sequence is filled up with end tokens.  The files are written when the
-    result is computed; a file that is there in full is not written again.
+    result is computed; a file that is there in full is not written again, so a
+    broken run is taken up with the same ``docs``, read in the same splits.
     """
     tokenizer = tokenizer or default_tokenizer()
     given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     end = np.array([END], dtype=ID)
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's ids and their place among those of its input split."""
         encoder = word_encoder(tokenizer)
+        split, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                yield doc_id, np.r_[np.frombuffer(encoder.encode((text.as_py() or b"").split()), "<u4").astype(ID), end]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(len(ids) for _, ids in encoded(batches))
-        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([total])], ["split", "n"])
+            ids = [np.r_[np.frombuffer(encoder.encode((t.as_py() or b"").split()), "<u4").astype(ID), end] for t in batch["text"]]
+            stops = at + np.cumsum([len(i) for i in ids], dtype=np.int64)
+            columns = [pa.array([split] * len(ids), pa.int32()), pa.array(stops), batch["doc_id"], pa.array([i.tobytes() for i in ids], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["split", "stop", "doc_id", "ids"])
+            at = int(stops[-1]) if len(stops) else at
 
+    lines = saved(spark, given.mapInArrow(encoded, "split int, stop long, doc_id long, ids binary"))
     # One number per input split, not per document.
-    totals = dict(map(tuple, given.mapInArrow(count, "split long, n long").collect()))
+    totals = {r["split"]: r["n"] for r in lines.groupBy("split").agg(F.max("stop").alias("n")).collect()}
     before, tokens = {}, 0
     for split in sorted(totals):
         before[split] = tokens
@@ -93,24 +97,23 @@ def write_shards(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Parts of documents, each within one sequence."""
-        split = TaskContext.get().partitionId()
-        at = before.get(split, 0)
         rows: list[tuple] = []
         held = 0
-        for doc_id, ids in encoded(batches):
-            start = 0
-            while start < len(ids):
-                offset = at % sequence
-                part = ids[start : start + sequence - offset]
-                rows.append((doc_id, start, len(part), at // sequence, offset, part.tobytes()))
-                start += len(part)
-                at += len(part)
-                held += len(part)
-            if held > 1 << 20:
-                yield parts(rows)
-                rows, held = [], 0
-        if at - before.get(split, 0) != totals.get(split, 0):
-            raise RuntimeError("the input changed while its tokens were written")
+        for batch in batches:
+            for split, stop, doc_id, ids in zip(*(batch[c].to_pylist() for c in ("split", "stop", "doc_id")), batch["ids"]):
+                ids = np.frombuffer(ids.as_buffer(), ID)
+                at = before[split] + stop - len(ids)
+                start = 0
+                while start < len(ids):
+                    offset = at % sequence
+                    part = ids[start : start + sequence - offset]
+                    rows.append((doc_id, start, len(part), at // sequence, offset, part.tobytes()))
+                    start += len(part)
+                    at += len(part)
+                    held += len(part)
+                if held > 1 << 20:
+                    yield parts(rows)
+                    rows, held = [], 0
         if rows:
             yield parts(rows)
 
@@ -134,7 +137,7 @@ def write_shards(
 
     places = "doc_id long, start long, length long, slot long, offset long, shard long"
     return (
-        given.mapInArrow(cut, places + ", ids binary")
+        lines.mapInArrow(cut, places + ", ids binary")
         .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("slot", "offset")
         .mapInArrow(write, places)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import struct
+from codecs import charmap_decode
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -10,6 +12,9 @@ import numpy as np
 
 #: Words whose ids a task remembers before it starts anew.
 REMEMBERED = 600_000
+#: How byte-level vocabularies write each byte: visible characters as they are, the others numbered from 256.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLING = "".join(chr(b) if b in _VISIBLE else chr(256 + b - sum(v < b for v in _VISIBLE)) for b in range(256))
 
 
 def default_tokenizer() -> str:
@@ -51,31 +56,36 @@ class WordEncoder:
         """Remember the ids of words, encoding only what is new about them."""
         parts = {w: self._parts(w) for w in words}
         new = {p for ps in parts.values() for p in ps if p not in self.ids}
-        # The vocabulary's own form of a plain word is the word itself.
-        plain = {p for p in new if p.isalpha() and p.islower()}
-        for word in plain:
-            self._put(word, [t.id for t in self.tokenizer.model.tokenize(word.decode())])
-        others = [p for p in new if p not in plain]
-        texts = [p.decode("utf-8", "replace") for p in others]
-        letters = [i for i, t in enumerate(texts) if t.isalpha()]
+        others, letters = [], []
+        tokenize = self.tokenizer.model.tokenize
+        for part in new:
+            text = part.decode("utf-8", "replace").lower()
+            if not text.isalpha():
+                others.append(part)
+            elif text.isascii() or max(text) <= "\u00ff":
+                # Plain words need none of the steps before the model but their spelling in bytes.
+                self._put(part, [t.id for t in tokenize(charmap_decode(text.encode(), "strict", SPELLING)[0])])
+            else:
+                letters.append(part)
         for at in range(0, len(letters), 1000):
             some = letters[at : at + 1000]
-            line = np.array(self._encode([" ".join(texts[i] for i in some)])[0], dtype=np.int64)
+            line = np.array(self._encode([b" ".join(some).decode("utf-8", "replace")])[0], dtype=np.int64)
             stops = np.flatnonzero(self.closes[line]) + 1
             if len(stops) == len(some):
-                for i, ids in zip(some, np.split(line, stops)):
-                    self._put(others[i], ids)
-        left = [i for i, p in enumerate(others) if p not in self.ids]
-        for i, ids in zip(left, self._encode([texts[i] for i in left])):
-            self._put(others[i], ids)
+                for word, ids in zip(some, np.split(line, stops)):
+                    self._put(word, ids.tolist())
+            else:
+                others += some
+        for part, ids in zip(others, self._encode([p.decode("utf-8", "replace") for p in others])):
+            self._put(part, ids)
         for word, ps in parts.items():
             self.ids[word] = b"".join([self.ids[p] for p in ps])
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _put(self, word: bytes, ids) -> None:
-        self.ids[word] = np.array(ids, dtype="<u4").tobytes()
+    def _put(self, word: bytes, ids: list[int]) -> None:
+        self.ids[word] = struct.pack(f"<{len(ids)}I", *ids)
 
     @staticmethod
     def _parts(word: bytes) -> tuple[bytes, ...]:
