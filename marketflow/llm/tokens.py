@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import struct
 from codecs import charmap_decode
 from collections.abc import Iterable
@@ -12,6 +13,8 @@ import numpy as np
 
 #: Words whose ids a task remembers before it starts anew.
 REMEMBERED = 600_000
+#: Punctuation after a word, which is encoded apart from it.
+MARKS = string.punctuation.replace("'", "").encode()
 #: How byte-level vocabularies write each byte: visible characters as they are, the others numbered from 256.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 SPELLING = "".join(chr(b) if b in _VISIBLE else chr(256 + b - sum(v < b for v in _VISIBLE)) for b in range(256))
@@ -54,19 +57,27 @@ class WordEncoder:
 
     def learn(self, words: Iterable[bytes]) -> None:
         """Remember the ids of words, encoding only what is new about them."""
-        parts = {w: self._parts(w) for w in words}
-        new = {p for ps in parts.values() for p in ps if p not in self.ids}
+        known, tokenize = self.ids, self.tokenizer.model.tokenize
+        rest = []
+        for word in words:
+            core = word.rstrip(MARKS)
+            text = core.decode("utf-8", "replace").lower()
+            if not text.isalpha() or not text.isascii() and max(text) > "\u00ff":
+                rest.append(word)
+                continue
+            # Plain words need none of the steps before the model but their spelling in bytes.
+            ids = [t.id for t in tokenize(charmap_decode(text.encode(), "strict", SPELLING)[0])]
+            own = struct.pack(f"<{len(ids)}I", *ids)
+            if len(core) < len(word):
+                marks = word[len(core) :]
+                if marks not in known:
+                    self._put(marks, self._encode([marks.decode()])[0])
+                own += known[marks]
+            known[word] = own
+        parts = {w: self._parts(w) for w in rest}
         others, letters = [], []
-        tokenize = self.tokenizer.model.tokenize
-        for part in new:
-            text = part.decode("utf-8", "replace").lower()
-            if not text.isalpha():
-                others.append(part)
-            elif text.isascii() or max(text) <= "\u00ff":
-                # Plain words need none of the steps before the model but their spelling in bytes.
-                self._put(part, [t.id for t in tokenize(charmap_decode(text.encode(), "strict", SPELLING)[0])])
-            else:
-                letters.append(part)
+        for part in {p for ps in parts.values() for p in ps if p not in known}:
+            (letters if part.decode("utf-8", "replace").isalpha() else others).append(part)
         for at in range(0, len(letters), 1000):
             some = letters[at : at + 1000]
             line = np.array(self._encode([b" ".join(some).decode("utf-8", "replace")])[0], dtype=np.int64)
@@ -93,7 +104,7 @@ class WordEncoder:
         if b"<|" in word:  # special tokens are in lower case only
             return (word,)
         word = word.lower()
-        core = word.rstrip(b".,;:!?")
+        core = word.rstrip(MARKS)
         if core == word or not core[-4:].decode("utf-8", "ignore")[-1:].isalnum():
             return (word,)
         return core, word[len(core) :]
