@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.common import saved
 from marketflow.llm.tokens import default_tokenizer, word_encoder
+from marketflow.workspace import new_work_dir
 
 SEQUENCE = 2048
 END = 0
@@ -84,7 +84,10 @@ def write_shards(
             yield pa.RecordBatch.from_arrays(columns, ["split", "stop", "doc_id", "ids"])
             at = int(stops[-1]) if len(stops) else at
 
-    lines = saved(spark, given.mapInArrow(encoded, "split int, stop long, doc_id long, ids binary"))
+    saved = new_work_dir(spark, "token-ids")
+    lines = given.mapInArrow(encoded, "split int, stop long, doc_id long, ids binary")
+    lines.write.option("compression", "zstd").parquet(saved)
+    lines = spark.read.parquet(saved)
     # One number per input split, not per document.
     totals = {r["split"]: r["n"] for r in lines.groupBy("split").agg(F.max("stop").alias("n")).collect()}
     before, tokens = {}, 0
