@@ -62,6 +62,12 @@ def postings(docs: DataFrame, id_col: str, text_col: str, pattern: str = WORD_PA
     )
 
 
+def document_words(docs: DataFrame, id_col: str, text_col: str, pattern: str = WORD_PATTERN) -> DataFrame:
+    """``(term, doc_id)``: each document's distinct words, in time linear in its length."""
+    words = F.explode(F.array_distinct(tokens(F.col(text_col), pattern)))
+    return docs.select(words.alias("term"), F.col(id_col).alias("doc_id"))
+
+
 def corpus_stats(doc_terms: DataFrame) -> tuple[int, float]:
     """(N, avgdl) over documents with at least one word; one aggregate row.
     ``doc_terms`` has ``doc_len``, the document's word count."""

@@ -76,7 +76,7 @@ def search_names(spark: SparkSession, documents: DataFrame, data_dir: str, k: in
 def name_word_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product document sharing a name word with each search text."""
     docs = name_documents(spark, data_dir)
-    post = s.postings(docs, "doc_id", "name").select("term", "doc_id")
+    post = s.document_words(docs, "doc_id", "name")
     texts, words = _text_words(spark, data_dir)
     pairs = words.join(post, "term").select("text", "doc_id").distinct()
     out = texts.join(pairs, "text").select("command_id", "doc_id")
@@ -85,7 +85,7 @@ def name_word_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_result_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search texts that match no product name, with how often each was typed."""
-    vocab = name_postings(spark, data_dir).select("term").distinct()
+    vocab = s.document_words(name_documents(spark, data_dir), "doc_id", "name").select("term").distinct()
     texts, words = _text_words(spark, data_dir)
     hit = words.join(vocab, "term", "left_semi").select("text").distinct()
     failing = texts.join(hit, "text", "left_anti")
@@ -98,7 +98,7 @@ def search_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_cmd = s.query_word_table(texts, "command_id", "text")
     counts = per_cmd.groupBy(F.col("term").alias("word")).agg(F.count(F.lit(1)).alias("commands"))
     df = (
-        name_postings(spark, data_dir)
+        s.document_words(name_documents(spark, data_dir), "doc_id", "name")
         .join(counts.select(F.col("word").alias("term")), "term", "left_semi")
         .groupBy(F.col("term").alias("word"))
         .agg(F.count(F.lit(1)).alias("documents"))
@@ -114,7 +114,7 @@ def moderated_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = distinct_positions(topic_rows(spark, data_dir, ["products_raw"], ["partition", "offset", "value"]))
     kept = mod.drop_banned(raw, terms)
     docs = name_documents(spark, data_dir, "products_raw", records=kept)
-    post = s.postings(docs, "doc_id", "name").select("term", "doc_id")
+    post = s.document_words(docs, "doc_id", "name")
     texts, words = _text_words(spark, data_dir)
     pairs = words.join(post, "term").select("text", "doc_id").distinct()
     return texts.join(pairs, "text").select("command_id", "doc_id")
