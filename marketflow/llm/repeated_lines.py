@@ -1,16 +1,20 @@
-"""Remove passages that repeat across documents, by windows of three lines.
-
-Every three consecutive lines of a document form a window; windows overlap, and
-blank lines don't count.  Of a window that occurs more than once, the first
-occurrence stays (smallest identifier, then position) and the lines of all
-later ones go.  Overlapping windows cover a passage of any length.  Only hashes
-of windows are compared across documents; copies meet as partial minima, so a
-passage in every document loads no single task.
+"""Remove passages that repeat across documents, by windows of three sentences.
+
+Sentences end at a line's end too, and blank lines don't count.  Every three
+consecutive sentences of a document form a window, and so do one or two that
+have ``LONG`` words; windows overlap.  Of a window that occurs more than once,
+the first occurrence stays (smallest identifier, then position) and the
+sentences of all later ones go.  Overlapping windows cover a passage of any
+length, wherever in a line it starts or ends.  Only hashes of windows are
+compared across documents; copies meet as partial minima, so a passage in every
+document loads no single task.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -20,38 +24,77 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from marketflow.llm.common import saved
 
-LINES = 3
-
-
-def filled_lines(text: str | None) -> tuple[list[str], list[int]]:
-    """The lines of a text and the places of those that aren't blank."""
-    lines = (text or "").split("\n")
-    return lines, [i for i, line in enumerate(lines) if line.strip()]
+SENTENCES = 3
+#: Words that make a window of fewer sentences.
+LONG = 50
+#: Windows that a task holds before it passes them on.
+HELD_WINDOWS = 100_000
+#: The end of a sentence with the white space after it.
+END = re.compile(r"""[.!?…]["'”’»)\]]*\s+|[。！？][”’」』）]*\s*""")
+
+
+def sentences(text: str | None) -> list[tuple[int, str]]:
+    """The sentences of a text that aren't blank, each with the place of its line."""
+    found = []
+    for place, line in enumerate((text or "").split("\n")):
+        at = 0
+        for stop in (*(m.end() for m in END.finditer(line)), len(line)):
+            if line[at:stop].strip():
+                found.append((place, line[at:stop]))
+            at = stop
+    return found
+
+
+def without(text: str, gone: set[int]) -> tuple[str, list[int]]:
+    """The text without some of its sentences, and the places of the lines that nothing is left of."""
+    lines = text.split("\n")
+    left: dict[int, list[str]] = {}
+    cut = set()
+    for i, (place, sentence) in enumerate(sentences(text)):
+        kept = left.setdefault(place, [])
+        if i in gone:
+            cut.add(place)
+        else:
+            kept.append(sentence)
+    removed = sorted(place for place in cut if not left[place])
+    for place in cut:
+        lines[place] = "".join(left[place]).rstrip()
+    return "\n".join(x for i, x in enumerate(lines) if i not in cut or left[i]), removed
 
 
 def windows(docs: DataFrame) -> DataFrame:
-    """``(id, body, at, window)``: a 128-bit hash of each window; ``at`` counts filled lines."""
+    """``(id, body, at, size, window)``: a 128-bit hash of each window of ``size`` sentences from ``at`` on."""
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * 5
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "body", "at", "size", "window"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
         for batch in batches:
-            rows = []
-            for doc_id, body, text in zip(*(batch[c].to_pylist() for c in ("id", "body", "text"))):
-                lines, filled = filled_lines(text)
-                own = [lines[i].strip() for i in filled]
-                rows += [(doc_id, body, i, xxhash.xxh3_128_digest("\n".join(own[i : i + LINES]).encode("utf-8", "replace")))
-                         for i in range(len(own) - LINES + 1)]
-            columns = zip(*rows) if rows else [()] * 4
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "body", "at", "window"])
-
-    return docs.select("id", "body", "text").mapInArrow(run, "id long, body long, at int, window binary")
+            for doc_id, body, text in zip(batch["id"].to_pylist(), batch["body"].to_pylist(), batch["text"]):
+                own = [x.strip() for _, x in sentences(text.as_py())]
+                hashes = [xxhash.xxh3_128_digest(x.encode("utf-8", "replace")) for x in own]
+                until = [0, *accumulate(len(x.split()) for x in own)]
+                for at in range(len(own)):
+                    for size in range(1, min(SENTENCES, len(own) - at) + 1):
+                        if size == SENTENCES or until[at + size] - until[at] >= LONG:
+                            rows.append((doc_id, body, at, size, xxhash.xxh3_128_digest(b"".join(hashes[at : at + size]))))
+                    if len(rows) >= HELD_WINDOWS:
+                        yield table(rows)
+                        rows = []
+        yield table(rows)
+
+    return docs.select("id", "body", "text").mapInArrow(run, "id long, body long, at int, size int, window binary")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every document with its ``text`` cleaned, ``removed`` and ``n_lines``.
 
-    ``removed`` lists the places of the removed lines, from 0, of ``n_lines``
-    in all.  Texts of fewer than three filled lines stay as they are, null too.
+    ``removed`` lists the places of the lines that are gone, from 0, of
+    ``n_lines`` in all; a line that keeps some of its sentences isn't among
+    them.  Texts without a window stay as they are, null too.
     Rows that repeat both identifier and text count as one document; a null
     identifier comes first.  The other columns stay, except those two names.
     """
@@ -64,11 +107,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
     found = saved(spark, windows(keyed))
     place = F.struct("id", "body", "at")
-    repeated = found.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
-    later = found.join(repeated.drop("last"), "window").filter(place != F.col("first"))
-    # Where a passage overlaps its own first occurrence, the lines of that one stay.
+    # Both sides of each join are saved tables, so that Spark can split a common passage's rows over tasks.
+    repeated = saved(spark, found.groupBy("window").count().filter("count > 1").select("window"))
+    again = saved(spark, found.join(repeated.hint("shuffle_hash"), "window", "left_semi"))
+    first = saved(spark, again.groupBy("window").agg(F.min(place).alias("first")))
+    later = again.join(first, "window").filter(place != F.col("first"))
+    # Where a passage overlaps its own first occurrence, the sentences of that one stay.
     own = (F.col("first.id") == F.col("id")) & (F.col("first.body") == F.col("body"))
-    gone = F.sequence(F.when(own, F.greatest("at", F.col("first.at") + LINES)).otherwise(F.col("at")), F.col("at") + LINES - 1)
+    gone = F.sequence(F.when(own, F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at")), F.col("at") + F.col("size") - 1)
     spans = later.groupBy("id", "body").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(gone)))).alias("gone"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,11 +122,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
             texts, removed, sizes = [], [], []
             for text, gone in zip(batch["text"], batch["gone"].to_pylist()):
                 text = text.as_py()
-                lines, filled = filled_lines(text)
-                drop = {filled[i] for i in gone or ()}
-                texts.append("\n".join(x for i, x in enumerate(lines) if i not in drop) if drop else text)
-                removed.append(sorted(drop))
-                sizes.append(0 if text is None else len(lines))
+                cleaned, places = without(text, set(gone)) if gone else (text, [])
+                texts.append(cleaned)
+                removed.append(places)
+                sizes.append(0 if text is None else text.count("\n") + 1)
             arrays = [pa.array(texts, pa.string()) if c == "text" else batch[f"_{c}"] for c in columns]
             yield pa.RecordBatch.from_arrays(
                 [*arrays, pa.array(removed, pa.list_(pa.int32())), pa.array(sizes, pa.int32())], [*columns, "removed", "n_lines"]
