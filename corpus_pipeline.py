@@ -17,7 +17,7 @@ from marketflow.workspace import new_work_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter, which are in no language."""
     found = language.identify(docs, language.learn(spark, docs, F.lit(True)), docs.columns)
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    return found.filter(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -92,8 +92,8 @@ class Filters:
             fill[i] = np.count_nonzero(bits[:, i // 8] & (1 << i % 8)) / slots
         return cls(languages, bits, fill**HASHES)
 
-    def decide(self, text: str | None) -> tuple[str, float]:
-        """The language and its share of the n-grams, from 0 to 1."""
+    def decide(self, text: str | None) -> tuple[str | None, float]:
+        """The language and its share of the n-grams, from 0 to 1; no language if letters are there but can't be told."""
         hits, total = np.zeros(8 * self.bits.shape[1]), 0
         for code in ngrams(text or ""):
             first, *others = _slots(code, len(self.bits))
@@ -105,7 +105,7 @@ class Filters:
                 hits[8 * byte : 8 * byte + 8] += seen @ _BIT_OF_BYTE
             total += len(code)
         if not total or not self.languages:
-            return UNKNOWN, 0.0
+            return None if any(map(str.isalpha, text or "")) else UNKNOWN, 0.0
         share = (hits[: len(self.languages)] / total - self.false_rate) / (1 - self.false_rate)
         best = int(np.argmax(share))
         return self.languages[best], float(np.clip(share[best], 0, 1))
@@ -161,7 +161,8 @@ def learn(spark: SparkSession, docs: DataFrame, use: Column) -> Filters:
 def identify(docs: DataFrame, filters: Filters, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of every document, ``lang_pred`` and ``score``.
 
-    ``und`` with score 0 stands for a null text or one without letters.
+    ``und`` with score 0 stands for a null text or one without letters, null
+    with score 0 for letters whose language can't be told, as when none was learned.
     """
     given = docs.select(*keep, F.col("text").alias("_text"))
     shared = docs.sparkSession.sparkContext.broadcast(filters)  # fixed size: SLOTS times a bit per language

@@ -26,6 +26,12 @@ def test_each_stage_on_its_input(spark):
     assert mixed.columns == docs.columns and 3 not in {r.doc_id for r in mixed.collect()}
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(1, "some text", None, "s", 9, 1), (2, "12 a", None, "s", 4, 1), (3, "123", None, "s", 3, 1), (4, None, None, "s", 0, 1)]
+    kept = stage("language identification")(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_run_packs_documents(spark, tmp_path):
     rows = [(i, f"text number {i} of all", "en", f"s{i % 3}", 1, 1) for i in range(60)] + [(70, None, None, None, None, None)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
