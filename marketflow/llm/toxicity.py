@@ -177,9 +177,9 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, use: Column)
 
     sums = (F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     sizes = Counter({bool(r["toxic"]): r["count"] for r in known.groupBy("toxic").count().collect()})
-    # Copies must not vouch for a term: of documents with the same longest word one counts.
-    longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda w: F.struct(F.length(w), w)))
-    apart = known.withColumn("longest", longest).dropDuplicates(["longest", "toxic"]).select("text", "toxic")
+    # Copies must not vouch for a term: of documents with the same words in the same order one counts.
+    content = F.md5(F.lower(F.regexp_replace("text", r"[^\p{L}\p{N}]+", " ")).cast("binary"))
+    apart = known.withColumn("content", content).dropDuplicates(["content", "toxic"]).select("text", "toxic")
     words = apart.mapInArrow(
         tally(lambda text: set(WORD.findall((text or "").lower())), [("word", pa.string())]), "word string, bad long, good long"
     )

@@ -49,6 +49,23 @@ def test_held_out_accuracy(spark, test_data_dir):
     assert right >= 0.9 * (right + counts.get((1, 0), 0)) and right >= 0.9 * (right + counts.get((0, 1), 0))
 
 
+def labelled(spark, texts):
+    """Tables of documents and labels from pairs of text and label."""
+    rows = [(i, text, toxic) for i, (text, toxic) in enumerate(texts)]
+    both = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return both.select("doc_id", "text"), both.select("doc_id", "toxic")
+
+
+def test_documents_with_a_common_footer_all_count(spark):
+    # Texts and the insult are made up for the test.
+    footer = "https://forum.example/a-very-long-address-below-every-post"
+    texts = [(f"you{i} are a blockhead {footer}", 1) for i in range(60)] + [(f"thanks{i} a lot {footer}", 0) for i in range(200)]
+    judge = toxicity.learn(spark, *labelled(spark, texts), F.lit(True))
+    assert "blockhead" in judge.lexicon.terms and judge.score("Such a blockhead") > 0.5
+    copies = [("a gladiolus blockhead", 1)] * 60 + texts[60:]
+    assert not toxicity.learn(spark, *labelled(spark, copies), F.lit(True)).lexicon.terms
+
+
 @pytest.mark.parametrize("toxic", [[1, 0, None, 1], []])
 def test_odd_rows(spark, toxic):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (None, "x"), (2, ""), (4, "word " * 50_000)], "doc_id long, text string")
