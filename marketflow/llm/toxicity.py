@@ -1,7 +1,7 @@
 """Toxicity from a learned lexicon, misspellings included.
 
-The lexicon holds the words that labelled toxic documents use and clean ones
-don't.  It is stored as a trie, which a Levenshtein automaton of each text word
+The lexicon holds the words that labelled toxic documents use far more often
+than clean ones do, quotations aside.  It is stored as a trie, which a Levenshtein automaton of each text word
 walks, so that a word one edit away from a term is caught too.  Every match is
 weighed by how often labelled documents with such a match are toxic: matches
 are told apart by term, by exact or misspelled form, and by their context
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -25,10 +26,10 @@ from marketflow.llm.common import saved
 
 #: Terms at most, the ones in most toxic documents.
 LEXICON = 20_000
-#: A term must occur in so many toxic documents that chance alone would give this many terms at most.
+#: A term must lean to toxic documents so clearly that chance alone would give this many terms at most.
 CHANCE_TERMS = 0.05
-#: The share of toxic documents among all with a term.
-MIN_SHARE = 0.9
+#: How many times as often toxic documents must use a term as clean ones, quotations aside.
+MIN_RATIO = 5
 #: Shorter terms must be spelled right.
 MIN_FUZZY = 5
 #: Words on either side that a match's context takes in.
@@ -40,11 +41,35 @@ REMEMBERED = 500_000
 
 WORD = re.compile(r"[^\W_]+")
 QUOTES = "\"“”„«»‹›"
+QUOTE = re.compile(f"[{QUOTES}]")
 REPORTING = frozenset(
     "said says saying called calls calling word words term terms phrase quote quoted quotes wrote writes means meaning slur insult".split()
 )
 
 
+def is_quoted(text: str, words: list[tuple[str, int, int]], i: int) -> bool:
+    """Whether the context window of word ``i`` speaks for a quotation; ``words`` has each one's start and end."""
+    near = words[max(0, i - CONTEXT) : i + CONTEXT + 1]
+    before, after = text[max(0, near[0][1] - 1) : words[i][1]], text[words[i][2] : near[-1][2] + 1]
+    if any(q in before for q in QUOTES) and any(q in after for q in QUOTES):
+        return True
+    return any(w in REPORTING for w, _, _ in near)
+
+
+def own_words(text: str | None) -> set[str]:
+    """The words that a text uses outside quotations."""
+    text = (text or "").lower()
+    found = set(WORD.findall(text))
+    if REPORTING.isdisjoint(found) and not any(q in text for q in QUOTES):
+        return found
+    words = [(m.group(), m.start(), m.end()) for m in WORD.finditer(text)]
+    starts = [start for _, start, _ in words]
+    marks = [i for i, (w, _, _) in enumerate(words) if w in REPORTING] + [bisect(starts, m.start()) for m in QUOTE.finditer(text)]
+    close = {i for at in marks for i in range(max(0, at - CONTEXT - 1), min(len(words), at + CONTEXT + 2))}
+    quoted = {i for i in close if is_quoted(text, words, i)}
+    return {w for i, (w, _, _) in enumerate(words) if i not in quoted}
+
+
 class Lexicon:
     """A trie of terms that finds those within one edit of a word."""
 
@@ -110,12 +135,7 @@ class Lexicon:
             term = self.find(word)
             if term is None:
                 continue
-            near = words[max(0, i - CONTEXT) : i + CONTEXT + 1]
-            before, after = text[near[0][1] : words[i][1]], text[words[i][2] : near[-1][2] + 1]
-            before = text[max(0, near[0][1] - 1) : near[0][1]] + before
-            quoted = any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
-            quoted = quoted or any(w in REPORTING for w, _, _ in near)
-            out.add((term, word != term, quoted))
+            out.add((term, word != term, is_quoted(text, words, i)))
         return out
 
 
@@ -181,15 +201,16 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, use: Column)
     content = F.md5(F.lower(F.regexp_replace("text", r"[^\p{L}\p{N}]+", " ")).cast("binary"))
     apart = known.withColumn("content", content).dropDuplicates(["content", "toxic"]).select("text", "toxic")
     words = apart.mapInArrow(
-        tally(lambda text: set(WORD.findall((text or "").lower())), [("word", pa.string())]), "word string, bad long, good long"
+        tally(own_words, [("word", pa.string())]), "word string, bad long, good long"
     )
     words = saved(spark, words.groupBy("word").agg(*sums).filter("bad > 0"))
     share = (sizes[True] + 1) / (sizes[True] + sizes[False] + 2)
-    least = math.log(max(1, words.count()) / CHANCE_TERMS) / -math.log(share)
-    terms = (
-        words.filter((F.col("bad") >= least) & (F.col("bad") >= MIN_SHARE * (F.col("bad") + F.col("good"))) & (F.length("word") > 2))
-        .orderBy(F.desc("bad"), "word").limit(LEXICON).collect()
-    )
+    least = math.log(max(1, words.count()) / CHANCE_TERMS)
+    uses = F.col("bad") + F.col("good")
+    lean = F.col("bad") * F.log(F.col("bad") / uses / share)
+    lean += F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / uses / (1 - share))).otherwise(0.0)
+    often = F.col("bad") * (sizes[False] + 1) >= MIN_RATIO * (sizes[True] + 1) * F.col("good")
+    terms = words.filter((lean >= least) & often & (F.length("word") > 2)).orderBy(F.desc("bad"), "word").limit(LEXICON).collect()
     lexicon = Lexicon(r["word"] for r in terms)
     kind = ["term", "misspelled", "quoted"]
     matches = known.mapInArrow(

@@ -66,6 +66,16 @@ def test_documents_with_a_common_footer_all_count(spark):
     assert not toxicity.learn(spark, *labelled(spark, copies), F.lit(True)).lexicon.terms
 
 
+def test_quotations_do_not_hide_a_term(spark):
+    # Texts and the insult are made up for the test.
+    texts = [(f"you{i} are a blockhead and always were", 1) for i in range(100)]
+    texts += [(f'once{i} they shouted "blockhead" at us', 0) for i in range(60)] + [(f"thanks{i} a lot", 0) for i in range(300)]
+    texts += [(f"such{i} a blockhead am I", 0) for i in range(12)]
+    judge = toxicity.learn(spark, *labelled(spark, texts), F.lit(True))
+    assert judge.score("What a blockhead") > 0.5 and judge.score("What a blokhead") > 0.5
+    assert judge.score('Then he shouted "blockhead" at me') < 0.5
+
+
 @pytest.mark.parametrize("toxic", [[1, 0, None, 1], []])
 def test_odd_rows(spark, toxic):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (None, "x"), (2, ""), (4, "word " * 50_000)], "doc_id long, text string")
