@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.llm import (
-    embeddings, exact_dedup, language, mixing, packing, repeated_lines, scoring, shards, simhash, toxicity,
+    clustering, divergence, embeddings, exact_dedup, language, mixing, nearest, packing, repeated_lines, scoring,
+    shards, simhash, toxicity,
 )
 from marketflow.llm.common import in_split
 from marketflow.sources.tables import read_table
@@ -74,3 +75,18 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that an earlier document has."""
     cleaned = repeated_lines.without_repeated_lines(spark, read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "removed", "n_lines")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth identifier."""
+    return nearest.nearest_vectors(spark, read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, and how tight and where it is."""
+    return clustering.cluster_vectors(spark, read_table(spark, data_dir, "embeddings"))
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in word use, and by which terms."""
+    return divergence.source_divergence(spark, read_table(spark, data_dir, "documents"))
