@@ -185,11 +185,7 @@ def source_divergence(spark: SparkSession, docs: DataFrame, min_docs: int = MIN_
         ),
     )
     columns = ["lang", "source", "chunk", "chunks", "block", "term", "share", "terms"]
-    sizes = (
-        terms.join(groups.select("lang", "blocks").distinct(), "lang")
-        .groupBy("lang", F.pmod(F.xxhash64("term"), "blocks").cast("int").alias("block"))
-        .agg(F.count("*").alias("terms"))
-    )
+    sizes = shares.groupBy("lang", "block").agg(F.count_distinct("term").alias("terms"))
     absent = (
         groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .join(sizes, ["lang", "block"], "left")

@@ -36,7 +36,7 @@ TREES = 8
 BITS = 60
 #: Vectors that the index is fitted on, about, and queries among them.
 SAMPLE = 32_768
-TRIALS = 512
+TRIALS = 256
 RECALL = 0.95
 #: Vectors and queries that one task compares, about.
 BLOCK = 32_768
@@ -62,12 +62,13 @@ class Forest:
     def of(cls, sample: np.ndarray, longest: float, vectors: int, least: int) -> Forest:
         planes = np.random.default_rng(SEED).standard_normal((sample.shape[1] + 1, TREES * BITS))
         forest = cls(planes, longest, [], [], least=least)
-        forest.strings = list(np.sort(forest.hashes(sample), axis=0).T)
+        strings = forest.hashes(sample)
+        forest.strings = [np.sort(own) for own in strings.T]
         blocks = -(-vectors // BLOCK)
         cuts = min(blocks, max(1, len(sample) // 8))
         forest.parts = -(-blocks // cuts)
         forest.cuts = [s[len(s) * np.arange(1, cuts) // cuts] for s in forest.strings]
-        forest.enough = forest._enough(sample)
+        forest.enough = forest._enough(sample, strings)
         return forest
 
     def hashes(self, x: np.ndarray, queries: bool = False) -> np.ndarray:
@@ -97,15 +98,15 @@ class Forest:
         ]
         return BITS - int(np.min(differing, initial=1 << (BITS - 1))).bit_length()
 
-    def _enough(self, sample: np.ndarray) -> float:
+    def _enough(self, sample: np.ndarray, strings: np.ndarray) -> float:
         """The fewest candidates with which queries find ``RECALL`` of their neighbours in the sample."""
         asked = sample[: TRIALS]
         scores = asked @ sample.T
         scores[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
         k = min(self.least - 1, len(sample) - 1)
         true = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(asked), 0), dtype=np.int64)
-        own, others = self.hashes(asked, queries=True), self.hashes(sample)
-        differing = (own[:, None, :] ^ others[true]).min(axis=2, initial=1 << BITS)
+        own = self.hashes(asked, queries=True)
+        differing = (own[:, None, :] ^ strings[true]).min(axis=2, initial=1 << BITS)
         for enough in len(sample) * 2.0 ** np.arange(-12, np.log2(TREES), 0.25):
             low = BITS - self.depths(own, enough)
             if not k or (differing >> low[:, None] == 0).mean() >= RECALL:
