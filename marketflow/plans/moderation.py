@@ -15,11 +15,6 @@ from marketflow.sources.topics import distinct_positions, topic_rows
 KEPT_COLUMNS = ["partition", "offset", "key", "value", "timestamp"]
 
 
-def raw_catalog_records(spark: SparkSession, data_dir: str, columns=KEPT_COLUMNS) -> DataFrame:
-    """products_raw records, one per position."""
-    return distinct_positions(topic_rows(spark, data_dir, ["products_raw"], columns))
-
-
 def banned_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, deduplicated term set of every readable saved version."""
     return mod.version_terms(read_table(spark, data_dir, "term_list_versions"))
@@ -29,12 +24,12 @@ def catalog_moderation(spark: SparkSession, data_dir: str, version: int | None =
     """products_raw records kept by the term list of ``version`` (default the
     highest; an unreadable one falls back to the nearest earlier readable)."""
     terms = mod.terms_of_version(read_table(spark, data_dir, "term_list_versions"), version)
-    return mod.drop_banned(raw_catalog_records(spark, data_dir), terms)
+    return distinct_positions(mod.drop_banned(topic_rows(spark, data_dir, ["products_raw"], KEPT_COLUMNS), terms))
 
 
 def _matches(spark: SparkSession, data_dir: str, version: int | None) -> tuple[DataFrame, DataFrame]:
     terms = mod.terms_of_version(read_table(spark, data_dir, "term_list_versions"), version)
-    records = raw_catalog_records(spark, data_dir, ["partition", "offset", "value"])
+    records = topic_rows(spark, data_dir, ["products_raw"], ["partition", "offset", "value"])
     return terms, mod.term_matches(records, terms)
 
 
@@ -84,7 +79,7 @@ def term_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "from_version int, to_version int, newly_dropped long, newly_kept long, dropped long"
     if not pairs:
         return spark.createDataFrame([], schema)
-    records = raw_catalog_records(spark, data_dir, ["partition", "offset", "value"])
+    records = topic_rows(spark, data_dir, ["products_raw"], ["partition", "offset", "value"])
     dropped = mod.term_matches(records, vt).groupBy("partition", "offset").agg(F.collect_set("version").alias("vs"))
     edits = F.array(*[F.struct(F.lit(a).alias("f"), F.lit(b).alias("t")) for a, b in pairs])
     per_edit = dropped.select("vs", F.explode(edits).alias("e"))
@@ -106,7 +101,7 @@ def term_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_for_banned_products(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Units ordered for products whose every products_raw load is dropped."""
     terms = mod.terms_of_version(read_table(spark, data_dir, "term_list_versions"), version)
-    records = raw_catalog_records(spark, data_dir, ["partition", "offset", "value"])
+    records = topic_rows(spark, data_dir, ["products_raw"], ["partition", "offset", "value"])
     with_id = with_string_fields(records, {"id": "id"}).where(F.col("id").isNotNull())
     kept_ids = mod.drop_banned(with_id, terms).select("id").distinct()
     banned_ids = with_id.select("id").distinct().join(kept_ids, "id", "left_anti")
@@ -144,7 +139,7 @@ def part_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def part_catalog_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moderation of stand-in part products with a small fixed term list."""
     lines = spark.createDataFrame([(x,) for x in PART_TERM_LINES], "line string")
-    kept = mod.drop_banned(part_products(spark, data_dir), mod.load_terms(lines))
+    kept = mod.drop_banned(part_products(spark, data_dir), mod.load_terms(lines), keys=["id"])
     return kept.select("id", "name")
 
 

@@ -111,8 +111,8 @@ def search_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def moderated_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client searches against products_raw after the banned-term filter."""
     terms = mod.terms_of_version(read_table(spark, data_dir, "term_list_versions"))
-    raw = distinct_positions(topic_rows(spark, data_dir, ["products_raw"], ["partition", "offset", "value"]))
-    kept = mod.drop_banned(raw, terms)
+    raw = topic_rows(spark, data_dir, ["products_raw"], ["partition", "offset", "value"])
+    kept = distinct_positions(mod.drop_banned(raw, terms))
     docs = name_documents(spark, data_dir, "products_raw", records=kept)
     post = s.document_words(docs, "doc_id", "name")
     texts, words = _text_words(spark, data_dir)

@@ -49,10 +49,24 @@ def test_adding_a_term_never_keeps_more(spark):
     assert set(more) <= set(base)
 
 
-def test_long_term_lists_are_matched_in_bounded_pieces(spark, monkeypatch):
-    monkeypatch.setattr(mod, "MAX_BROADCAST_TERMS", 2)
-    values = ['{"name":"alpha"}', '{"name":"beta"}', '{"name":"gamma"}', '{"name":"delta"}']
-    assert kept(spark, ["alp", "gam", "zzz", "qqq", "del"], values) == [1]
+def test_terms_of_every_length_at_every_place(spark):
+    text = "x1ж🙂ab cdЁfgh\nijk"
+    found = {text[i:j].lower() for i in range(len(text)) for j in range(i + 1, len(text) + 1)}
+    others = {"zz", "x1b", "ab  cd", "hijk", "🙂🙂", "q"}
+    terms = spark.createDataFrame([(t,) for t in found | others], "term string")
+    records = spark.createDataFrame([(0, text), (1, ""), (2, None)], "offset long, value string")
+    got = mod.term_matches(records, terms).collect()
+    assert len(got) == len(found) and {r.term for r in got} == found
+
+
+def test_a_hundred_thousand_terms(spark):
+    terms = spark.range(100_000).selectExpr("concat('item', id, 'x') as term")
+    values = ["a item17x", "item17", "ITEM99999X and item5x", "item100000x"]
+    records = spark.createDataFrame(list(enumerate(values)), "offset long, value string")
+    assert {r.offset for r in mod.drop_banned(records, terms).collect()} == {1, 3}
+    assert {(r.offset, r.term) for r in mod.term_matches(records, terms).collect()} == {
+        (0, "item17x"), (2, "item99999x"), (2, "item5x")}
+    assert "NestedLoop" not in mod.drop_banned(records, terms)._jdf.queryExecution().executedPlan().toString()
 
 
 def versions_table(make_tables):
@@ -127,3 +141,21 @@ def test_moderation_laws(spark, terms, extra, value_words):
     base = set(kept(spark, terms, values))
     assert set(kept(spark, terms + [extra], values)) <= base
     assert set(kept(spark, [t.upper() for t in terms], [v.upper() if v else v for v in values])) == base
+
+
+def test_reports_on_hand_written_records(spark, make_tables):
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    lists = [(1, t0, True, 1, "rum"), (1, t0, True, 2, "gin"), (2, t0 + dt.timedelta(days=1), True, 1, "Gin"),
+             (2, t0 + dt.timedelta(days=1), True, 2, "lamp"), (2, t0 + dt.timedelta(days=1), True, 3, "oak")]
+    values = ['{"id":"a","name":"Rum"}', '{"id":"b","name":"Gin lamp"}', '{"id":"c","name":"Lamp"}', '{"id":"c","name":"Desk"}',
+              'gin, not JSON', None]
+    raw = [(None, v, "products_raw", 0, i, t0) for i, v in enumerate(values)] + [(None, values[1], "products_raw", 0, 1, t0)]
+    orders = [(None, '{"productId":"%s","quantity":%d,"timestamp":1772323200}' % o, "orders", 0, i, t0)
+              for i, o in enumerate([("b", 2), ("b", 3), ("c", 1), ("a", 9)])]
+    folder = make_tables(term_list_versions=lists, topic_records=raw + orders)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(jobs.banned_products_report(spark, folder)) == [
+        (0, 1, "b", ["gin", "lamp"]), (0, 2, "c", ["lamp"]), (0, 4, None, ["gin"])]
+    assert rows(jobs.term_hit_counts(spark, folder)) == [("gin", 2, 1), ("lamp", 2, 1), ("oak", 0, 0)]
+    assert rows(jobs.term_change_impact(spark, folder)) == [(1, 2, 1, 1, 3)]
+    assert rows(jobs.orders_for_banned_products(spark, folder)) == [("b", 2, 5)]

@@ -1,4 +1,4 @@
-"""Physical plan checks: pushdown, broadcast terms, no Python on batch paths."""
+"""Physical plan checks: pushdown, joins on pieces of terms, no Python on batch paths."""
 
 import pytest
 
@@ -16,9 +16,9 @@ def test_order_totals_prune_columns_and_push_the_topic_filter(spark, test_data_d
     assert "SortAggregate" not in p
 
 
-def test_moderation_broadcasts_the_terms(spark, test_data_dir):
+def test_moderation_joins_on_pieces(spark, test_data_dir):
     p = plan(moderation.catalog_moderation(spark, f"{test_data_dir}/sf0.001"))
-    assert "BroadcastNestedLoopJoin" in p and "LeftAnti" in p
+    assert "HashJoin [_piece#" in p
 
 
 @pytest.mark.parametrize(
