@@ -31,8 +31,16 @@ STRICT_JSON_OPTIONS = {
 # Leading JSON white space, then an opening brace.
 _OBJECT_START = r"^[\t\n\r ]*\{"
 
-# A productId field whose value is a JSON string.
-_STRING_PRODUCT = r'"productId"[\t\n\r ]*:[\t\n\r ]*"'
+# Texts that a string field may also hold because the JSON value was a boolean,
+# an object or an array, or a number that the parser writes in its own way.
+_DOUBTFUL_TEXT = r"^(true|false|[\[{].*|-?0|-?\d+\.\d+(E-?\d+)?|-?Infinity)$"
+
+# The number of the last productId field, after fields that hold no object or array.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER_PRODUCT = (
+    r"(?s)^\s*\{(?:\s*" + _STRING + r"\s*:\s*(?:" + _STRING + r"|[^\s,\"{\[]++)\s*,)*"
+    r'\s*"productId"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+)
 
 
 # Field of the marker object that ends every wrapped value.
@@ -68,7 +76,8 @@ def with_order_fields(df: DataFrame, value_col: str = "value", object_col: str |
     Null, empty or invalid values (including arrays, scalars and text after
     the object) give nulls; field names match case-sensitively.  A productId
     that is a boolean, object or array is null.  The value is parsed once per
-    row (see ``_computed_once``).  ``object_col`` names a further column that
+    row (see ``_computed_once``), and again only where the text of productId
+    leaves its JSON type open.  ``object_col`` names a further column that
     tells whether the value is one valid JSON object.
     """
     value = F.col(value_col)
@@ -82,12 +91,12 @@ def with_order_fields(df: DataFrame, value_col: str = "value", object_col: str |
         F.lit(False),
     )
     one = F.when(is_object, F.try_element_at("_order_array", F.lit(1)))
-    # A string field takes any JSON value as its text; these texts may also be
-    # genuine strings, which only the value itself tells apart.
     product = one["productId"]
-    doubtful = product.rlike(r"^(true|false|[\[{].*)$") & ~value.rlike(_STRING_PRODUCT)
+    kind = variant_type(F.try_parse_json(value), "productId")
+    as_written = F.coalesce(F.nullif(F.regexp_extract(value, _NUMBER_PRODUCT, 1), F.lit("")), product)
+    exact = F.when(kind == "STRING", product).when(~kind.rlike("^(BOOLEAN|OBJECT|ARRAY)"), as_written)
     fields = [
-        F.when(~doubtful, product).alias("productId"),
+        F.when(product.rlike(_DOUBTFUL_TEXT), exact).otherwise(product).alias("productId"),
         one["quantity"].alias("quantity"),
         one["timestamp"].alias("timestamp"),
     ]
@@ -140,16 +149,18 @@ def number_field(v: Column, field: str, decimal_type: str) -> Column:
     return F.when(is_number, F.try_variant_get(v, f"$.{field}", decimal_type))
 
 
-def json_type_name(variant_type_name: Column) -> Column:
+def json_type_name(variant_type_name: Column, text: Column) -> Column:
     """Map a VARIANT type name to the index's JSON type vocabulary:
     string, integer, decimal, boolean, null, object, array.
 
-    Whole numbers beyond 64 bits arrive as decimals of 19 and more digits."""
+    Numbers beyond 64 bits are told apart by ``text``, the value as a string
+    field of ``from_json`` gives it: whole numbers have digits alone."""
     t = variant_type_name
     return (
         F.when(t == "STRING", "string")
-        .when(t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[23]\d),0\))$"), "integer")
-        .when(t.rlike(r"^(DECIMAL|FLOAT|DOUBLE)"), "decimal")
+        .when(t.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$"), "integer")
+        .when(t.rlike(r"^(DECIMAL\((19|[23]\d),0\)|FLOAT|DOUBLE)"), F.when(text.rlike(r"^-?\d+$"), "integer").otherwise("decimal"))
+        .when(t.startswith("DECIMAL"), "decimal")
         .when(t == "BOOLEAN", "boolean")
         .when(t == "VOID", "null")
         .when(t.startswith("OBJECT"), "object")

@@ -35,9 +35,10 @@ def infer_fields(documents: DataFrame) -> DataFrame:
     the documents of each index, counting documents that are JSON objects."""
     obj = F.col("_obj")
     fields = with_object(documents, "source").select(
-        "index", F.explode(F.try_variant_get(obj, "$", "map<string,variant>")).alias("field", "v")
+        "index", "source", F.explode(F.try_variant_get(obj, "$", "map<string,variant>")).alias("field", "v")
     )
-    typed = fields.select("index", "field", json_type_name(F.schema_of_variant("v")).alias("type"))
+    text = F.try_element_at(F.from_json("source", "map<string,string>"), F.col("field"))
+    typed = fields.select("index", "field", json_type_name(F.schema_of_variant("v"), text).alias("type"))
     return typed.groupBy("index", "field", "type").agg(F.count(F.lit(1)).alias("docs"))
 
 

@@ -14,6 +14,10 @@ the last), so the full target x tick grid is never materialised for them.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from marketflow.operators.sequences import with_neighbors, with_running_max
 
 TICK_SECONDS = 15
 HOLD_TICKS = 5  # a minute of down ticks, the fifth fires
+TICKS_PER_HOUR = 3600 // TICK_SECONDS
 TICKS_PER_BUCKET = 5760  # one day of ticks per sequence bucket
 BROKER_JOB = "kafka_brokers"
 ALERT_NAME = "KafkaBrokerDown"
@@ -99,8 +104,12 @@ def up_ticks(log: DataFrame, targets: DataFrame) -> DataFrame:
 
 def up_samples(log: DataFrame, targets: DataFrame, first: int, last: int) -> DataFrame:
     """``(job, instance, ts, up)`` for every target and tick in [first, last]."""
-    ticks = F.sequence(F.lit(first), F.lit(last)) if first <= last else F.array().cast("array<int>")
-    grid = targets.select("job", "instance", F.explode(ticks).alias("idx"))
+    # Hours first, dealt to many tasks, then their ticks.
+    starts = F.sequence(F.lit(first), F.lit(last), F.lit(TICKS_PER_HOUR)) if first <= last else F.array().cast("array<int>")
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hours = targets.select("job", "instance", F.explode(starts).alias("_hour")).repartition(tasks, "instance", "_hour")
+    ticks = F.sequence("_hour", F.least(F.col("_hour") + (TICKS_PER_HOUR - 1), F.lit(last)))
+    grid = hours.select("job", "instance", F.explode(ticks).alias("idx"))
     ups = up_ticks(log, targets).withColumn("_up", F.lit(1))
     return grid.join(ups, ["instance", "idx"], "left").select(
         "job", "instance", tick_start(F.col("idx")).alias("ts"), F.coalesce("_up", F.lit(0)).alias("up")
@@ -216,13 +225,14 @@ def group_changes(episodes: DataFrame) -> DataFrame:
 
 
 def notifications(changes: DataFrame, until_seconds: int, repeat_seconds: int = 1800) -> DataFrame:
-    """Rows to send: one per change, then repeats every ``repeat_seconds`` while
+    """Rows to send for each alert name: one per change, then repeats every ``repeat_seconds`` while
     firing, strictly before the next change and no later than ``until``."""
     changes = changes.checkpoint()
     hour = F.floor(F.unix_seconds("ts") / BUCKET_SECONDS)
     seg = with_neighbors(changes, ["alertname"], ["ts"], hour, ["ts"], prev=False).withColumnRenamed("next_ts", "_next")
     firing = F.size("firing") > 0
     base = seg.select(
+        "alertname",
         "ts",
         F.when(firing, "firing").otherwise("resolved").alias("status"),
         "firing",
@@ -235,9 +245,10 @@ def notifications(changes: DataFrame, until_seconds: int, repeat_seconds: int =
     stop = F.least(F.coalesce(nxt - 1, F.lit(until_seconds)), F.lit(until_seconds))
     n = F.floor((stop - t) / repeat_seconds)
     rep = seg.where(firing & (n >= 1)).select(
-        "firing", "ts", F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("k")
+        "alertname", "firing", "ts", F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("k")
     )
     repeats = rep.select(
+        "alertname",
         F.timestamp_seconds(F.unix_seconds("ts") + F.col("k") * repeat_seconds).alias("ts"),
         F.lit("firing").alias("status"),
         "firing",
@@ -247,7 +258,7 @@ def notifications(changes: DataFrame, until_seconds: int, repeat_seconds: int =
     return base.unionByName(repeats)
 
 
-def sample_episodes(samples: DataFrame, hold: int = 60, stale_after: int = 300,
+def sample_episodes(samples: DataFrame, hold: int | Column = 60, stale_after: int = 300,
                     bucket_seconds: int = 86400) -> DataFrame:
     """Alert episodes over irregular samples ``(instance, t, up)`` (t in seconds).
 
@@ -288,6 +299,53 @@ def sample_episodes(samples: DataFrame, hold: int = 60, stale_after: int = 300,
     )
 
 
+@dataclass(frozen=True)
+class AlertRule:
+    """Fires for every series of ``metric`` with the given label values whose samples compare as stated for ``hold`` seconds."""
+
+    alertname: str
+    metric: str
+    comparison: str
+    threshold: float
+    hold: int = 60
+    severity: str = "warning"
+    labels: tuple[tuple[str, str], ...] = ()
+
+    def applies(self) -> Column:
+        chosen = F.col("metric") == self.metric
+        for label, value in self.labels:
+            chosen = chosen & F.col(label).eqNullSafe(value)
+        return chosen
+
+    def met(self) -> Column:
+        compare = {"=": "eq", "!=": "ne", ">": "gt", ">=": "ge", "<": "lt", "<=": "le"}[self.comparison]
+        return ~F.isnan("value") & getattr(operator, compare)(F.col("value"), F.lit(float(self.threshold)))
+
+
+def rule_episodes(samples: DataFrame, rules: Sequence[AlertRule], stale_after: int = 300) -> DataFrame:
+    """``(alertname, severity, instance, clientId, active_at, fired_at, resolved_at)`` of every alert that fired.
+
+    ``samples`` is ``(metric, job, instance, clientId, ts, value)``; all rules
+    are evaluated in one pass over it.  NaN and null meet no rule, and samples
+    of a series at the same time count as one that meets a rule if any does.
+    """
+    verdicts = F.array(*[
+        F.when(r.applies(), F.struct(F.lit(r.alertname).alias("alertname"), F.lit(r.severity).alias("severity"),
+                                     F.lit(r.hold).alias("hold"), F.coalesce(r.met(), F.lit(False)).alias("met")))
+        for r in rules
+    ])
+    judged = samples.select("*", F.explode(F.array_compact(verdicts)).alias("rule"))
+    schema = "alertname string, severity string, hold int, metric string, job string, instance string, clientId string"
+    # As text, because null labels must be equal too.
+    series = F.to_json(F.struct("rule.alertname", "rule.severity", "rule.hold", "metric", "job", "instance", "clientId"))
+    seconds = (F.unix_micros("ts").cast("decimal(20,0)") / 1_000_000).cast("decimal(20,6)")
+    marked = judged.select(series.alias("instance"), seconds.alias("t"), F.when(F.col("rule.met"), 0).otherwise(1).alias("up"))
+    hold = F.get_json_object("instance", "$.hold").cast("int")
+    found = sample_episodes(marked.groupBy("instance", "t").agg(F.min("up").alias("up")), hold, stale_after)
+    named = found.withColumn("s", F.from_json("instance", schema))
+    return named.select("s.alertname", "s.severity", "s.instance", "s.clientId", "active_at", "fired_at", "resolved_at")
+
+
 def alert_episodes(samples: DataFrame, metric: str, match: dict[str, str], firing_value: float,
                    name: str, labels: dict[str, str], annotations: dict[str, str],
                    hold: int = 60, stale_after: int = 300) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def target_tick_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         ok_ticks.cast("long").alias("ok_ticks"),
         (seen - ok_ticks).cast("long").alias("failed_ticks"),
         (F.lit(ticks) - seen).cast("long").alias("missed_ticks"),
-        (ok_ticks / F.lit(ticks)).cast("double").alias("availability"),
+        F.try_divide(ok_ticks, F.lit(ticks)).cast("double").alias("availability"),
     )
 
 
@@ -78,7 +80,24 @@ def broker_down_notifications(spark: SparkSession, data_dir: str, until=None, re
     log, targets, first, last = _inputs(spark, data_dir)
     changes = mon.group_changes(mon.instance_episodes(log, targets, first, last))
     until_seconds = int(until) if until is not None else last * mon.TICK_SECONDS
-    return mon.notifications(changes, until_seconds, repeat_seconds)
+    return mon.notifications(changes, until_seconds, repeat_seconds).drop("alertname")
+
+
+DEFAULT_RULES = (
+    mon.AlertRule(mon.ALERT_NAME, "up", "=", 0, severity=mon.SEVERITY, labels=(("job", mon.BROKER_JOB),)),
+    mon.AlertRule("UnderReplicatedPartitions", "kafka_server_ReplicaManager_UnderReplicatedPartitions_", ">", 0),
+    mon.AlertRule("ConsumerThrottled", "kafka_server_Fetch_ThrottleTime", ">", 0),
+)
+
+
+def alert_rule_episodes(spark: SparkSession, data_dir: str, rules: Sequence[mon.AlertRule] = DEFAULT_RULES) -> DataFrame:
+    """Every alert that fired under ``rules``, over target health and broker metrics."""
+    up = target_up_samples(spark, data_dir).select(
+        F.lit("up").alias("metric"), "job", "instance", F.lit(None).cast("string").alias("clientId"), "ts",
+        F.col("up").cast("double").alias("value"),
+    )
+    metrics = jmx_relabel(spark, data_dir).withColumn("job", F.lit(None).cast("string"))
+    return mon.rule_episodes(up.unionByName(metrics), rules)
 
 
 def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,34 +145,32 @@ def event_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-TICKS_PER_HOUR = 3600 // mon.TICK_SECONDS
-
-
 def hourly_target_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target and UTC hour of the monitoring window: ticks in the hour,
     ticks with a successful scrape, and their ratio.  Hours at the window's
     edges count only the ticks inside the window."""
     log, targets, first, last = _inputs(spark, data_dir)
-    ups = mon.up_ticks(log, targets).groupBy("instance", F.floor(F.col("idx") / TICKS_PER_HOUR).alias("hour")).agg(
+    ups = mon.up_ticks(log, targets).groupBy("instance", F.floor(F.col("idx") / mon.TICKS_PER_HOUR).alias("hour")).agg(
         F.count(F.lit(1)).alias("ok_ticks")
     )
     hours = targets.select(
         "instance", "job",
-        F.explode(F.sequence(F.lit(first // TICKS_PER_HOUR), F.lit(last // TICKS_PER_HOUR))).alias("hour"),
+        F.explode(F.sequence(F.lit(first // mon.TICKS_PER_HOUR), F.lit(last // mon.TICKS_PER_HOUR))).alias("hour"),
     )
-    lo = F.greatest(F.col("hour") * TICKS_PER_HOUR, F.lit(first))
-    hi = F.least(F.col("hour") * TICKS_PER_HOUR + TICKS_PER_HOUR - 1, F.lit(last))
+    lo = F.greatest(F.col("hour") * mon.TICKS_PER_HOUR, F.lit(first))
+    hi = F.least(F.col("hour") * mon.TICKS_PER_HOUR + mon.TICKS_PER_HOUR - 1, F.lit(last))
     ticks = (hi - lo + 1).cast("long")
     ok = F.coalesce("ok_ticks", F.lit(0)).cast("long")
-    return hours.join(ups, ["instance", "hour"], "left").select(
+    return hours.where(ticks > 0).join(ups, ["instance", "hour"], "left").select(
         "instance",
         "job",
         F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
         ticks.alias("ticks"),
         ok.alias("ok_ticks"),
-        (ok / ticks).alias("availability"),
+        F.try_divide(ok, ticks).alias("availability"),
     )
 
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the tests: ticks are epoch-aligned 15-second
 # intervals from the earliest to the latest attempt.
@@ -300,3 +317,33 @@ HOURLY_TARGET_AVAILABILITY_SQL = (
   CAST(SUM(up) AS BIGINT) AS ok_ticks, SUM(up) / COUNT(*) AS availability
 FROM up GROUP BY instance, job, idx // 240"""
 )
+
+ALERT_RULE_EPISODES_SQL = (
+    "WITH health AS (" + TARGET_UP_SAMPLES_SQL + "), metrics AS (" + JMX_RELABEL_SQL
+    + """), samples AS (
+  SELECT 'up' AS metric, job, instance, CAST(NULL AS VARCHAR) AS clientId, ts, CAST(up AS DOUBLE) AS value FROM health
+  UNION ALL SELECT metric, NULL, instance, clientId, ts, value FROM metrics
+), judged AS (
+  SELECT 'KafkaBrokerDown' AS alertname, 'critical' AS severity, instance, clientId, ts, value = 0 AS met
+  FROM samples WHERE metric = 'up' AND job = 'kafka_brokers'
+  UNION ALL
+  SELECT CASE metric WHEN 'kafka_server_Fetch_ThrottleTime' THEN 'ConsumerThrottled' ELSE 'UnderReplicatedPartitions' END,
+    'warning', instance, clientId, ts, value > 0 AND CAST(value AS VARCHAR) <> 'nan'
+  FROM samples
+  WHERE metric IN ('kafka_server_Fetch_ThrottleTime', 'kafka_server_ReplicaManager_UnderReplicatedPartitions_')
+), series AS (
+  SELECT alertname, severity, instance, clientId, epoch_us(ts) AS t, bool_or(met) AS met FROM judged GROUP BY ALL
+), near AS (
+  SELECT *, lag(t) OVER w AS before, lag(met) OVER w AS met_before, lead(t) OVER w AS after
+  FROM series WINDOW w AS (PARTITION BY alertname, instance, clientId ORDER BY t)
+), runs AS (
+  SELECT *, MAX(CASE WHEN met_before AND t - before <= 300000000 THEN NULL ELSE t END)
+    OVER (PARTITION BY alertname, instance, clientId ORDER BY t) AS active
+  FROM near WHERE met
+)
+SELECT alertname, severity, instance, clientId, make_timestamptz(active) AS active_at,
+  make_timestamptz(MIN(t) FILTER (t - active >= 60000000)) AS fired_at,
+  make_timestamptz(CASE WHEN arg_max(COALESCE(after, -1), t) >= 0 THEN least(arg_max(after, t), MAX(t) + 300000000) END) AS resolved_at
+FROM runs GROUP BY alertname, severity, instance, clientId, active
+HAVING COUNT(*) FILTER (t - active >= 60000000) > 0"""
+)

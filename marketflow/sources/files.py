@@ -33,8 +33,7 @@ def ingest_lines(spark: SparkSession, path: str) -> DataFrame:
     value = F.col("value")
     if _starts_with_bom(spark, path):
         value = F.when(line_no == 1, F.concat(F.lit("\ufeff"), value)).otherwise(value)
-    # One row per input split: small next to the lines.
-    return rows.join(F.broadcast(starts), ["_file", "_block"]).select(
+    return rows.join(starts, ["_file", "_block"]).select(
         line_no.alias("line_no"),
         F.lit(None).cast("string").alias("key"),
         value.alias("value"),

@@ -1,9 +1,9 @@
 """Running order totals as Structured Streaming jobs.
 
 Both jobs decode the orders topic with the fixed order schema, count each
-record position once (a stateful deduplication on ``(partition, offset)``),
-and keep the sum per product id in the state store with no expiry, so a
-restart on the same checkpoint resumes the totals.  For many products, run
+record position once (see ``streaming.positions``), and keep the sum per
+product id in the state store with no expiry, so a restart on the same
+checkpoint resumes the totals.  State grows with the products, not the orders.  For many products, run
 them with the RocksDB state store provider.
 """
 
@@ -16,14 +16,14 @@ from marketflow.operators import orders as ops
 from marketflow.plans.orders import EVENT_SECONDS_MAX, EVENT_SECONDS_MIN
 from marketflow.sources.topics import read_topic
 from marketflow.streaming.common import latest_batch, latest_per_key, run_available, trigger_options
+from marketflow.streaming.positions import once_per_position
 from marketflow.workspace import new_work_dir
 
 
 def _order_stream(spark: SparkSession, source: str | DataFrame, state_dir: str, starting: str) -> DataFrame:
     """Orders read as a stream from ``starting``, decoded, one row per position."""
     rows = read_topic(spark, source, ["orders"], starting, state_dir)
-    decoded = ops.decode_orders(rows, ["partition", "offset"])
-    return decoded.dropDuplicates(["partition", "offset"])
+    return once_per_position(ops.decode_orders(rows, ["partition", "offset"]))
 
 
 def start_running_totals(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,

@@ -205,3 +205,11 @@ def test_no_samples_from_an_empty_scrape_log(spark):
     log = spark.createDataFrame([], "instance string, job string, ts timestamp, ok boolean, duration_ms double")
     targets = spark.createDataFrame([("i", "j", "c")], "instance string, job string, cluster string")
     assert up_samples(log, targets, *tick_range(log)).count() == 0
+
+
+def test_an_empty_log_stops_no_report(spark, make_tables):
+    folder = make_tables(scrape_targets=[("b1", "kafka_brokers", "c1")], scrape_log=[])
+    assert jobs.target_up_samples(spark, folder).count() == 0
+    row = jobs.target_tick_summary(spark, folder).first()
+    assert (row.ticks, row.availability) == (0, None)
+    assert jobs.hourly_target_availability(spark, folder).count() == 0

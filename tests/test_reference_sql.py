@@ -48,6 +48,7 @@ CASES = [
     (monitoring.target_tick_summary, monitoring.TARGET_TICK_SUMMARY_SQL),
     (monitoring.instance_down_episodes, monitoring.INSTANCE_DOWN_EPISODES_SQL),
     (monitoring.job_outage_episodes, monitoring.JOB_OUTAGE_EPISODES_SQL),
+    (monitoring.alert_rule_episodes, monitoring.ALERT_RULE_EPISODES_SQL),
     (monitoring.episode_summary, monitoring.EPISODE_SUMMARY_SQL),
     (monitoring.jmx_relabel, monitoring.JMX_RELABEL_SQL),
     (monitoring.event_health_alerts, monitoring.EVENT_HEALTH_ALERTS_SQL),

@@ -3,11 +3,13 @@
 import datetime as dt
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketflow.plans import monitoring as monitoring_jobs
 from marketflow.sources.topics import distinct_positions, read_topic, topic_rows, write_topic
-from marketflow.streaming import alerts, moderation, orders, topics
+from marketflow.streaming import alerts, moderation, notifications, orders, positions, topics
 from marketflow.streaming.catalog_search import catalog_file_to_search
 from marketflow.streaming.common import run_available
 
@@ -149,6 +151,8 @@ def test_alert_stream_agrees_with_batch_despite_disorder(spark, make_tables, tmp
     got = sorted(tuple(r) for r in alerts.read_episodes(spark, folder, out).collect())
     want = sorted(tuple(r) for r in monitoring_jobs.instance_down_episodes(spark, folder).collect())
     assert got == want and len(want) == 3
+    emitted = {(r.instance, r.active_idx, r.resolved_idx is None) for r in spark.read.parquet(out).collect()}
+    assert len(emitted) == 5  # each of the two that resolved came twice
     assert sum(1 for r in got if r[-1] is None) == 1
 
 
@@ -211,11 +215,82 @@ def test_unreadable_first_list_lets_records_pass(spark, make_tables, tmp_path):
     assert [r.offset for r in moderation.read_moderated(spark, out).collect()] == [1]
 
 
-def test_alert_stream_reads_the_log_in_many_batches(spark, test_data_dir, tmp_path):
+@pytest.fixture
+def split_log(spark, test_data_dir, tmp_path):
+    """The small monitoring tables with the log in several files, written one after the other."""
     folder = f"{test_data_dir}/sf0.001"
-    log = spark.read.parquet(f"{folder}/scrape_log.parquet")
-    log.repartitionByRange(4, "ts").write.parquet(str(tmp_path / "scrape_log.parquet"))
+    log = spark.read.parquet(f"{folder}/scrape_log.parquet").toPandas().sort_values("ts", kind="stable")
+    for i in range(4):
+        part = spark.createDataFrame(log.iloc[i * len(log) // 4 : (i + 1) * len(log) // 4])
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "scrape_log.parquet"))
     spark.read.parquet(f"{folder}/scrape_targets.parquet").write.parquet(str(tmp_path / "scrape_targets.parquet"))
-    got = sorted(tuple(r) for r in alerts.alert_episodes_stream(spark, str(tmp_path), files_per_batch=1).collect())
-    want = sorted(tuple(r) for r in monitoring_jobs.instance_down_episodes(spark, folder).collect())
+    return str(tmp_path)
+
+
+def test_alert_stream_reads_the_log_in_many_batches(spark, split_log):
+    got = sorted(tuple(r) for r in alerts.alert_episodes_stream(spark, split_log, files_per_batch=1).collect())
+    want = sorted(tuple(r) for r in monitoring_jobs.instance_down_episodes(spark, split_log).collect())
     assert got == want
+
+
+def test_notifications_agree_with_the_batch_job_for_every_alert(spark, split_log, make_tables, tmp_path_factory):
+    got = {}
+    for r in notifications.alert_notifications_stream(spark, split_log, files_per_batch=1).collect():
+        got.setdefault(r.alertname, []).append(tuple(r)[1:])
+    assert len(got) >= 2 and set(got) <= set(notifications.ALERTS.values())
+    log, targets = (spark.read.parquet(f"{split_log}/{t}.parquet") for t in ("scrape_log", "scrape_targets"))
+    for job, name in notifications.ALERTS.items():
+        # The batch job watches brokers, so the other targets pose as brokers for it.
+        folder = str(tmp_path_factory.mktemp(job))
+        log.write.parquet(f"{folder}/scrape_log.parquet")
+        targets.where(F.col("job") == job).withColumn("job", F.lit("kafka_brokers")).write.parquet(f"{folder}/scrape_targets.parquet")
+        assert sorted(got.get(name, [])) == sorted(map(tuple, monitoring_jobs.broker_down_notifications(spark, folder).collect()))
+
+
+def test_notifications_continue_from_what_was_sent(spark):
+    at = lambda tick: dt.datetime.fromtimestamp(15 * tick, dt.timezone.utc).replace(tzinfo=None)
+    schema = "alertname string, instance string, fired_at timestamp, resolved_at timestamp"
+    steps = [
+        (10, [("down", "a", at(4), None)], [(4, "firing", ["a"], [], False)]),
+        (130, [], [(124, "firing", ["a"], [], True)]),
+        (244, [], [(244, "firing", ["a"], [], True)]),
+        (260, [("down", "b", at(250), None), ("down", "a", at(4), at(255))],
+         [(250, "firing", ["a", "b"], [], False), (255, "firing", ["b"], ["a"], False)]),
+        (400, [("down", "b", at(250), at(390))], [(375, "firing", ["b"], [], True), (390, "resolved", [], ["b"], False)]),
+        (999, [], []),
+    ]
+    firing = spark.createDataFrame([], notifications.FIRING_SCHEMA)
+    for settled, episodes, want in steps:
+        due, firing = notifications.due_notifications(firing, spark.createDataFrame(episodes, schema), settled, 1800)
+        firing = firing.checkpoint()
+        got = sorted((int(r.s) // 15, r.status, r.firing, r.resolved, r.is_repeat)
+                     for r in due.withColumn("s", F.unix_seconds("ts")).collect())
+        assert got == want
+    assert firing.count() == 0
+
+
+def test_seen_offsets_stay_one_range():
+    rng = np.random.default_rng(1)
+    starts = ends = np.array([], dtype=np.int64)
+    seen = set()
+    for at in range(0, 5000, 500):
+        offsets = np.unique(rng.permutation(np.arange(max(0, at - 300), at + 500)))
+        new, starts, ends = positions.add_offsets(starts, ends, offsets)
+        assert set(offsets[new]) == set(offsets) - seen
+        seen |= set(offsets)
+        assert (starts.tolist(), ends.tolist()) == ([0], [at + 499])
+    for offsets in ([7000, 7002], [6000, 7001], [7000, 7002]):
+        new, starts, ends = positions.add_offsets(starts, ends, np.array(offsets))
+    assert not new.any() and (starts.tolist(), ends.tolist()) == ([0, 6000, 7000], [4999, 6000, 7002])
+
+
+def test_redelivered_orders_count_once_and_state_stays_flat(spark, make_tables, tmp_path):
+    out, cp, entries = str(tmp_path / "out"), str(tmp_path / "cp"), []
+    for batch in range(3):
+        again = [order("a", 1, i) for i in range(max(0, 40 * batch - 25), 40 * batch + 40)]
+        folder = make_tables(topic_records=again + again[:5])
+        query = orders.start_running_totals(spark, folder, out, cp, starting="earliest", once=True)
+        run_available(query)
+        entries.append([s["numRowsTotal"] for s in query.lastProgress["stateOperators"]])
+        assert snapshot(spark, out) == {"a": 40 * batch + 40}
+    assert entries[0] == entries[2]
