@@ -38,28 +38,17 @@ def with_words(docs: DataFrame, text_col: str, pattern: str = WORD_PATTERN) -> D
 def postings(docs: DataFrame, id_col: str, text_col: str, pattern: str = WORD_PATTERN) -> DataFrame:
     """Inverted index ``(term, doc_id, tf, positions, doc_len)``.
 
-    The index is built per document from its word list (word positions are
-    found inside the row), so building it needs no shuffle; short texts such
-    as product names are the intended input.
+    Every word is looked at once, however long a text is.
     """
-    w = with_words(docs, text_col, pattern).select(F.col(id_col).alias("doc_id"), "words")
-    w = w.where(F.size("words") > 0)
-    idx = F.sequence(F.lit(0), F.size("words") - 1)
-    entries = F.transform(
-        F.array_distinct("words"),
-        lambda t: F.struct(
-            t.alias("term"),
-            F.filter(idx, lambda i: F.element_at(F.col("words"), i + 1) == t).alias("positions"),
-        ),
-    )
-    e = w.select("doc_id", F.size("words").alias("doc_len"), F.explode(entries).alias("e"))
-    return e.select(
-        F.col("e.term").alias("term"),
-        "doc_id",
-        F.size("e.positions").alias("tf"),
-        F.col("e.positions").alias("positions"),
-        F.col("doc_len").cast("int").alias("doc_len"),
-    )
+    return word_postings(with_words(docs, text_col, pattern).select(F.col(id_col).alias("doc_id"), "words"))
+
+
+def word_postings(docs: DataFrame) -> DataFrame:
+    """The inverted index of documents given as ``doc_id`` and ``words``; other columns are kept."""
+    kept = [c for c in docs.columns if c not in ("doc_id", "words")]
+    placed = docs.select("doc_id", *kept, F.size("words").alias("doc_len"), F.posexplode("words").alias("place", "term"))
+    found = placed.groupBy("term", "doc_id", "doc_len", *kept).agg(F.sort_array(F.collect_list("place")).alias("positions"))
+    return found.select("term", "doc_id", F.size("positions").alias("tf"), "positions", "doc_len", *kept)
 
 
 def document_words(docs: DataFrame, id_col: str, text_col: str, pattern: str = WORD_PATTERN) -> DataFrame:
@@ -87,6 +76,12 @@ def doc_terms(doc_words: DataFrame, vocabulary: list[str] | None = None) -> Data
     return doc_words.select("doc_id", F.size("words").alias("doc_len"), words.alias("words"))
 
 
+def bm25_weight(tf: Column, doc_len: Column, df: Column, n_docs: Column, avgdl: Column) -> Column:
+    """What one word adds to a document's score."""
+    idf = F.log(1 + (n_docs - df + 0.5) / (df + 0.5))
+    return idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * doc_len / avgdl))
+
+
 def bm25_scores(query_words: DataFrame, terms: DataFrame, n_docs: int, avgdl: float) -> DataFrame:
     """``(query_id, doc_id, score)`` for documents holding at least one query word.
 
@@ -102,11 +97,8 @@ def bm25_scores(query_words: DataFrame, terms: DataFrame, n_docs: int, avgdl: fl
     )
     hits = occurrences.groupBy("doc_id", "term", "doc_len").agg(F.count(F.lit(1)).alias("tf"))
     df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("tf") + K1 * (1 - B + B * F.col("doc_len") / F.lit(avgdl))
-    scored = query_words.join(hits, "term").join(df, "term").select(
-        "query_id", "doc_id", (idf * F.col("tf") * (K1 + 1) / norm).alias("s")
-    )
+    weight = bm25_weight(F.col("tf"), F.col("doc_len"), F.col("df"), F.lit(n_docs), F.lit(avgdl))
+    scored = query_words.join(hits, "term").join(df, "term").select("query_id", "doc_id", weight.alias("s"))
     return scored.groupBy("query_id", "doc_id").agg(F.sum("s").alias("score"))
 
 

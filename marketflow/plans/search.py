@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from marketflow.functions.json import number_field, string_field, with_object
 from marketflow.functions.text import SIMPLE_WORD_PATTERN, WORD_PATTERN, tokens
 from marketflow.operators import commands as cmd
 from marketflow.operators import moderation as mod
+from marketflow.operators import name_index
 from marketflow.operators import search as s
 from marketflow.sources.tables import read_table
 from marketflow.sources.topics import distinct_positions, doc_id, topic_rows
-from marketflow.workspace import work_root
+from marketflow.workspace import new_work_dir, work_root
 
 
 def name_documents(spark: SparkSession, data_dir: str, topic: str = "products",
@@ -38,7 +40,7 @@ def name_documents(spark: SparkSession, data_dir: str, topic: str = "products",
 def search_texts(spark: SparkSession, data_dir: str, log: str = "client_commands") -> DataFrame:
     """``(command_id, text)`` of every distinct search command in the ``log`` table."""
     commands = cmd.distinct_commands(read_table(spark, data_dir, log))
-    return cmd.search_commands(commands)
+    return cmd.search_commands(commands).drop("issued_at")
 
 
 def name_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,33 @@ def search_names(spark: SparkSession, documents: DataFrame, data_dir: str, k: in
     return texts.join(best, "text").select("command_id", "rank", "doc_id", "score")
 
 
+def index_products(spark: SparkSession, data_dir: str, index: str, since: dt.date | None = None, until: dt.date | None = None) -> None:
+    """Add the product records that arrived from ``since`` up to, not including, ``until`` to a saved name index."""
+    records = topic_rows(spark, data_dir, ["products"], ["partition", "offset", "value", "timestamp"])
+    for day, after in ((since, True), (until, False)):
+        if day:
+            start = F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * 86_400))
+            records = records.where(F.col("timestamp") >= start if after else F.col("timestamp") < start)
+    name_index.add_records(spark, records, index)
+
+
+def search_saved_index(spark: SparkSession, data_dir: str, index: str, k: int = 10) -> DataFrame:
+    """The k best documents per client search, from the index as it stood on the morning of the search."""
+    commands = cmd.search_commands(cmd.distinct_commands(read_table(spark, data_dir, "client_commands")))
+    searches = commands.where(F.col("text").isNotNull()).select(
+        "command_id", F.lower("text").alias("text"), name_index.utc_day(F.col("issued_at")).alias("day")
+    )
+    best = name_index.best_matches(spark, index, searches, k)
+    return searches.join(best, ["text", "day"]).select("command_id", "rank", "doc_id", "score")
+
+
+def saved_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all product records and answer every client search from the saved index."""
+    index = new_work_dir(spark, "name-index")
+    index_products(spark, data_dir, index)
+    return search_saved_index(spark, data_dir, index)
+
+
 def name_word_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product document sharing a name word with each search text."""
     docs = name_documents(spark, data_dir)

@@ -8,6 +8,7 @@ import pytest
 import regex
 
 from marketflow.functions.text import WORD_PATTERN
+from marketflow.operators import name_index
 from marketflow.plans import search as jobs
 from tests import oracle
 
@@ -100,6 +101,42 @@ def test_postings(spark, corpus):
     assert got == want
 
 
+def test_saved_index_gives_the_answers_of_each_morning(spark, corpus, tmp_path):
+    folder, docs, _ = corpus
+    days = dict(oracle.run_sql(
+        "SELECT DISTINCT 'products+' || \"partition\" || '+' || \"offset\", CAST(\"timestamp\" AS DATE) FROM topic_records "
+        "WHERE topic = 'products'", folder))
+    commands = oracle.run_sql(
+        "SELECT DISTINCT command_id, argv[2], CAST(issued_at AS DATE) FROM client_commands WHERE argv[1] = 'search' AND len(argv) > 1", folder)
+    want, answers = set(), {}
+    for cid, text, day in commands:
+        q = frozenset(words(text))
+        if (q, day) not in answers:
+            seen = {d: w for d, (w, _, _) in docs.items() if w and days[d] < day}
+            total, scores = sum(map(len, seen.values())), []
+            df = {t: sum(t in w for w in seen.values()) for t in q}
+            for d, w in seen.items():
+                if q & set(w):
+                    score = sum(math.log(1 + (len(seen) - df[t] + 0.5) / (df[t] + 0.5)) * w.count(t) * 2.2
+                                / (w.count(t) + 1.2 * (0.25 + 0.75 * len(w) * len(seen) / total)) for t in q if t in w)
+                    scores.append((-round(score, 6), d))
+            answers[q, day] = sorted(scores)[:10]
+        want |= {(cid, rank, d, -score) for rank, (score, d) in enumerate(answers[q, day], 1)}
+    result = lambda df: {(r.command_id, r.rank, r.doc_id, round(r.score, 6)) for r in df.collect()}
+    assert result(jobs.saved_index_search(spark, folder)) == want and want
+    # In three steps, with a day indexed twice.
+    cuts, index = sorted(set(days.values())), str(tmp_path / "index")
+    a, b = cuts[len(cuts) // 3], cuts[2 * len(cuts) // 3]
+    for since, until in ((None, b), (a, b), (b, None)):
+        jobs.index_products(spark, folder, index, since, until)
+    assert result(jobs.search_saved_index(spark, folder, index)) == want
+    ids = lambda df: {r.doc_id for r in df.collect()}
+    assert ids(name_index.wildcard_documents(spark, index, "lam*")) == ids(jobs.wildcard_search(spark, folder))
+    assert ids(name_index.phrase_documents(spark, index, ["red", "lamp"])) == ids(jobs.phrase_search(spark, folder))
+    near = {(r.doc_id, r.distance) for r in name_index.fuzzy_documents(spark, index, "kettel").collect()}
+    assert near == {(r.doc_id, r.distance) for r in jobs.fuzzy_search(spark, folder).collect()}
+
+
 def lev(a, b):
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
