@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketflow.workspace import work_root
+from marketflow.workspace import new_work_dir, work_root
+
+
+#: Bits of a map of keys, in pages of 32,768; the map is broadcast, whatever the number of keys.
+KEY_BITS = 1 << 26
+
 
 def saved(spark: SparkSession, df: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read from there."""
@@ -16,6 +21,29 @@ def saved(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved_compressed(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new shared folder as Parquet and read from there, for large ones."""
+    folder = new_work_dir(spark, name)
+    df.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def with_hint(df: DataFrame, name: str, keys: Sequence[str], among: DataFrame) -> DataFrame:
+    """Adds ``name``: false if the row's ``keys`` are surely not ``among`` the given ones, which have the same columns.
+
+    Only a map of hashed keys of fixed size is broadcast, so a row may be
+    marked without need, the more often the more keys there are.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(KEY_BITS))
+    pages = among.select(F.bitmap_bucket_number(bit).alias("hint page"), F.bitmap_bit_position(bit).alias("hint bit"))
+    pages = pages.groupBy("hint page").agg(F.bitmap_construct_agg("hint bit").alias("hint map"))
+    placed = df.withColumns({"hint page": F.bitmap_bucket_number(bit), "hint bit": F.bitmap_bit_position(bit)})
+    byte = F.conv(F.hex(F.expr("substring(`hint map`, cast(`hint bit` div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.expr("shiftleft(1, cast(`hint bit` % 8 as int))")) != 0
+    marked = placed.join(F.broadcast(pages), "hint page", "left").withColumn(name, F.coalesce(is_set, F.lit(False)))
+    return marked.drop("hint page", "hint bit", "hint map")
+
+
 def in_split(key: str, parts: int, part: int) -> Column:
     """Whether a row belongs to one of ``parts`` folds, by the crc32 of its key as text."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts == part, F.lit(False))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from marketflow.llm.common import saved
+from marketflow.llm.common import saved, saved_compressed, with_hint
 
 SENTENCES = 3
 #: Words that make a window of fewer sentences.
@@ -105,17 +105,18 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("body"),
         "text",
     )
-    found = saved(spark, windows(keyed))
+    found = saved_compressed(spark, windows(keyed), "windows")
     place = F.struct("id", "body", "at")
     # Both sides of each join are saved tables, so that Spark can split a common passage's rows over tasks.
     repeated = saved(spark, found.groupBy("window").count().filter("count > 1").select("window"))
-    again = saved(spark, found.join(repeated.hint("shuffle_hash"), "window", "left_semi"))
+    likely = with_hint(found, "likely", ["window"], repeated).filter("likely").drop("likely")
+    again = saved(spark, likely.join(repeated.hint("shuffle_hash"), "window", "left_semi"))
     first = saved(spark, again.groupBy("window").agg(F.min(place).alias("first")))
     later = again.join(first, "window").filter(place != F.col("first"))
     # Where a passage overlaps its own first occurrence, the sentences of that one stay.
     own = (F.col("first.id") == F.col("id")) & (F.col("first.body") == F.col("body"))
     gone = F.sequence(F.when(own, F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at")), F.col("at") + F.col("size") - 1)
-    spans = later.groupBy("id", "body").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(gone)))).alias("gone"))
+    spans = saved(spark, later.groupBy("id", "body").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(gone)))).alias("gone")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,4 +133,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
             )
 
     schema = docs.select(columns).schema.add("removed", ArrayType(IntegerType())).add("n_lines", IntegerType())
-    return keyed.join(spans, ["id", "body"], "left").mapInArrow(run, schema)
+    # Texts that lose nothing stay where they are.
+    loses = with_hint(keyed, "loses", ["id", "body"], spans)
+    cut = loses.filter("loses").drop("loses").join(spans, ["id", "body"], "left")
+    whole = loses.filter("not loses").drop("loses").withColumn("gone", F.lit(None).cast("array<int>"))
+    return cut.unionByName(whole).mapInArrow(run, schema)

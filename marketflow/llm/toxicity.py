@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.common import saved
+from marketflow.llm.common import saved, saved_compressed, with_hint
 
 #: Terms at most, the ones in most toxic documents.
 LEXICON = 20_000
@@ -171,7 +171,10 @@ class Judge:
 def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, use: Column) -> Judge:
     """A judge from the labelled documents that ``use`` picks; ``labels`` has ``doc_id, toxic``."""
     marked = labels.filter(use & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = docs.select("doc_id", "text").join(marked, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    # Texts without a label stay where they are.
+    likely = with_hint(docs.select("doc_id", "text"), "likely", ["doc_id"], marked).filter("likely")
+    known = likely.join(marked, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    known = saved_compressed(spark, known, "labelled")
 
     def counted(counts: dict, schema: pa.Schema) -> pa.RecordBatch:
         rows = [(*(k if isinstance(k, tuple) else (k,)), *v) for k, v in counts.items()]
