@@ -51,12 +51,11 @@ def ngrams(text: str) -> Iterator[np.ndarray]:
     """64-bit codes of the n-grams of a text's lower-cased words, word ends included."""
     for at in range(0, len(text), CHUNK):
         part = text[max(0, at - NGRAM + 1) : at + CHUNK].lower()
-        points = np.frombuffer(f" {part} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        end = " " * (NGRAM - 1) if at + CHUNK >= len(text) else " "  # so that the last letters begin an n-gram too
+        points = np.frombuffer(f" {part}{end}".encode("utf-32-le", "surrogatepass"), dtype="<u4")
         letter = _letters()[points]
         code = np.where(letter, points, 0).astype(np.uint64)
         n = len(code) - NGRAM + 1
-        if n <= 0:
-            code, letter, n = np.r_[code, [np.uint64(0)] * NGRAM], np.r_[letter, [False] * NGRAM], 1
         mixed = np.zeros(n, dtype=np.uint64)
         for i in range(NGRAM):
             mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + code[i : i + n]

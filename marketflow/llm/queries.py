@@ -26,9 +26,10 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a training mix takes of every document, and when."""
+    """How many words a training mix takes of every document, and when; sorted by first use, unused ones last."""
     mixed = mixing.mix(spark, read_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "moments")
+    first = F.get("moments", F.lit(0)).asc_nulls_last()
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "moments").orderBy(first, "doc_id")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

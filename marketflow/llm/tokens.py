@@ -105,7 +105,7 @@ class WordEncoder:
             return (word,)
         word = word.lower()
         core = word.rstrip(MARKS)
-        if core == word or not core[-4:].decode("utf-8", "ignore")[-1:].isalnum():
+        if core == word or not core[-4:].decode("utf-8", "ignore").lower()[-1:].isalnum():
             return (word,)
         return core, word[len(core) :]
 

@@ -49,3 +49,10 @@ def test_odd_texts_and_no_labels(spark):
             assert {r.lang_pred for r in got[3:]} <= {"en", "de"}
             assert got[5].lang_pred == "de" and got[6].lang_pred == "en"
     assert language.identify(docs.limit(0), filters, ["doc_id"]).count() == 0
+
+
+def test_a_letter_at_the_end_counts():
+    for text in ("2024 a", "42x", "a", "12 é"):
+        assert sum(len(codes) for codes in language.ngrams(text)) == 1
+    filters = language.Filters.of({"en": next(language.ngrams("42x"))})
+    assert filters.decide("42x")[0] == "en" and filters.decide("42")[0] == "und"

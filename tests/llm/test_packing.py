@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from marketflow.llm import packing, tokens
 
 TEXTS = [None, "", " \n\t", "Hello WORLD it's 2048", "naïve café ΑΣ ΟΔΟΣ", "<|endoftext|>x <|startoftext|>", "a b c\x1fd",
-         "'s 't ' s don't", "a$$$ é|> b<| c<|endoftext|> d'. e.' (f)* '''g", "it's. (x). x).. é, É! İx, Ǆ; ”. 3.5, <|ENDOFTEXT|>. e\u0301. fiancée's?", "猫が好き", "word " * 2047, "word " * 2048, "word " * 9000, "same", "same"]
+         "'s 't ' s don't", "a$$$ é|> b<| c<|endoftext|> d'. e.' (f)* '''g", "it's. (x). x).. é, É! İx, Ǆ; ”. 3.5, <|ENDOFTEXT|>. e\u0301. fiancée's?", "ALİ. İYİ! (İ) ALİ", "猫が好き", "word " * 2047, "word " * 2048, "word " * 9000, "same", "same"]
 
 
 @cache

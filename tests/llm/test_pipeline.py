@@ -26,6 +26,17 @@ def test_each_stage_on_its_input(spark):
     assert mixed.columns == docs.columns and 3 not in {r.doc_id for r in mixed.collect()}
 
 
+def test_other_columns_survive_whatever_their_names(spark):
+    names = ["score", "lang_pred", "_text", "moment", "size", "target", "kept", "digest", "others", "loses"]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"`{n}` string" for n in names)
+    rows = [(i, f"some text of number {i} " * 3, "en", "s", *(f"{n}{i}" for n in names)) for i in range(4)]
+    docs = spark.createDataFrame(rows, schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns, name
+        assert set(map(tuple, kept.collect())) <= set(rows) and kept.count(), name
+
+
 def test_texts_stay_when_no_language_is_known(spark):
     rows = [(1, "some text", None, "s", 9, 1), (2, "12 a", None, "s", 4, 1), (3, "123", None, "s", 3, 1), (4, None, None, "s", 0, 1)]
     kept = stage("language identification")(spark, spark.createDataFrame(rows, SCHEMA), "")
