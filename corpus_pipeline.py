@@ -14,15 +14,29 @@ from marketflow.sources.tables import read_table
 from marketflow.workspace import new_work_dir
 
 
+USED = ["doc_id", "text", "lang", "source"]
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The columns that stages look at, and all others as one, where no stage's own columns can clash with them."""
+    others = [c for c in docs.columns if c not in USED]
+    return docs.select(*USED, F.struct(*(others or ["doc_id"])).alias("others"))
+
+
+def restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own ``columns`` after ``set_aside``."""
+    return rows.select([F.col(c) if c in USED else F.col("others").getField(c).alias(c) for c in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter, which are in no language."""
-    found = language.identify(docs, language.learn(spark, docs, F.lit(True)), docs.columns)
-    return found.filter(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select(docs.columns)
+    found = language.identify(set_aside(docs), language.learn(spark, docs, F.lit(True)), [*USED, "others"])
+    return restored(found.filter(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)), docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return exact_dedup.mark_copies(spark, docs).filter("kept").select(docs.columns)
+    return restored(exact_dedup.mark_copies(spark, set_aside(docs)).filter("kept"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,9 +47,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of words."""
-    mixed = mixing.mix(spark, docs)
-    return mixed.withColumn("moment", F.explode("moments")).select(docs.columns)
+    """Repeat or leave out documents so that each source has its share of words, in training order."""
+    return restored(mixing.training_order(mixing.mix(spark, set_aside(docs))), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
