@@ -86,8 +86,24 @@ class Supply:
                 insort(self.lengths, n)
 
 
+def exact_fillings(supply: Supply, sequence: int) -> list[Counter]:
+    """Fillings that leave no room, of the longest piece and one or two others, long ones first."""
+    longest, found = supply.lengths[-1], []
+    room = sequence - longest
+    for n in reversed(supply.lengths[: bisect_right(supply.lengths, room)]):
+        if 2 * n < room or len(found) == FILLINGS:
+            break
+        filling = Counter((longest, n, room - n) if n < room else (longest, n))
+        if all(c <= supply.counts[m] for m, c in filling.items()):
+            found.append(filling)
+    return found
+
+
 def fillings(supply: Supply, sequence: int) -> list[Counter]:
     """Undominated fillings of a sequence around the longest piece, the best fit first."""
+    exact = exact_fillings(supply, sequence)
+    if exact:
+        return exact
     lengths, counts = supply.lengths, supply.counts
     longest = lengths[-1]
     found: list[tuple[int, tuple[int, ...]]] = []

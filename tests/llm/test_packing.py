@@ -98,6 +98,13 @@ def test_bin_completion_finds_the_fewest_sequences(seed):
     assert sum(t for _, t in plan) == fewest(sizes, 40)
 
 
+def test_pieces_that_fill_the_room_together_are_found():
+    counts = {1000: 1, 999: 1, 998: 1, 997: 1, 996: 1, 648: 1, 649: 1, 650: 1, 651: 1, 652: 1, 400: 5}
+    plan = packing.complete_bins(counts)
+    assert sum(times for _, times in plan) == 5
+    assert sum((Counter({n: c * times for n, c in f.items()}) for f, times in plan), Counter()) == counts
+
+
 def test_real_documents_fill_their_sequences(spark, test_data_dir):
     docs = spark.read.parquet(os.path.join(test_data_dir, "odd", "documents.parquet"))
     got = packing.pack(spark, docs).select("sequence_id", "length").collect()
