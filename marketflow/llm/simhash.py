@@ -25,12 +25,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.common import saved
+from marketflow.llm.common import saved, with_hint
 from marketflow.llm.components import connected_components
 
 SHINGLE = 3
 MAX_BITS = 3
 SEED = 42
+#: The documents of a fingerprint that more of them share are spread over so many tasks.
+MANY_COPIES = 10_000
+SPREAD = 64
 #: Trees with more fingerprints are cut again.
 TREE_SIZE = 20_000
 #: Node pairs that are walked at a time, to bound a task's memory.
@@ -183,6 +186,15 @@ def whole_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
         yield tuple(np.concatenate(x) for x in zip(*held))
 
 
+def join_labels(prints: DataFrame, labels: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``prints`` with the label of their fingerprint; documents of ``frequent`` fingerprints meet copies of it in many tasks."""
+    part = F.when(F.col("spread"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).otherwise(0)
+    parts = F.when(F.col("spread"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    left = with_hint(prints, "spread", ["fp"], frequent).withColumn("part", part).drop("spread")
+    right = with_hint(labels, "spread", ["fp"], frequent).withColumn("part", F.explode(parts)).drop("spread")
+    return left.join(right, ["fp", "part"]).drop("part")
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` in hex and ``component_id``.
 
@@ -190,12 +202,13 @@ def near_copies(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, ma
     with, null only if no document of the component has one.
     """
     prints = saved(spark, with_fingerprint(docs, shingle))
-    distinct = saved(spark, prints.groupBy("fp").agg(F.min("doc_id").alias("low")))
+    distinct = saved(spark, prints.groupBy("fp").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies")))
     groups = connected_components(spark, fingerprint_links(spark, distinct.select("fp"), max_bits))
+    frequent = distinct.filter(F.col("copies") > MANY_COPIES).select("fp")
     linked = distinct.join(groups.withColumnRenamed("node", "fp"), "fp")
     lows = linked.groupBy("component").agg(F.min("low").alias("component_low"))
     joined = linked.join(lows, "component").select("fp", "component_low")
     labels = distinct.join(joined, "fp", "left").select("fp", F.coalesce("component_low", "low").alias("component_id"))
-    return prints.join(labels, "fp").select(
+    return join_labels(prints, labels, frequent).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -77,7 +77,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert all(r.component == (0 if r.node < 1000 else 1000) for r in rows)
 
 
-def test_documents(spark):
+@pytest.mark.parametrize("many", [10_000, 1])
+def test_documents(spark, monkeypatch, many):
+    monkeypatch.setattr(simhash, "MANY_COPIES", many)
     rng = random.Random(3)
     base = [" ".join(rng.choice("abcdefghijklmnop") * 3 + str(rng.randrange(50)) for _ in range(300)) for _ in range(6)]
     texts = [None, "", "x", "X", *base, *(b + " end" for b in base), *(b.replace("aaa", "zzz", 1) for b in base), base[0]]
