@@ -38,6 +38,8 @@ CONTEXT = 3
 PRIOR = 8.0
 #: Words a task remembers the matches of, or counts before it passes them on.
 REMEMBERED = 500_000
+#: Longer parts of a text are looked at anew each time.
+LONGEST_REMEMBERED = 50
 
 WORD = re.compile(r"[^\W_]+")
 QUOTES = "\"“”„«»‹›"
@@ -56,11 +58,23 @@ def is_quoted(text: str, words: list[tuple[str, int, int]], i: int) -> bool:
     return any(w in REPORTING for w, _, _ in near)
 
 
+def distinct_words(text: str) -> set[str]:
+    """The different words of a text."""
+    parts = set(text.split())
+    plain = {p for p in parts if p.isalnum()}  # such a part is one word
+    return plain.union(WORD.findall(" ".join(parts - plain)))
+
+
+def may_quote(text: str, words: set[str]) -> bool:
+    """Whether a text with these words has any sign of a quotation."""
+    return not REPORTING.isdisjoint(words) or any(q in text for q in QUOTES)
+
+
 def own_words(text: str | None) -> set[str]:
     """The words that a text uses outside quotations."""
     text = (text or "").lower()
-    found = set(WORD.findall(text))
-    if REPORTING.isdisjoint(found) and not any(q in text for q in QUOTES):
+    found = distinct_words(text)
+    if not may_quote(text, found):
         return found
     words = [(m.group(), m.start(), m.end()) for m in WORD.finditer(text)]
     starts = [start for _, start, _ in words]
@@ -70,23 +84,57 @@ def own_words(text: str | None) -> set[str]:
     return {w for i, (w, _, _) in enumerate(words) if i not in quoted}
 
 
+def trie_of(terms: Iterable[str], backwards: bool) -> dict:
+    """Nested dictionaries by letter, read from the front or the back; the key "" holds the term that ends there."""
+    trie: dict = {}
+    for term in terms:
+        node = trie
+        for letter in reversed(term) if backwards else term:
+            node = node.setdefault(letter, {})
+        node[""] = term
+    return trie
+
+
+def follow(node: dict | None, letters: str) -> dict | None:
+    """The node that the letters lead to."""
+    for letter in letters:
+        if node is None:
+            break
+        node = node.get(letter)
+    return node
+
+
+def walk(trie: dict, word: str) -> Iterator[str]:
+    """Terms of a trie within one edit of a word: trie and automaton advance together.
+
+    As long as the automaton has made no edit, it is in one state, from which
+    every edit is tried; after an edit the rest must follow letter by letter.
+    """
+    node: dict | None = trie
+    for read in range(len(word) + 1):
+        rest, after = word[read:], word[read + 1 :]
+        ends = [follow(node, after)]  # a letter too many, or none left
+        for letter, below in node.items():
+            if letter:
+                ends.append(follow(below, rest))  # a letter of the term left out
+                if rest:
+                    ends.append(follow(below, after))  # another letter in its place
+        yield from (end[""] for end in ends if end and "" in end)
+        node = follow(node, rest[:1])
+        if node is None:
+            return
+
+
 class Lexicon:
-    """A trie of terms that finds those within one edit of a word."""
+    """Terms in tries, which find those within one edit of a word."""
 
     def __init__(self, terms: Iterable[str]):
-        self.trie: dict = {}
-        self.halves: set[str] = set()
         self.terms = frozenset(terms)
-        for term in self.terms:
-            node = self.trie
-            for letter in term:
-                node = node.setdefault(letter, {})
-            node[""] = term
-            if len(term) >= MIN_FUZZY:
-                # One edit leaves one half of a term as it is.
-                self.halves |= {term[: len(term) // 2], term[len(term) // 2 :][::-1]}
-        self.sizes = sorted({len(h) for h in self.halves})
+        fuzzy = [t for t in self.terms if len(t) >= MIN_FUZZY]
+        self.tries = trie_of(fuzzy, backwards=False), trie_of(fuzzy, backwards=True)
         self.known: dict[str, str | None] = {}
+        #: Parts of texts, cut at white space, that hold no term.
+        self.clear: set[str] = set()
 
     def find(self, word: str) -> str | None:
         """The term that the word is, or is one edit away from; the first in order of several."""
@@ -97,46 +145,36 @@ class Lexicon:
         if word not in self.known:
             if len(self.known) > REMEMBERED:
                 self.known = {}
-            turned = word[::-1]
-            near = any(word[:n] in self.halves or turned[:n] in self.halves for n in self.sizes)
-            self.known[word] = min(self.within_one_edit(word), default=None) if near else None
+            self.known[word] = min(self.within_one_edit(word), default=None)
         return self.known[word]
 
-    def within_one_edit(self, word: str) -> list[str]:
-        """Walk the trie and the automaton together; a state is (letters read, edits made)."""
-        found = []
-        todo = [(self.trie, frozenset({(0, 0), (1, 1)}))]
-        while todo:
-            node, states = todo.pop()
-            for letter, below in node.items():
-                if letter == "":
-                    if len(below) >= MIN_FUZZY and any(len(word) - read + edits <= 1 for read, edits in states):
-                        found.append(below)
-                    continue
-                after = set()
-                for read, edits in states:
-                    if read < len(word) and word[read] == letter:
-                        after.add((read + 1, edits))
-                    if edits == 0:
-                        after |= {(read, 1), (read + 1, 1)}  # a letter of the term left out, or another in its place
-                        if read + 1 < len(word) and word[read + 1] == letter:
-                            after.add((read + 2, 1))  # a letter too many
-                after = frozenset(s for s in after if s[0] <= len(word))
-                if after:
-                    todo.append((below, after))
+    def within_one_edit(self, word: str) -> set[str]:
+        """One edit leaves one half of a term as it is, so the walk starts below the letters of that half."""
+        same = (len(word) - 1) // 2
+        found: set[str] = set()
+        for trie, letters in zip(self.tries, (word, word[::-1])):
+            node = follow(trie, letters[:same])
+            if node is not None:
+                found.update(walk(node, letters[same:]))
         return found
 
     def matches(self, text: str | None) -> set[tuple[str, bool, bool]]:
         """``(term, misspelled, quoted)`` of every match in a text."""
         text = (text or "").lower()
+        if len(self.clear) > REMEMBERED:
+            self.clear = set()
+        found: dict[str, str] = {}
+        for part in set(text.split()) - self.clear:
+            terms = {word: term for word in WORD.findall(part) if (term := self.find(word))}
+            found |= terms
+            if not terms and len(part) <= LONGEST_REMEMBERED:
+                self.clear.add(part)
+        if not found:
+            return set()
+        if not may_quote(text, distinct_words(text)):
+            return {(term, word != term, False) for word, term in found.items()}
         words = [(m.group(), m.start(), m.end()) for m in WORD.finditer(text)]
-        out = set()
-        for i, (word, _, _) in enumerate(words):
-            term = self.find(word)
-            if term is None:
-                continue
-            out.add((term, word != term, is_quoted(text, words, i)))
-        return out
+        return {(found[w], w != found[w], is_quoted(text, words, i)) for i, (w, _, _) in enumerate(words) if w in found}
 
 
 class Judge:
@@ -176,8 +214,8 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, use: Column)
     known = likely.join(marked, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
     known = saved_compressed(spark, known, "labelled")
 
-    def counted(counts: dict, schema: pa.Schema) -> pa.RecordBatch:
-        rows = [(*(k if isinstance(k, tuple) else (k,)), *v) for k, v in counts.items()]
+    def counted(bad: Counter, good: Counter, schema: pa.Schema) -> pa.RecordBatch:
+        rows = [(*(k if isinstance(k, tuple) else (k,)), bad[k], good[k]) for k in bad.keys() | good.keys()]
         columns = zip(*rows) if rows else [()] * len(schema)
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -186,15 +224,14 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, use: Column)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             schema = pa.schema([*names, ("bad", pa.int64()), ("good", pa.int64())])
-            counts: dict = defaultdict(lambda: [0, 0])
+            bad, good = Counter(), Counter()
             for batch in batches:
                 for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                    for thing in found(text.as_py()):
-                        counts[thing][0 if toxic else 1] += 1
-                    if len(counts) > REMEMBERED:
-                        yield counted(counts, schema)
-                        counts.clear()
-            yield counted(counts, schema)
+                    (bad if toxic else good).update(found(text.as_py()))
+                    if len(bad) + len(good) > REMEMBERED:
+                        yield counted(bad, good, schema)
+                        bad, good = Counter(), Counter()
+            yield counted(bad, good, schema)
 
         return run
 
