@@ -69,6 +69,18 @@ def test_a_hundred_thousand_terms(spark):
     assert "NestedLoop" not in mod.drop_banned(records, terms)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pieces_of_texts_are_neither_shuffled_nor_sent_to_every_task(spark, tmp_path):
+    """Small files may hold long texts: only the terms' side of the join on pieces may travel."""
+    spark.range(50).selectExpr("id as offset", "repeat(concat('rum ', id), 500) as value").write.parquet(str(tmp_path / "r"))
+    records = spark.read.parquet(str(tmp_path / "r"))
+    for n in (3, mod.TESTED_TERMS + 50):
+        terms = spark.range(n).selectExpr("concat('rum ', id, 'rum') as term")
+        found = mod.drop_banned(records, terms)
+        assert found.count() == max(0, 50 - n)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert ("explode" in plan) == (n > mod.TESTED_TERMS) and "strategy=broadcast" in plan
+
+
 def versions_table(make_tables):
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     return make_tables(term_list_versions=[
