@@ -65,28 +65,25 @@ def add_records(spark: SparkSession, records: DataFrame, index: str) -> None:
 
 
 def best_matches(spark: SparkSession, index: str, searches: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best documents by BM25 for every ``(text, day)``, among those of earlier days.
+    """The ``k`` best documents by BM25 for every ``(query, day)``, among those of earlier days.
 
-    Each search counts only those documents for the frequency of words and the
-    average length.  Gives ``text, day, rank, doc_id, score``.
+    ``query`` is a text's ``word_key``.  Each search counts only those documents
+    for the frequency of words and the average length.  Gives ``query, day,
+    rank, doc_id, score``.
     """
-    asked = searches.select("text", "day").distinct()
-    words = asked.select("text", "day", F.explode(F.array_distinct(tokens(F.col("text")))).alias("term"))
-    day = F.col("day")
+    asked = searches.select("query", "day").where("query != ''").distinct()
+    words = asked.select("query", "day", F.explode(F.split("query", " ")).alias("term"))
     terms, totals, postings = (read(spark, index, t).withColumnRenamed("day", "added") for t in ("terms", "totals", "postings"))
-    earlier = F.col("added") < day
+    earlier = F.col("added") < F.col("day")
     # The totals have one row a day.
     corpus = asked.select("day").distinct().join(totals, earlier).groupBy("day").agg(
         F.sum("docs").alias("n"), (F.sum("words") / F.sum("docs")).alias("avgdl")
     )
     wanted = words.select("term", "day").distinct()
     frequency = terms.join(wanted, "term").where(earlier).groupBy("term", "day").agg(F.sum("docs").alias("df"))
-    weighted = words.join(frequency, ["term", "day"]).join(corpus, "day")
-    met = weighted.join(postings.drop("positions"), "term").where(earlier)
-    scores = met.groupBy(F.struct("text", "day").alias("query_id"), "doc_id").agg(
-        F.sum(s.bm25_weight(F.col("tf"), F.col("doc_len"), F.col("df"), F.col("n"), F.col("avgdl"))).alias("score")
-    )
-    return s.top_k(scores, k).select("query_id.text", "query_id.day", "rank", "doc_id", "score")
+    queries = s.counted_words(words.join(frequency, ["term", "day"]), ["query", "day"], "df").join(corpus, "day")
+    hits = postings.join(wanted.select("term").distinct(), "term", "left_semi")
+    return s.best_documents(queries, s.counted_words(hits, ["doc_id", "doc_len", "added"], "tf"), k)
 
 
 def with_matching_word(spark: SparkSession, index: str, matches: Column) -> DataFrame:

@@ -28,6 +28,8 @@ from marketflow.functions.text import WORD_PATTERN, tokens, wildcard_regex
 
 K1 = 1.2
 B = 0.75
+# Queries and documents of so many searched words at most are matched by sets of words.
+SET_WORDS = 8
 
 
 def with_words(docs: DataFrame, text_col: str, pattern: str = WORD_PATTERN) -> DataFrame:
@@ -82,6 +84,12 @@ def bm25_weight(tf: Column, doc_len: Column, df: Column, n_docs: Column, avgdl:
     return idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * doc_len / avgdl))
 
 
+def word_hits(terms: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(doc_id, term, doc_len, tf)``: how often documents have each of the ``wanted`` words (``term``)."""
+    words = terms.select("doc_id", "doc_len", F.explode("words").alias("term")).join(wanted, "term", "left_semi")
+    return words.groupBy("doc_id", "term", "doc_len").agg(F.count(F.lit(1)).alias("tf"))
+
+
 def bm25_scores(query_words: DataFrame, terms: DataFrame, n_docs: int, avgdl: float) -> DataFrame:
     """``(query_id, doc_id, score)`` for documents holding at least one query word.
 
@@ -91,11 +99,7 @@ def bm25_scores(query_words: DataFrame, terms: DataFrame, n_docs: int, avgdl: fl
     so only matching words are shuffled; document frequencies are partial
     counts per word.
     """
-    wanted = query_words.select("term").distinct()
-    occurrences = terms.select("doc_id", "doc_len", F.explode("words").alias("term")).join(
-        wanted, "term", "left_semi"
-    )
-    hits = occurrences.groupBy("doc_id", "term", "doc_len").agg(F.count(F.lit(1)).alias("tf"))
+    hits = word_hits(terms, query_words.select("term").distinct())
     df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weight = bm25_weight(F.col("tf"), F.col("doc_len"), F.col("df"), F.lit(n_docs), F.lit(avgdl))
     scored = query_words.join(hits, "term").join(df, "term").select("query_id", "doc_id", weight.alias("s"))
@@ -114,6 +118,73 @@ def top_k(scores: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
 
 
+def word_key(text: Column, pattern: str = WORD_PATTERN) -> Column:
+    """The distinct words of a text, sorted, with a space between them; texts with equal keys have equal matches."""
+    return F.array_join(F.sort_array(F.array_distinct(tokens(text, pattern))), " ")
+
+
+def counted_words(hits: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """``keys`` and ``words``: the terms of each key with their ``number``, sorted by term."""
+    entry = F.struct("term", F.col(number).cast("long").alias("number"))
+    return hits.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("words"))
+
+
+def _word_sets(words: Column) -> Column:
+    """Every set of at least one of the words: ``terms``, in one text, and their ``numbers``."""
+    nothing = F.array(F.struct(F.lit("").alias("terms"), F.array().cast("array<bigint>").alias("numbers")))
+
+    def with_word(sets: Column, word: Column) -> Column:
+        return F.concat(sets, F.transform(sets, lambda x: F.struct(
+            F.concat(x["terms"], word["term"], F.lit(" ")).alias("terms"),
+            F.concat(x["numbers"], F.array(word["number"])).alias("numbers"),
+        )))
+
+    return F.filter(F.aggregate(words, nothing, with_word), lambda x: x["terms"] != "")
+
+
+def best_documents(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
+    """``(query, day, rank, doc_id, score)``: the k best documents by BM25 of earlier days for each query.
+
+    ``queries`` has ``query, day, n, avgdl`` and, as ``counted_words`` gives
+    them, ``words`` with the documents that have each; ``docs`` has ``doc_id,
+    doc_len, added`` and ``words`` with their occurrences.
+
+    A document that shares exactly the words S with a query can only be among
+    its k best if it is among the k best for S alone, as further words only add
+    to a score.  So each set of words is ranked once, for all queries that hold
+    it, and a query looks at k documents for each of its sets, however many
+    match.  For a set, documents of equal length and occurrences are equal, so
+    the first k of these are enough on any day.  Queries and documents with
+    more than ``SET_WORDS`` words have too many sets and are compared directly.
+    """
+    few = F.size("words") <= SET_WORDS
+    sets = queries.where(few).select("query", "day", "n", "avgdl", F.inline(_word_sets(F.col("words")))).withColumnRenamed("numbers", "df")
+    ranked = sets.select("terms", "df", "day", "n", "avgdl").distinct()
+    alike = ["terms", "numbers", "doc_len", "added"]
+    place = F.row_number().over(Window.partitionBy(*alike).orderBy("doc_id"))
+    held = docs.where(few).select("doc_id", "doc_len", "added", F.inline(_word_sets(F.col("words"))))
+    first = held.join(sets.select("terms").distinct(), "terms", "left_semi").withColumn("_place", place).where(F.col("_place") <= k)
+
+    def weight(tf: Column, df: Column) -> Column:
+        return bm25_weight(tf, F.col("doc_len"), df, F.col("n"), F.col("avgdl"))
+
+    score = F.aggregate(F.zip_with("numbers", "df", weight), F.lit(0.0), lambda a, b: a + b)
+    earlier = F.col("added") < F.col("day")
+    of_set = first.join(ranked, "terms").where(earlier).select(F.struct("terms", "day").alias("query_id"), "doc_id", score.alias("score"))
+    lists = top_k(of_set, k).select("query_id.terms", "query_id.day", "doc_id", "score")
+    by_set = sets.select("query", "day", "terms").join(lists, ["terms", "day"]).select("query", "day", "doc_id", "score")
+
+    def directly(queries: DataFrame, docs: DataFrame) -> DataFrame:
+        asked = queries.select("query", "day", "n", "avgdl", F.inline("words")).withColumnRenamed("number", "df")
+        met = asked.join(docs.select("doc_id", "doc_len", "added", F.inline("words")), "term").where(earlier)
+        return met.groupBy("query", "day", "doc_id").agg(F.sum(weight(F.col("number"), F.col("df"))).alias("score"))
+
+    found = by_set.unionByName(directly(queries.where(~few), docs)).unionByName(directly(queries.where(few), docs.where(~few)))
+    # A document may be in the lists of several sets; the one with all shared words gives its score.
+    scores = found.groupBy(F.struct("query", "day").alias("query_id"), "doc_id").agg(F.max("score").alias("score"))
+    return top_k(scores, k).select("query_id.query", "query_id.day", "rank", "doc_id", "score")
+
+
 def query_word_table(queries: DataFrame, id_col: str, text_col: str, pattern: str = WORD_PATTERN) -> DataFrame:
     """``(query_id, term)``: the distinct words of each query text."""
     return (

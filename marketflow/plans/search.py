@@ -69,10 +69,15 @@ def search_names(spark: SparkSession, documents: DataFrame, data_dir: str, k: in
     """The k best of ``documents`` (``doc_id``, ``name``) per search command."""
     terms = s.doc_terms(s.with_words(documents, "name").select("doc_id", "words"))
     n, avgdl = s.corpus_stats(terms)
-    texts, words = _text_words(spark, data_dir, log)
-    scores = s.bm25_scores(words.withColumnRenamed("text", "query_id"), terms, n, avgdl)
-    best = s.top_k(scores, k).withColumnRenamed("query_id", "text")
-    return texts.join(best, "text").select("command_id", "rank", "doc_id", "score")
+    texts = search_texts(spark, data_dir, log).select("command_id", s.word_key(F.col("text")).alias("query")).where("query != ''")
+    words = texts.select("query").distinct().select("query", F.explode(F.split("query", " ")).alias("term"))
+    hits = s.word_hits(terms, words.select("term").distinct())
+    frequency = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # All documents are there before any search.
+    queries = s.counted_words(words.join(frequency, "term"), ["query"], "df").select(
+        "query", F.lit(1).alias("day"), F.lit(n).alias("n"), F.lit(avgdl).alias("avgdl"), "words")
+    docs = s.counted_words(hits, ["doc_id", "doc_len"], "tf").withColumn("added", F.lit(0))
+    return texts.join(s.best_documents(queries, docs, k), "query").select("command_id", "rank", "doc_id", "score")
 
 
 def index_products(spark: SparkSession, data_dir: str, index: str, since: dt.date | None = None, until: dt.date | None = None) -> None:
@@ -89,10 +94,10 @@ def search_saved_index(spark: SparkSession, data_dir: str, index: str, k: int =
     """The k best documents per client search, from the index as it stood on the morning of the search."""
     commands = cmd.search_commands(cmd.distinct_commands(read_table(spark, data_dir, "client_commands")))
     searches = commands.where(F.col("text").isNotNull()).select(
-        "command_id", F.lower("text").alias("text"), name_index.utc_day(F.col("issued_at")).alias("day")
+        "command_id", s.word_key(F.col("text")).alias("query"), name_index.utc_day(F.col("issued_at")).alias("day")
     )
     best = name_index.best_matches(spark, index, searches, k)
-    return searches.join(best, ["text", "day"]).select("command_id", "rank", "doc_id", "score")
+    return searches.join(best, ["query", "day"]).select("command_id", "rank", "doc_id", "score")
 
 
 def saved_index_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,3 +175,39 @@ def test_name_matches_agree_with_postings(spark, test_data_dir):
     words = texts.select("command_id", tokens(F.col("text")).alias("w")).collect()
     want = {(r.command_id, d) for r in words for t in set(r.w) for d in by_term.get(t, ())}
     assert matches == want
+
+
+@pytest.mark.parametrize("most", [0, 2, 8])
+def test_best_documents_are_those_of_all_scores(spark, monkeypatch, most):
+    """Ranking by sets of words gives what scoring every match gives, on each day, also for long texts."""
+    monkeypatch.setattr(s, "SET_WORDS", most)
+    data = [(d, t, i % 3) for i, (d, t) in enumerate(sample_docs(n=150))]
+    df = spark.createDataFrame(data, "doc_id string, name string, added int")
+    texts = ["red lamp", "LAMP red mini blue", "kettle", "rde ёлка 3.5mm lamps lam", "none"]
+    asked = spark.createDataFrame([(t,) for t in texts], "text string").select(s.word_key(F.col("text")).alias("query"))
+    words = asked.select("query", F.explode(F.split("query", " ")).alias("term")).localCheckpoint()
+    queries, want = None, {}
+    for day in (1, 2):
+        terms = s.doc_terms(s.with_words(df.where(F.col("added") < day), "name").select("doc_id", "words"))
+        n, avgdl = s.corpus_stats(terms)
+        scores = s.top_k(s.bm25_scores(words.withColumnRenamed("query", "query_id"), terms, n, avgdl), 5)
+        want |= {(r.query_id, day, r["rank"]): (r.doc_id, round(r.score, 9)) for r in scores.collect()}
+        counts = s.word_hits(terms, words.select("term").distinct()).groupBy("term").agg(F.count("*").alias("df"))
+        new = s.counted_words(words.join(counts, "term"), ["query"], "df").select(
+            "query", F.lit(day).alias("day"), F.lit(n).alias("n"), F.lit(avgdl).alias("avgdl"), "words")
+        queries = new if queries is None else queries.unionByName(new)
+    terms = s.doc_terms(s.with_words(df, "name").select("doc_id", "words"))
+    docs = s.counted_words(s.word_hits(terms, words.select("term").distinct()), ["doc_id", "doc_len"], "tf").join(df.select("doc_id", "added"), "doc_id")
+    got = {(r.query, r.day, r["rank"]): (r.doc_id, round(r.score, 9)) for r in s.best_documents(queries, docs, 5).collect()}
+    assert got == want and len(got) == 40
+
+
+def test_search_cost_follows_the_texts_not_their_matches(spark):
+    """2,000 equal names and 300 searches for them: 600,000 matches, of which ten a search are looked at."""
+    df = spark.range(2000).selectExpr("concat('d', id) as doc_id", "1 as doc_len", "0 as added",
+                                      "array(named_struct('term', 'lamp', 'number', 1L)) as words")
+    queries = spark.range(300).selectExpr("concat('lamp q', id) as query", "1 as day", "2000L as n", "1.0D as avgdl",
+                                          "array(named_struct('term', 'lamp', 'number', 2000L)) as words")
+    best = s.best_documents(queries, df, 10)
+    assert best.count() == 3000
+    assert {r.doc_id for r in best.collect()} == set(sorted(f"d{i}" for i in range(2000))[:10])
