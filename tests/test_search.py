@@ -211,3 +211,12 @@ def test_search_cost_follows_the_texts_not_their_matches(spark):
     best = s.best_documents(queries, df, 10)
     assert best.count() == 3000
     assert {r.doc_id for r in best.collect()} == set(sorted(f"d{i}" for i in range(2000))[:10])
+
+
+def test_all_matches_come_once_and_are_not_shuffled(spark):
+    docs = spark.createDataFrame([("a", ["red", "lamp", "red"]), ("b", ["mini"]), ("c", [])], "doc_id string, words array<string>")
+    searches = spark.createDataFrame([(1, ["lamp", "red"]), (2, ["red", "mini", "mini"]), (2, ["red", "mini", "mini"]), (3, [])],
+                                     "command_id long, words array<string>")
+    found = s.all_matches(docs, searches)
+    assert sorted(map(tuple, found.select("command_id", "doc_id").collect())) == [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (2, "b")]
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
