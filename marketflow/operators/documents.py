@@ -25,9 +25,10 @@ def index_documents(envelope: DataFrame, topics: Iterable[str] = INDEXED_TOPICS)
     topics, null values skipped."""
     rows = envelope.where(F.col("topic").isin(list(topics)) & F.col("value").isNotNull())
     # A repeated position is an identical row, so distinct rows are one per id.
+    # Few are repeated: grouping before the shuffle would only fill memory.
     return rows.select(
         F.col("topic").alias("index"), doc_id().alias("doc_id"), F.col("value").alias("source")
-    ).distinct()
+    ).repartition("doc_id").distinct()
 
 
 def infer_fields(documents: DataFrame) -> DataFrame:

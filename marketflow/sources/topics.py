@@ -114,16 +114,17 @@ def distinct_positions(df: DataFrame) -> DataFrame:
 
     Copies of a position are identical rows, so distinct rows over columns
     that include the position are exactly one row per position.  Grouping on
-    every column keeps the aggregate a hash aggregate (no sort), its partial
-    step drops local copies before the shuffle, and the shuffle is hashed on
-    the position, which spreads evenly even when one product dominates.
+    every column keeps the aggregate a hash aggregate (no sort).  Rows are
+    shuffled by position first, which spreads evenly even when one product
+    dominates: few are copies, so grouping whole input files before the shuffle
+    would fill a task's memory and drop next to nothing.
     Project to the needed columns, or to values decoded from them, first: the
     narrower the rows, the smaller the shuffle.
     """
     missing = {"partition", "offset"} - set(df.columns)
     if missing:
         raise ValueError(f"distinct_positions needs the position columns, missing {sorted(missing)}")
-    return df.distinct()
+    return df.repartition("partition", "offset").distinct()
 
 
 def doc_id(topic: str | None = None) -> F.Column:

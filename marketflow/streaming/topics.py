@@ -75,8 +75,12 @@ def start_indexing(spark: SparkSession, source: str | DataFrame, target: str, ch
 
 
 def read_index(spark: SparkSession, target: str) -> DataFrame:
-    """The document index: the latest write of every document id."""
-    return latest_per_key(spark.read.parquet(target), "doc_id").select("index", "doc_id", "source")
+    """The document index: the latest write of every document id.
+
+    Few ids are written twice, so documents are shuffled before they are sorted
+    by id: a task sorts its share, not whole files.
+    """
+    return latest_per_key(spark.read.parquet(target).repartition("doc_id"), "doc_id").select("index", "doc_id", "source")
 
 
 def document_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
