@@ -60,10 +60,13 @@ def start_indexing(spark: SparkSession, source: str | DataFrame, target: str, ch
     position, so a replay writes the same ids again and the upsert view
     (``read_index``) keeps one document per id.
     """
+    topics = list(topics)
     rows = read_topic(spark, source, topics, starting, checkpoint).where(F.col("value").isNotNull())
     docs = rows.select(F.col("topic").alias("index"), doc_id().alias("doc_id"), F.col("value").alias("source"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # One open file for each index, else a task first sorts all it has read by index.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(topics))
         batch.write.mode("overwrite").partitionBy("index").parquet(f"{target}/batch_id={batch_id}")
 
     return (

@@ -120,6 +120,17 @@ def test_index_replay_adds_nothing(spark, make_tables, tmp_path):
     assert [r[1] for r in first] == ["products+0+1", "products+0+4"]
 
 
+def test_indexing_writes_without_sorting_what_it_reads(spark, make_tables, tmp_path):
+    folder = make_tables(topic_records=[(None, "{}", t, 0, i, T0) for i, t in enumerate(["orders", "products"] * 3)])
+    out = str(tmp_path / "sortless")
+    run_available(topics.start_indexing(spark, folder, out, str(tmp_path / "cp"), once=True))
+    assert topics.read_index(spark, out).count() == 6
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    writes = [p for p in plans if f"{out}/batch_id=" in p and "InsertInto" in p]
+    assert writes and not any("Sort" in p for p in writes)
+
+
 def test_alert_stream_agrees_with_batch_despite_disorder(spark, make_tables, tmp_path):
     targets = [("b1", "kafka_brokers", "c1"), ("b2", "kafka_brokers", "c1"), ("z1", "zookeeper", "c1")]
     base = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
