@@ -112,6 +112,29 @@ def test_attention_learns_more_than_bigrams(spark, test_data_dir):
     assert after != sampled and after > 0.97 * before
 
 
+def test_attention_trains_on_every_text(spark):
+    texts = [np.array([3 * i, 3 * i + 1, 3 * i + 2], "<u4").tobytes() for i in range(40)]
+    encoded = spark.createDataFrame([(t,) for t in texts], "ids binary").repartition(3)
+    scorer = scoring.Scorer(scoring.subword_pairs(encoded), len(texts))
+    weights = scorer.model.weights
+    weights["out"] += np.random.default_rng(4).standard_normal(weights["out"].shape).astype(np.float32)
+    before = weights["token"].copy()
+    scorer.train_everywhere(encoded)
+    moved = (scorer.model.weights["token"] != before).any(axis=1)
+    assert moved[np.concatenate([scorer.numbers(t)[0] for t in texts])].all()
+
+
+@pytest.mark.parametrize("length", [0, 1, 62, 63, 64, 127, 128, 500])
+def test_training_windows_hold_every_subword_once(spark, length):
+    text = np.arange(length, dtype="<u4") % 7
+    pairs = spark.createDataFrame([(-1, i, 1) for i in range(7)], "a long, b long, n long")
+    scorer = scoring.Scorer(pairs, 1)
+    ids, after = scorer._whole(text.tobytes())
+    own = scorer.numbers(text.tobytes())[0]
+    assert after[after >= 0].tolist() == [*own, scorer.end]
+    assert ids[after >= 0].tolist() == [scorer.start, *own]
+
+
 def test_neighbours_across_words_are_learned_from_all_texts(spark, monkeypatch):
     monkeypatch.setattr(scoring, "TRAIN_DOCS", 0)
     rows = [(i, "red apple" if i % 2 else "green pear") for i in range(400)] + [(400, "red apple"), (401, "red pear")]
