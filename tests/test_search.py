@@ -220,3 +220,23 @@ def test_all_matches_come_once_and_are_not_shuffled(spark):
     found = s.all_matches(docs, searches)
     assert sorted(map(tuple, found.select("command_id", "doc_id").collect())) == [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (2, "b")]
     assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_matches_take_little_space(spark, tmp_path):
+    """320 equal names and 10,001 searches: less than half a byte for each of their pairs."""
+    docs = spark.range(320).selectExpr("concat('products+0+', id * 7919 % 100003) as doc_id", "array('lamp') as words")
+    searches = spark.range(10_001).selectExpr("id * 7919 % 100003 as command_id", "array('lamp', concat('q', id)) as words")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        s.all_matches(docs, searches).write.parquet(str(tmp_path / "matches"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert spark.read.parquet(str(tmp_path / "matches")).count() == 3_200_320
+    assert sum(f.stat().st_size for f in (tmp_path / "matches").glob("*.parquet")) < 1_600_000
+
+
+def test_searches_for_the_same_words_form_groups(spark):
+    rows = [(1, ["red", "lamp"]), (2, ["lamp", "red", "red"]), (3, ["mini"]), (3, ["mini"]), (4, [])]
+    searches = spark.createDataFrame(rows, "command_id long, words array<string>").coalesce(1)
+    got = {tuple(r.words): sorted(r.commands) for r in s.grouped_searches(searches).collect()}
+    assert got == {("lamp", "red"): [1, 2], ("mini",): [3, 3], (): [4]}
