@@ -84,3 +84,14 @@ def test_odd_rows(spark, toxic):
     got = toxicity.judge_documents(docs, judge).collect()
     assert len(got) == 5 and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in got)
     assert toxicity.judge_documents(docs.limit(0), judge).count() == 0
+
+
+@pytest.mark.parametrize("bits", [1 << 15, 1 << 26])
+def test_labels_reach_their_texts(spark, monkeypatch, bits):
+    """The same rows as a plain join, also where many ids share a place in the maps."""
+    monkeypatch.setattr("marketflow.llm.common.KEY_BITS", bits)
+    docs = spark.range(20_000).selectExpr("if(id = 7, null, id) as doc_id", "concat('text ', id) as text")
+    marked = spark.range(0, 25_000, 3).selectExpr("id as doc_id", "cast(id % 5 = 0 as int) as toxic")
+    got = toxicity.labelled(docs.union(docs.limit(50)), marked)
+    want = docs.union(docs.limit(50)).join(marked, "doc_id").select("text", "toxic")
+    assert got.count() == want.count() and not got.exceptAll(want).count()
